@@ -138,3 +138,18 @@ def iterate(
             if stop is not None and stop(state, k):
                 break
     return state, k
+
+
+def bucketed_table(spark: SparkSession, df: DataFrame, key: str, path: str) -> DataFrame:
+    """Write ``df`` bucketed and sorted by ``key`` at ``path`` and read it back as a table.
+
+    Joins on ``key`` against the returned table shuffle only the other side,
+    so a loop that joins a changing rank table to a fixed edge table every
+    round never moves the edges again. The bucket count is the session's
+    shuffle partition count, so a rank table aggregated by the same key in
+    the previous round is already laid out to match.
+    """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = "emberline_" + hashlib.sha256(path.encode("utf-8")).hexdigest()[:20]
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    return spark.table(name)

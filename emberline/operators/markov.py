@@ -33,14 +33,14 @@ def markov_step(dist: DataFrame, transitions: DataFrame) -> DataFrame:
     return moved.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("rank"))
 
 
-def prepare_chain(transitions: DataFrame) -> DataFrame:
-    """Merged transitions hash-partitioned and sorted by ``src`` and checkpointed.
+def prepare_chain(spark: SparkSession, transitions: DataFrame, state_dir: str) -> DataFrame:
+    """Merged transitions written once, bucketed and sorted by ``src``.
 
     Later steps join to it on ``src`` without shuffling or sorting the chain
     again; only the rank table moves each round.
     """
-    merged = merge_transitions(transitions)
-    return merged.repartition("src").sortWithinPartitions("src").checkpoint(eager=True)
+    path = f"{state_dir.rstrip('/')}/chain-{iteration.new_run_id()}"
+    return iteration.bucketed_table(spark, merge_transitions(transitions), "src", path)
 
 
 def markov_iterate(
@@ -49,7 +49,7 @@ def markov_iterate(
     transitions: DataFrame,
     k: int,
     state_dir: str,
-    save_every: int = 1,
+    save_every: int = 10,
 ) -> DataFrame:
     """Exactly ``k`` steps of :func:`markov_step` with no convergence test.
 
@@ -57,7 +57,7 @@ def markov_iterate(
     restarted job resumes from the last completed step. ``k = 0`` returns the
     start distribution.
     """
-    chain = prepare_chain(transitions)
+    chain = prepare_chain(spark, transitions, state_dir)
     final, _ = iteration.iterate(
         spark,
         state_dir,

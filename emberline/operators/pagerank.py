@@ -8,8 +8,8 @@ vertex appear in every round's output and carries its previous rank. A round is
 then one join on ``src`` and one sum per ``dst``; the all-pairs teleport part is
 the scalar ``epsilon * M / n``.
 
-The edge table is hash-partitioned and sorted by ``src`` once and checkpointed,
-so each round shuffles only the vertex-sized rank table and the partial sums.
+The edge table is written once, bucketed and sorted by ``src``, so each round
+shuffles only the vertex-sized rank table and the partial sums, never the edges.
 Rank tables are written each round (see :mod:`emberline.operators.iteration`),
 which bounds lineage and lets a stopped job resume.
 """
@@ -24,7 +24,10 @@ from emberline.operators.graph import add_sink_loops, out_degrees, vertices
 
 
 def weighted_edges(edges: DataFrame, damping: float, repair_sinks: bool) -> DataFrame:
-    """``src, dst, w, mult, carry`` with ``w = damping · mult / out(src)``."""
+    """``src, dst, w, mult, carry`` with ``w = damping · mult / out(src)``.
+
+    One row per distinct ``(src, dst)`` pair plus one carry row per vertex.
+    """
     bag = add_sink_loops(edges) if repair_sinks else edges.select("src", "dst")
     degrees = bag.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
     merged = bag.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
@@ -45,18 +48,29 @@ def weighted_edges(edges: DataFrame, damping: float, repair_sinks: bool) -> Data
     table = flows.unionByName(carry).groupBy("src", "dst").agg(
         F.sum("w").alias("w"), F.sum("mult").alias("mult"), F.sum("carry").alias("carry")
     )
-    return table.repartition("src").sortWithinPartitions("src").checkpoint(eager=True)
+    return table
+
 
+def _edge_table(spark: SparkSession, edges: DataFrame, damping: float, repair_sinks: bool, state_dir: str):
+    path = f"{state_dir.rstrip('/')}/edges-{iteration.new_run_id()}"
+    return iteration.bucketed_table(spark, weighted_edges(edges, damping, repair_sinks), "src", path)
 
-def _flow(state: DataFrame, table: DataFrame, active_only: bool = False) -> DataFrame:
-    """Per vertex: incoming flow, message count and previous rank."""
-    senders = state.select(F.col("id").alias("src"), "rank", *(["active"] if active_only else []))
+
+def _flow(state: DataFrame, table: DataFrame, active_only: bool = False, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Per vertex: incoming flow, message count, previous rank and ``carried`` columns.
+
+    The state is read once per round: its own columns reach the next round
+    through the carry rows rather than through a second join, so a chain of
+    unsaved rounds stays a linear plan.
+    """
+    senders = state.select(F.col("id").alias("src"), "rank", *(["active"] if active_only else []), *carried)
     joined = senders.join(table, "src")
     gate = F.col("active") if active_only else F.lit(True)
     return joined.groupBy(F.col("dst").alias("id")).agg(
         F.sum(F.when(gate, F.col("rank") * F.col("w")).otherwise(F.lit(0.0))).alias("flow"),
         F.sum(F.when(gate, F.col("mult")).otherwise(F.lit(0))).alias("messages"),
         F.sum(F.col("rank") * F.col("carry")).alias("prev"),
+        *[F.sum(F.col(c) * F.col("carry")).alias(c) for c in carried],
     )
 
 
@@ -73,7 +87,7 @@ def damped_pagerank(
     iterations: int = 100,
     repair_sinks: bool = True,
     tolerance: float | None = None,
-    save_every: int = 1,
+    save_every: int = 10,
 ) -> DataFrame:
     """Damped PageRank: ``r'(v) = ε·M/n + (1-ε)·Σ r(u)·mult/out(u)``.
 
@@ -85,7 +99,7 @@ def damped_pagerank(
     ``tolerance`` the loop stops once no rank changes by more than that
     fraction in a round. Returns ``id, rank, prev, out_degree``.
     """
-    table = weighted_edges(edges, 1.0 - epsilon, repair_sinks)
+    table = _edge_table(spark, edges, 1.0 - epsilon, repair_sinks, state_dir)
     verts = vertices(edges)
     n = verts.count()
     degrees = out_degrees(edges)
@@ -123,7 +137,9 @@ def damped_pagerank(
         initial=initial,
         step=step,
         rounds=iterations,
-        save_every=1 if (tolerance is not None or not repair_sinks) else save_every,
+        # Without sink loops the mass changes every round and is read from the
+        # saved state, so every round is saved.
+        save_every=save_every if repair_sinks else 1,
         stop=converged if tolerance is not None else None,
     )
     return final.join(degrees, "id", "left").select(
@@ -181,7 +197,7 @@ def pagerank_converged(
 
 
 def pagerank_undamped(
-    spark: SparkSession, edges: DataFrame, state_dir: str, max_iterations: int = 100
+    spark: SparkSession, edges: DataFrame, state_dir: str, max_iterations: int = 100, save_every: int = 10
 ) -> DataFrame:
     """Message-passing PageRank without teleport.
 
@@ -189,9 +205,10 @@ def pagerank_undamped(
     ``rank / out`` along each edge row; a vertex that receives at least one
     message takes their sum and stays active, one that receives none keeps its
     rank and goes inactive. Stops after ``max_iterations`` rounds or once no
-    active vertex has an outgoing edge. Returns ``id, rank, out_degree``.
+    active vertex has an outgoing edge (checked on saved rounds; a round after
+    that point changes nothing). Returns ``id, rank, out_degree``.
     """
-    table = weighted_edges(edges, 1.0, repair_sinks=False)
+    table = _edge_table(spark, edges, 1.0, False, state_dir)
     verts = vertices(edges)
     n = verts.count()
     degrees = out_degrees(edges)
@@ -208,19 +225,19 @@ def pagerank_undamped(
         )
 
     def step(state: DataFrame, k: int) -> DataFrame:
-        flow = _flow(state, table, active_only=True)
+        flow = _flow(state, table, active_only=True, carried=("out_degree",))
         received = F.col("messages") > 0
-        return flow.join(state.select("id", "out_degree"), "id").select(
+        return flow.select(
             "id",
             F.when(received, F.col("flow")).otherwise(F.col("prev")).alias("rank"),
             received.alias("active"),
-            "out_degree",
+            F.col("out_degree").cast("long").alias("out_degree"),
         )
 
     def silent(state: DataFrame, k: int) -> bool:
         return state.where(F.col("active") & (F.col("out_degree") > 0)).limit(1).count() == 0
 
     final, _ = iteration.iterate(
-        spark, state_dir, initial=initial, step=step, rounds=max_iterations, stop=silent
+        spark, state_dir, initial=initial, step=step, rounds=max_iterations, save_every=save_every, stop=silent
     )
     return final.select("id", "rank", "out_degree")

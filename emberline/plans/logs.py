@@ -129,3 +129,7 @@ SELECT source, line_no, CAST(hour AS INTEGER) AS hour, url, status_code FROM (
   SELECT *, row_number() OVER (PARTITION BY source, line_no) AS copy FROM ({_REQUESTS_SQL})
 ) WHERE copy = 1 AND status_code IS NOT NULL
 """
+HOURLY_VISITS_PER_SOURCE_SQL = f"""
+SELECT source, CAST(hour AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT source, {_HOUR_SQL} AS hour FROM access_log) GROUP BY source, hour
+"""
