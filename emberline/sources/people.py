@@ -37,7 +37,7 @@ def parse_person_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     age_text = (
         F.when(age_type == F.lit("STRING"), F.try_variant_get(age_v, "$", "string"))
         .when(numeric, F.nullif(F.regexp_extract(raw, AGE_NUMBER, 1), F.lit("")))
-        .when(age_type != F.lit("NULL"), F.to_json(age_v))
+        .when(~F.is_variant_null(age_v), F.to_json(age_v))
     )
     name = F.when(name_type == F.lit("STRING"), F.try_variant_get(name_v, "$", "string"))
     return (

@@ -35,14 +35,18 @@ def read_posts(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def write_posts(df: DataFrame, path: str) -> None:
-    """Write posts as headerless CSV, quoting every non-null field."""
+    """Write posts as headerless CSV.
+
+    Fields holding a quote, comma or line break are quoted with doubled inner
+    quotes; an empty string is written as ``""`` and a null as an empty field,
+    so :func:`read_posts` tells them apart.
+    """
     (
         df.select(*[F.col(c).cast("string") for c in POST_FIELDS])
         .write.mode("overwrite")
         .option("header", "false")
         .option("quote", '"')
         .option("escape", '"')
-        .option("quoteAll", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("emptyValue", '""')
