@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.operators import lsa
+from emberline.operators import classify, lsa
 from emberline.operators.text import TextModel
 from emberline.plans.tables import table
 
@@ -115,6 +115,11 @@ def concept_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted polarity (0, 2 or 4) of every post, from a model fit on the labelled posts."""
+    return classify.polarity_predictions(table(spark, folder, "posts"), table(spark, folder, "stopwords"))
+
+
 # Reference SQL (DuckDB) over views named posts and stopwords.
 _DOCS = "SELECT id AS doc_id, any_value(text) AS text FROM posts GROUP BY id"
 _TOKENS = r"""

@@ -112,3 +112,21 @@ def test_top_lists_are_bounded_and_ordered(spark, data_dir):
     for c in range(4):
         ws = [r.weight for r in sorted((r for r in terms if r.concept == c), key=lambda r: r.pos)]
         assert ws == sorted(ws, reverse=True)
+
+
+def test_classifier_learns_a_separable_labelling(spark):
+    from emberline.operators.classify import holdout_accuracy, polarity_predictions
+
+    # Made-up posts whose label follows one word, so the held-out accuracy must be high.
+    rows = []
+    for i in range(600):
+        label = (0, 2, 4)[i % 3]
+        word = {0: "awful", 2: "average", 4: "lovely"}[label]
+        rows.append((str(label), str(i), "d", "NO_QUERY", "u", f"the day was {word} number {i % 7}"))
+    rows.append(("x", "9999", "d", "NO_QUERY", "u", "lovely"))
+    posts = spark.createDataFrame(rows, "target string, id string, date string, flag string, user string, text string")
+    stop = spark.createDataFrame([("the",)], "word string")
+    pred = polarity_predictions(posts, stop, features=1 << 10, max_iter=30, reg=0.01)
+    acc = holdout_accuracy(pred).first()
+    assert acc.accuracy > 0.95
+    assert pred.where("split = 'unlabelled'").count() == 1
