@@ -54,3 +54,31 @@ def query_view(spark: SparkSession, df: DataFrame, name: str, sql: str) -> DataF
     """Register ``df`` as the temporary view ``name`` and run ``sql`` against it."""
     df.createOrReplaceTempView(name)
     return spark.sql(sql)
+
+
+def conform(df: DataFrame, schema: str | dict[str, str]) -> DataFrame:
+    """Cast the named columns to a record type with lenient casts.
+
+    ``schema`` is a DDL string (``"name string, age int"``) or a mapping of
+    column to type. Integral targets use :func:`lenient_int` semantics for
+    text (``"18.9"`` gives 18); other casts give null instead of failing. A
+    missing column is an error; other columns are kept.
+    """
+    from pyspark.sql.types import IntegralType, StructType
+
+    if isinstance(schema, str):
+        parsed = StructType.fromDDL(schema)
+        targets = {f.name: f.dataType for f in parsed.fields}
+    else:
+        targets = {k: v for k, v in schema.items()}
+    missing = [c for c in targets if c not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns: {missing}")
+    cols = {}
+    for name, dtype in targets.items():
+        c = F.col(name)
+        if isinstance(dtype, IntegralType):
+            cols[name] = F.when(lenient_int(c.cast("string")).isNotNull(), lenient_int(c.cast("string")).try_cast(dtype))
+        else:
+            cols[name] = c.try_cast(dtype)
+    return df.withColumns(cols)

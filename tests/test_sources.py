@@ -114,3 +114,13 @@ def test_phonebook_round_trip(spark, data_dir, sf):
     assert sorted(people.write_people_json(spark, folder).collect()) == src
     view = people.people_view(spark, folder)
     assert view.count() == len(src)
+
+
+def test_generic_conform_casts_leniently(spark):
+    from emberline.operators.relational import conform
+
+    df = spark.createDataFrame([("a", "18.9", "x"), ("b", "nope", "1.5")], "name string, age string, score string")
+    got = conform(df, "age int, score double").collect()
+    assert [(r.name, r.age, r.score) for r in got] == [("a", 18, None), ("b", None, 1.5)]
+    with pytest.raises(ValueError):
+        conform(df, "missing int")
