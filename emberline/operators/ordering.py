@@ -5,10 +5,9 @@ series (or over one hot key holding a large share of the rows) would run in a
 single task. The helpers here avoid that:
 
 * :func:`dense_index` gives every row its 1-based position in the series order.
-  Rows are cut into value ranges of the leading order column (split points come
-  from a bounded sample), each (key, range) bucket is numbered by its own
-  window, and a prefix sum over the small table of bucket counts turns local
-  numbers into global positions.
+  Rows are range-partitioned on the key and order columns, numbered within
+  each partition, and a prefix sum over the small table of per-partition
+  counts turns local numbers into global positions.
 * :func:`ordered_neighbours` attaches the next ``size - 1`` points to each point.
   Positions are cut into fixed-size blocks and each block borrows the first
   ``size - 1`` rows of the block after it, so every block is windowed
@@ -24,100 +23,54 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 512
-SAMPLES_PER_BUCKET = 32
 
 
 def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def sample_splits(df: DataFrame, column: str, n_buckets: int, total: int, seed: int = 17) -> list:
-    """Up to ``n_buckets - 1`` ascending split values of ``column`` from a bounded sample.
-
-    At most about ``SAMPLES_PER_BUCKET * n_buckets`` values reach the driver,
-    whatever the size of ``df``.
-    """
-    if n_buckets <= 1 or total == 0:
-        return []
-    want = SAMPLES_PER_BUCKET * n_buckets
-    fraction = min(1.0, want / total)
-    values = [
-        r[0]
-        for r in df.select(column).where(F.col(column).isNotNull()).sample(fraction=fraction, seed=seed).collect()
-        if not (isinstance(r[0], float) and math.isnan(r[0]))
-    ]
-    if not values:
-        return []
-    values.sort(key=_binary_key)
-    step = len(values) / n_buckets
-    splits = []
-    for i in range(1, n_buckets):
-        v = values[min(len(values) - 1, int(i * step))]
-        if not splits or _binary_key(v) > _binary_key(splits[-1]):
-            splits.append(v)
-    return splits
-
-
-def _binary_key(v):
-    # Strings compare by UTF-8 bytes in Spark; encoding gives the same order.
-    return v.encode("utf-8") if isinstance(v, str) else v
-
-
-def range_bucket(column: Column | str, splits: Sequence) -> Column:
-    """Bucket number of ``column`` among sorted ``splits`` by binary search.
-
-    The result is monotone in the column value (nulls in bucket 0, NaN in the
-    last), so bucket order agrees with ascending sort order. It is a nested
-    CASE expression of depth ``log2(len(splits))`` evaluated in codegen.
-    """
-    c = _as_column(column)
-    n = len(splits)
-    if n == 0:
-        return F.lit(0)
-
-    def search(lo: int, hi: int) -> Column:
-        # Bucket in [lo, hi]: bucket b holds splits[b-1] <= value < splits[b].
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(c < F.lit(splits[mid - 1]), search(lo, mid - 1)).otherwise(search(mid, hi))
-
-    return F.when(c.isNull(), F.lit(0)).otherwise(search(0, n))
+def partition_count(df: DataFrame, total: int, rows_per_partition: int) -> int:
+    """Range partitions for ``total`` rows: at least the session's shuffle partitions."""
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, base, math.ceil(total / max(1, rows_per_partition)))
 
 
 def dense_index(
     df: DataFrame,
     order: Sequence[Column | str],
     keys: Sequence[str] = (),
-    bucket_by: str | None = None,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     pos_col: str = "pos",
+    total: int | None = None,
 ) -> DataFrame:
     """Add ``pos``, the 1-based position of each row within its key in ``order``.
 
-    ``bucket_by`` names the column that leads ``order`` (default: the first
-    order column when it is a name); rows are bucketed by its value ranges.
-    Ties in the full order get distinct positions in an arbitrary order, which
-    is only safe when tied rows are identical.
+    Rows are range-partitioned on ``keys`` then ``order`` (Spark samples the
+    split points, so a hot key is spread over several partitions by its order
+    columns), sorted within each partition and numbered there. A reliable
+    checkpoint fixes that numbering, so retried tasks see the same partitions.
+    A prefix sum over the small table of per-(partition, key) counts then turns
+    local numbers into positions. Ties in the full order get distinct
+    positions in an arbitrary order, which is only safe when tied rows are
+    identical.
     """
     keys = list(keys)
-    order_cols = [_as_column(c) for c in order]
-    if bucket_by is None and isinstance(order[0], str):
-        bucket_by = order[0]
-    total = df.count()
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(total / max(1, rows_per_bucket))))
-    splits = sample_splits(df, bucket_by, n_buckets, total) if bucket_by else []
-    bucketed = df.withColumn("_bucket", range_bucket(bucket_by, splits) if splits else F.lit(0))
-
-    local = bucketed.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order_cols))
+    total = df.count() if total is None else total
+    parts = partition_count(df, total, rows_per_bucket)
+    sort_cols = [F.col(k).asc() for k in keys] + [_as_column(c) for c in order]
+    staged = (
+        df.repartitionByRange(parts, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .withColumn("_p", F.spark_partition_id())
+        .withColumn("_m", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
-    counts = bucketed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    joined = local.join(offsets, [*keys, "_bucket"])
-    return joined.withColumn(pos_col, (F.col("_off") + F.col("_rn")).cast("long")).drop("_bucket", "_rn", "_off")
+    counts = staged.groupBy("_p", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_m").alias("_m0"))
+    before = Window.partitionBy(*keys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_p", "_m0", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    joined = staged.join(offsets, ["_p", *keys])
+    pos = F.col("_off") + (F.col("_m") - F.col("_m0")) + F.lit(1)
+    return joined.withColumn(pos_col, pos.cast("long")).drop("_p", "_m", "_m0", "_off")
 
 
 def ordered_neighbours(

@@ -10,6 +10,7 @@ series nor the single global series is ever held by one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from emberline.operators.ordering import (
     DEFAULT_ROWS_PER_BUCKET,
     dense_index,
     ordered_neighbours,
+    partition_count,
 )
 
 
@@ -29,18 +31,23 @@ def series_positions(
     v: str = "v",
     tiebreak: Sequence[str] = (),
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    total: int | None = None,
 ) -> DataFrame:
     """``keys``, ``pos``, ``t`` and ``v`` with ``pos`` the 1-based series position."""
     order = [F.col(t).asc(), *[F.col(c).asc() for c in tiebreak], F.col(v).asc_nulls_first()]
     slim = df.select(*keys, t, *[c for c in tiebreak if c not in keys], v)
-    return dense_index(slim, order=order, keys=keys, bucket_by=t, rows_per_bucket=rows_per_bucket).select(
+    return dense_index(slim, order=order, keys=keys, rows_per_bucket=rows_per_bucket, total=total).select(
         *keys, "pos", t, v
     )
 
 
 def _neighbours(df, size, keys, t, v, tiebreak, rows_per_bucket):
-    indexed = series_positions(df, keys, t, v, tiebreak, rows_per_bucket)
-    return ordered_neighbours(indexed, size, [t, v], keys=keys, block_rows=rows_per_bucket)
+    total = df.count()
+    indexed = series_positions(df, keys, t, v, tiebreak, rows_per_bucket, total=total)
+    # Blocks as large as one range partition: a hot key or the single global
+    # series is cut into about as many blocks as there are partitions.
+    block = max(size, math.ceil(total / partition_count(df, total, rows_per_bucket)))
+    return ordered_neighbours(indexed, size, [t, v], keys=keys, block_rows=block)
 
 
 def sliding_windows(
