@@ -153,3 +153,10 @@ def bucketed_table(spark: SparkSession, df: DataFrame, key: str, path: str) -> D
     name = "emberline_" + hashlib.sha256(path.encode("utf-8")).hexdigest()[:20]
     df.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
     return spark.table(name)
+
+
+def drop_bucketed_table(spark: SparkSession, table: DataFrame, path: str) -> None:
+    """Forget a table made by :func:`bucketed_table` in this run and remove its files."""
+    name = "emberline_" + hashlib.sha256(path.encode("utf-8")).hexdigest()[:20]
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    delete_path(spark, path)

@@ -33,14 +33,14 @@ def markov_step(dist: DataFrame, transitions: DataFrame) -> DataFrame:
     return moved.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("rank"))
 
 
-def prepare_chain(spark: SparkSession, transitions: DataFrame, state_dir: str) -> DataFrame:
+def prepare_chain(spark: SparkSession, transitions: DataFrame, state_dir: str) -> tuple[DataFrame, str]:
     """Merged transitions written once, bucketed and sorted by ``src``.
 
     Later steps join to it on ``src`` without shuffling or sorting the chain
     again; only the rank table moves each round.
     """
     path = f"{state_dir.rstrip('/')}/chain-{iteration.new_run_id()}"
-    return iteration.bucketed_table(spark, merge_transitions(transitions), "src", path)
+    return iteration.bucketed_table(spark, merge_transitions(transitions), "src", path), path
 
 
 def markov_iterate(
@@ -57,7 +57,7 @@ def markov_iterate(
     restarted job resumes from the last completed step. ``k = 0`` returns the
     start distribution.
     """
-    chain = prepare_chain(spark, transitions, state_dir)
+    chain, chain_path = prepare_chain(spark, transitions, state_dir)
     final, _ = iteration.iterate(
         spark,
         state_dir,
@@ -66,4 +66,5 @@ def markov_iterate(
         rounds=k,
         save_every=save_every,
     )
+    iteration.drop_bucketed_table(spark, chain, chain_path)
     return final

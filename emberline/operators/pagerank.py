@@ -51,9 +51,13 @@ def weighted_edges(edges: DataFrame, damping: float, repair_sinks: bool) -> Data
     return table
 
 
-def _edge_table(spark: SparkSession, edges: DataFrame, damping: float, repair_sinks: bool, state_dir: str):
+def _edge_table_at(spark: SparkSession, edges: DataFrame, damping: float, repair_sinks: bool, state_dir: str):
     path = f"{state_dir.rstrip('/')}/edges-{iteration.new_run_id()}"
-    return iteration.bucketed_table(spark, weighted_edges(edges, damping, repair_sinks), "src", path)
+    return iteration.bucketed_table(spark, weighted_edges(edges, damping, repair_sinks), "src", path), path
+
+
+def _edge_table(spark: SparkSession, edges: DataFrame, damping: float, repair_sinks: bool, state_dir: str):
+    return _edge_table_at(spark, edges, damping, repair_sinks, state_dir)[0]
 
 
 def _flow(state: DataFrame, table: DataFrame, active_only: bool = False, carried: tuple[str, ...] = ()) -> DataFrame:
@@ -99,7 +103,7 @@ def damped_pagerank(
     ``tolerance`` the loop stops once no rank changes by more than that
     fraction in a round. Returns ``id, rank, prev, out_degree``.
     """
-    table = _edge_table(spark, edges, 1.0 - epsilon, repair_sinks, state_dir)
+    table, table_path = _edge_table_at(spark, edges, 1.0 - epsilon, repair_sinks, state_dir)
     verts = vertices(edges)
     n = verts.count()
     degrees = out_degrees(edges)
@@ -142,6 +146,9 @@ def damped_pagerank(
         save_every=save_every if repair_sinks else 1,
         stop=converged if tolerance is not None else None,
     )
+    # The final ranks are a saved file; the edge table made for this run is no
+    # longer needed.
+    iteration.drop_bucketed_table(spark, table, table_path)
     return final.join(degrees, "id", "left").select(
         "id", "rank", "prev", F.coalesce("out_degree", F.lit(0)).cast("long").alias("out_degree")
     )
@@ -208,7 +215,7 @@ def pagerank_undamped(
     active vertex has an outgoing edge (checked on saved rounds; a round after
     that point changes nothing). Returns ``id, rank, out_degree``.
     """
-    table = _edge_table(spark, edges, 1.0, False, state_dir)
+    table, table_path = _edge_table_at(spark, edges, 1.0, False, state_dir)
     verts = vertices(edges)
     n = verts.count()
     degrees = out_degrees(edges)
@@ -240,4 +247,5 @@ def pagerank_undamped(
     final, _ = iteration.iterate(
         spark, state_dir, initial=initial, step=step, rounds=max_iterations, save_every=save_every, stop=silent
     )
+    iteration.drop_bucketed_table(spark, table, table_path)
     return final.select("id", "rank", "out_degree")
