@@ -140,7 +140,7 @@ def iterate(
     return state, k
 
 
-def bucketed_table(spark: SparkSession, df: DataFrame, key: str, path: str) -> DataFrame:
+def bucketed_table(spark: SparkSession, df: DataFrame, key: str | list[str], path: str) -> DataFrame:
     """Write ``df`` bucketed and sorted by ``key`` at ``path`` and read it back as a table.
 
     Joins on ``key`` against the returned table shuffle only the other side,
@@ -151,7 +151,8 @@ def bucketed_table(spark: SparkSession, df: DataFrame, key: str, path: str) -> D
     """
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = "emberline_" + hashlib.sha256(path.encode("utf-8")).hexdigest()[:20]
-    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    keys = [key] if isinstance(key, str) else list(key)
+    df.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(name)
     return spark.table(name)
 
 

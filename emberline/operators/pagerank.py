@@ -23,10 +23,20 @@ from emberline.operators import iteration
 from emberline.operators.graph import add_sink_loops, out_degrees, vertices
 
 
-def weighted_edges(edges: DataFrame, damping: float, repair_sinks: bool) -> DataFrame:
-    """``src, dst, w, mult, carry`` with ``w = damping · mult / out(src)``.
+# A source with more distinct targets than this is split over several salted
+# sub-buckets, so no single task holds all the edges of a hub.
+SPLIT_ROWS = 1_000_000
+
+
+def weighted_edges(
+    edges: DataFrame, damping: float, repair_sinks: bool, split_rows: int = SPLIT_ROWS
+) -> DataFrame:
+    """``src, salt, dst, w, mult, carry`` with ``w = damping · mult / out(src)``.
 
     One row per distinct ``(src, dst)`` pair plus one carry row per vertex.
+    The rows of a source with ``m`` distinct targets are spread over
+    ``ceil(m / split_rows)`` salts by a hash of the target; the carry row has
+    salt 0, and the source's rank is sent to each of its salts.
     """
     bag = add_sink_loops(edges) if repair_sinks else edges.select("src", "dst")
     degrees = bag.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
@@ -48,12 +58,24 @@ def weighted_edges(edges: DataFrame, damping: float, repair_sinks: bool) -> Data
     table = flows.unionByName(carry).groupBy("src", "dst").agg(
         F.sum("w").alias("w"), F.sum("mult").alias("mult"), F.sum("carry").alias("carry")
     )
-    return table
+    fanout = table.groupBy("src").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(split_rows))).cast("int").alias("_fan")
+    )
+    salt = F.when(F.col("carry") > 0, F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col("_fan"))).cast("int")
+    return table.join(fanout, "src").select("src", salt.alias("salt"), "dst", "w", "mult", "carry")
 
 
-def _edge_table_at(spark: SparkSession, edges: DataFrame, damping: float, repair_sinks: bool, state_dir: str):
+def fanouts(table: DataFrame) -> DataFrame:
+    """``id, fanout``: how many salts each vertex's outgoing rows use."""
+    return table.groupBy(F.col("src").alias("id")).agg((F.max("salt") + 1).cast("int").alias("fanout"))
+
+
+def _edge_table_at(
+    spark: SparkSession, edges: DataFrame, damping: float, repair_sinks: bool, state_dir: str, split_rows: int = SPLIT_ROWS
+):
     path = f"{state_dir.rstrip('/')}/edges-{iteration.new_run_id()}"
-    return iteration.bucketed_table(spark, weighted_edges(edges, damping, repair_sinks), "src", path), path
+    table = weighted_edges(edges, damping, repair_sinks, split_rows)
+    return iteration.bucketed_table(spark, table, ["src", "salt"], path), path
 
 
 def _edge_table(spark: SparkSession, edges: DataFrame, damping: float, repair_sinks: bool, state_dir: str):
@@ -67,8 +89,14 @@ def _flow(state: DataFrame, table: DataFrame, active_only: bool = False, carried
     through the carry rows rather than through a second join, so a chain of
     unsaved rounds stays a linear plan.
     """
-    senders = state.select(F.col("id").alias("src"), "rank", *(["active"] if active_only else []), *carried)
-    joined = senders.join(table, "src")
+    senders = state.select(
+        F.col("id").alias("src"),
+        F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("salt"),
+        "rank",
+        *(["active"] if active_only else []),
+        *carried,
+    )
+    joined = senders.join(table, ["src", "salt"])
     gate = F.col("active") if active_only else F.lit(True)
     return joined.groupBy(F.col("dst").alias("id")).agg(
         F.sum(F.when(gate, F.col("rank") * F.col("w")).otherwise(F.lit(0.0))).alias("flow"),
@@ -92,6 +120,7 @@ def damped_pagerank(
     repair_sinks: bool = True,
     tolerance: float | None = None,
     save_every: int = 10,
+    split_rows: int = SPLIT_ROWS,
 ) -> DataFrame:
     """Damped PageRank: ``r'(v) = ε·M/n + (1-ε)·Σ r(u)·mult/out(u)``.
 
@@ -103,7 +132,7 @@ def damped_pagerank(
     ``tolerance`` the loop stops once no rank changes by more than that
     fraction in a round. Returns ``id, rank, prev, out_degree``.
     """
-    table, table_path = _edge_table_at(spark, edges, 1.0 - epsilon, repair_sinks, state_dir)
+    table, table_path = _edge_table_at(spark, edges, 1.0 - epsilon, repair_sinks, state_dir, split_rows)
     verts = vertices(edges)
     n = verts.count()
     degrees = out_degrees(edges)
@@ -114,7 +143,7 @@ def damped_pagerank(
         else:
             given = start.select("id", F.col("rank").cast("double").alias("rank"))
             base = verts.join(given, "id", "left").select("id", F.coalesce("rank", F.lit(0.0)).alias("rank"))
-        return base.select("id", "rank", F.col("rank").alias("prev"))
+        return base.join(fanouts(table), "id").select("id", "rank", F.col("rank").alias("prev"), "fanout")
 
     conserved: dict[str, float] = {}
 
@@ -126,8 +155,10 @@ def damped_pagerank(
         else:
             mass = _mass(state)
         teleport = epsilon * mass / n if n else 0.0
-        flow = _flow(state, table)
-        return flow.select("id", (F.lit(teleport) + F.col("flow")).alias("rank"), "prev")
+        flow = _flow(state, table, carried=("fanout",))
+        return flow.select(
+            "id", (F.lit(teleport) + F.col("flow")).alias("rank"), "prev", F.col("fanout").cast("int").alias("fanout")
+        )
 
     def converged(state: DataFrame, k: int) -> bool:
         worst = state.agg(
@@ -204,7 +235,12 @@ def pagerank_converged(
 
 
 def pagerank_undamped(
-    spark: SparkSession, edges: DataFrame, state_dir: str, max_iterations: int = 100, save_every: int = 10
+    spark: SparkSession,
+    edges: DataFrame,
+    state_dir: str,
+    max_iterations: int = 100,
+    save_every: int = 10,
+    split_rows: int = SPLIT_ROWS,
 ) -> DataFrame:
     """Message-passing PageRank without teleport.
 
@@ -215,7 +251,7 @@ def pagerank_undamped(
     active vertex has an outgoing edge (checked on saved rounds; a round after
     that point changes nothing). Returns ``id, rank, out_degree``.
     """
-    table, table_path = _edge_table_at(spark, edges, 1.0, False, state_dir)
+    table, table_path = _edge_table_at(spark, edges, 1.0, False, state_dir, split_rows)
     verts = vertices(edges)
     n = verts.count()
     degrees = out_degrees(edges)
@@ -223,22 +259,25 @@ def pagerank_undamped(
     def initial() -> DataFrame:
         return (
             verts.join(degrees, "id", "left")
+            .join(fanouts(table), "id")
             .select(
                 "id",
                 F.lit(1.0 / n if n else 0.0).alias("rank"),
                 F.lit(True).alias("active"),
                 F.coalesce("out_degree", F.lit(0)).cast("long").alias("out_degree"),
+                "fanout",
             )
         )
 
     def step(state: DataFrame, k: int) -> DataFrame:
-        flow = _flow(state, table, active_only=True, carried=("out_degree",))
+        flow = _flow(state, table, active_only=True, carried=("out_degree", "fanout"))
         received = F.col("messages") > 0
         return flow.select(
             "id",
             F.when(received, F.col("flow")).otherwise(F.col("prev")).alias("rank"),
             received.alias("active"),
             F.col("out_degree").cast("long").alias("out_degree"),
+            F.col("fanout").cast("int").alias("fanout"),
         )
 
     def silent(state: DataFrame, k: int) -> bool:

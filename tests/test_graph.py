@@ -180,6 +180,21 @@ def test_graph_queries_match_reference_sql(spark, data_dir, name, sql, sf):
 def test_no_cartesian_product_in_pagerank_round(spark, scratch):
     e = edges_of(spark, F5)
     table = pagerank._edge_table(spark, e, 0.9, True, scratch)
-    state = spark.createDataFrame([("A", 0.3, 0.3)], "id string, rank double, prev double")
+    state = spark.createDataFrame([("A", 0.3, 0.3, 1)], "id string, rank double, prev double, fanout int")
     plan = pagerank._flow(state, table)._jdf.queryExecution().executedPlan().toString()
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_salted_hubs_give_the_same_ranks(spark, data_dir, scratch, sf):
+    folder = f"{data_dir}/{sf}"
+    links = duck(folder).execute("SELECT src, dst FROM links").fetchall()
+    e = spark.read.parquet(f"{folder}/links.parquet")
+    # Split every source with more than two targets over several salts.
+    got = ranks(pagerank.damped_pagerank(spark, e, f"{scratch}/s", iterations=6, split_rows=2))
+    assert got == pytest.approx(_brute_force(links, 6, True), rel=1e-12)
+    table = pagerank.weighted_edges(e, 0.9, True, split_rows=2)
+    assert table.agg({"salt": "max"}).first()[0] > 0
+    undamped = ranks(pagerank.pagerank_undamped(spark, e, f"{scratch}/u", max_iterations=5, split_rows=2))
+    plain = ranks(pagerank.pagerank_undamped(spark, e, f"{scratch}/p", max_iterations=5))
+    assert undamped == pytest.approx(plain, rel=1e-12)
