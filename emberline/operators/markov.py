@@ -33,14 +33,50 @@ def markov_step(dist: DataFrame, transitions: DataFrame) -> DataFrame:
     return moved.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("rank"))
 
 
-def prepare_chain(spark: SparkSession, transitions: DataFrame, state_dir: str) -> tuple[DataFrame, str]:
-    """Merged transitions written once, bucketed and sorted by ``src``.
+# A state with more outgoing rows than this is split over several salted
+# sub-buckets, so no single task holds all the rows of a hub.
+SPLIT_ROWS = 1_000_000
 
-    Later steps join to it on ``src`` without shuffling or sorting the chain
-    again; only the rank table moves each round.
+
+def salted_chain(transitions: DataFrame, split_rows: int = SPLIT_ROWS) -> DataFrame:
+    """Merged transitions as ``src, salt, dst, p, dst_fanout``.
+
+    A source with ``m`` rows spreads them over ``ceil(m / split_rows)`` salts
+    by a hash of the target; ``dst_fanout`` is the target's own salt count, so
+    a step's output already knows how to fan out in the next step.
+    """
+    merged = merge_transitions(transitions)
+    fan = merged.groupBy("src").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(split_rows))).cast("int").alias("_fan")
+    )
+    with_fan = merged.join(fan, "src").withColumn("salt", F.pmod(F.xxhash64("dst"), F.col("_fan")).cast("int"))
+    dst_fan = fan.select(F.col("src").alias("dst"), F.col("_fan").alias("dst_fanout"))
+    return with_fan.join(dst_fan, "dst", "left").select(
+        "src", "salt", "dst", "p", F.coalesce("dst_fanout", F.lit(1)).cast("int").alias("dst_fanout")
+    )
+
+
+def prepare_chain(
+    spark: SparkSession, transitions: DataFrame, state_dir: str, split_rows: int = SPLIT_ROWS
+) -> tuple[DataFrame, str]:
+    """Salted transitions written once, bucketed and sorted by ``(src, salt)``.
+
+    Later steps join to it without shuffling or sorting the chain again; only
+    the rank table moves each round.
     """
     path = f"{state_dir.rstrip('/')}/chain-{iteration.new_run_id()}"
-    return iteration.bucketed_table(spark, merge_transitions(transitions), "src", path), path
+    table = salted_chain(transitions, split_rows)
+    return iteration.bucketed_table(spark, table, ["src", "salt"], path), path
+
+
+def _salted_step(state: DataFrame, chain: DataFrame) -> DataFrame:
+    senders = state.select(
+        F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("salt"), "rank"
+    )
+    moved = senders.join(chain, ["src", "salt"])
+    return moved.groupBy(F.col("dst").alias("id")).agg(
+        F.sum(F.col("rank") * F.col("p")).alias("rank"), F.max("dst_fanout").alias("fanout")
+    )
 
 
 def markov_iterate(
@@ -50,6 +86,7 @@ def markov_iterate(
     k: int,
     state_dir: str,
     save_every: int = 10,
+    split_rows: int = SPLIT_ROWS,
 ) -> DataFrame:
     """Exactly ``k`` steps of :func:`markov_step` with no convergence test.
 
@@ -57,14 +94,20 @@ def markov_iterate(
     restarted job resumes from the last completed step. ``k = 0`` returns the
     start distribution.
     """
-    chain, chain_path = prepare_chain(spark, transitions, state_dir)
+    chain, chain_path = prepare_chain(spark, transitions, state_dir, split_rows)
+    fan = chain.groupBy(F.col("src").alias("id")).agg((F.max("salt") + 1).cast("int").alias("fanout"))
+
+    def initial() -> DataFrame:
+        start = dist.select("id", F.col("rank").cast("double").alias("rank"))
+        return start.join(fan, "id", "left").select("id", "rank", F.coalesce("fanout", F.lit(1)).alias("fanout"))
+
     final, _ = iteration.iterate(
         spark,
         state_dir,
-        initial=lambda: dist.select("id", F.col("rank").cast("double").alias("rank")),
-        step=lambda state, _k: markov_step(state, chain),
+        initial=initial,
+        step=lambda state, _k: _salted_step(state, chain),
         rounds=k,
         save_every=save_every,
     )
     iteration.drop_bucketed_table(spark, chain, chain_path)
-    return final
+    return final.select("id", "rank")

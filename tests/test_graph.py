@@ -198,3 +198,15 @@ def test_salted_hubs_give_the_same_ranks(spark, data_dir, scratch, sf):
     undamped = ranks(pagerank.pagerank_undamped(spark, e, f"{scratch}/u", max_iterations=5, split_rows=2))
     plain = ranks(pagerank.pagerank_undamped(spark, e, f"{scratch}/p", max_iterations=5))
     assert undamped == pytest.approx(plain, rel=1e-12)
+
+
+def test_salted_markov_iterate_matches_plain(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    dist = spark.read.parquet(f"{folder}/state_mass.parquet")
+    t = spark.read.parquet(f"{folder}/transitions.parquet")
+    salted = ranks(markov.markov_iterate(spark, dist, t, 7, f"{scratch}/s", split_rows=2))
+    plain = ranks(markov.markov_iterate(spark, dist, t, 7, f"{scratch}/p"))
+    expected = {r.id: r.rank for r in dist.collect()}
+    for _ in range(7):
+        expected = ranks(markov.markov_step(spark.createDataFrame(list(expected.items()), "id string, rank double"), t))
+    assert salted == pytest.approx(plain, rel=1e-12) and plain == pytest.approx(expected, rel=1e-12)
