@@ -130,3 +130,15 @@ def test_classifier_learns_a_separable_labelling(spark):
     acc = holdout_accuracy(pred).first()
     assert acc.accuracy > 0.95
     assert pred.where("split = 'unlabelled'").count() == 1
+
+
+def test_rank_deficient_matrix_gives_fewer_concepts(spark):
+    from emberline.operators.lsa import _signed_factors
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    a = rng.random((40, 3)) @ rng.random((3, 30))  # rank 3
+    sigmas, v = _signed_factors(a.T @ a, 10)
+    assert len(sigmas) == 3
+    assert np.allclose(sigmas, np.linalg.svd(a, compute_uv=False)[:3], rtol=1e-9)
+    assert all(v[np.argmax(np.abs(v[:, c])), c] > 0 for c in range(3))
