@@ -110,7 +110,7 @@ def pagerank_converged(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over views named links, transitions and state_mass.
+# DuckDB SQL stating the expected results, over views named links, transitions and state_mass.
 VERTICES_SQL = "SELECT src AS id FROM links UNION SELECT dst FROM links"
 INDEX_VERTICES_SQL = f"""
 SELECT id, CAST(row_number() OVER (ORDER BY id COLLATE "C") - 1 AS BIGINT) AS vid FROM ({VERTICES_SQL})

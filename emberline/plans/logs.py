@@ -68,7 +68,7 @@ def read_text_log(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path)
 
 
-# Reference SQL (DuckDB) for the reports above, over the table registered as a
+# DuckDB SQL stating the expected result of the reports above, over the table registered as a
 # view named access_log. Hours and requests follow the same patterns as the
 # Spark expressions.
 _HOUR_SQL = r"""

@@ -47,7 +47,7 @@ def slopes_global(spark: SparkSession, folder: str) -> DataFrame:
     return ts.finite_difference(_readings(spark, folder), **GLOBAL)
 
 
-# Reference SQL (DuckDB) over a view named readings.
+# DuckDB SQL stating the expected results, over a view named readings.
 _KEYED_POS = """
 SELECT sensor_id, t, v, row_number() OVER (PARTITION BY sensor_id ORDER BY t, arrived, v NULLS FIRST) AS pos
 FROM readings

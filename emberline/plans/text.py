@@ -120,7 +120,7 @@ def sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return classify.polarity_predictions(table(spark, folder, "posts"), table(spark, folder, "stopwords"))
 
 
-# Reference SQL (DuckDB) over views named posts and stopwords.
+# DuckDB SQL stating the expected results, over views named posts and stopwords.
 _DOCS = "SELECT id AS doc_id, any_value(text) AS text FROM posts GROUP BY id"
 _TOKENS = r"""
 SELECT doc_id, list_filter(

@@ -171,7 +171,7 @@ def test_row_sums_are_one(spark, data_dir):
     ],
 )
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-def test_graph_queries_match_reference_sql(spark, data_dir, name, sql, sf):
+def test_graph_queries_match_duckdb_sql(spark, data_dir, name, sql, sf):
     folder = f"{data_dir}/{sf}"
     got = getattr(plans, name)(spark, folder).collect()
     assert_same_rows(got, duck(folder).execute(sql).fetchall())

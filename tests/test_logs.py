@@ -1,4 +1,4 @@
-"""Access-log parsing and reports: golden lines and reference SQL."""
+"""Access-log parsing and reports: golden lines and DuckDB SQL."""
 
 import pytest
 
@@ -79,7 +79,7 @@ def test_top_k_plan_is_bounded(lines):
     ],
 )
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-def test_reports_match_reference_sql(spark, data_dir, name, sql, sf):
+def test_reports_match_duckdb_sql(spark, data_dir, name, sql, sf):
     folder = f"{data_dir}/{sf}"
     got = getattr(plans, name)(spark, folder).collect()
     assert_same_rows(got, duck(folder).execute(sql).fetchall())

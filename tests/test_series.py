@@ -77,7 +77,7 @@ def test_hot_key_is_split_across_buckets(spark):
     ],
 )
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-def test_series_queries_match_reference_sql(spark, data_dir, name, sql, sf):
+def test_series_queries_match_duckdb_sql(spark, data_dir, name, sql, sf):
     folder = f"{data_dir}/{sf}"
     got = getattr(plans, name)(spark, folder).collect()
     assert_same_rows(got, duck(folder).execute(sql).fetchall())

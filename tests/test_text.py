@@ -94,7 +94,7 @@ def test_svd_matches_numpy_and_u_is_orthonormal(spark, data_dir):
     ],
 )
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-def test_text_queries_match_reference_sql(spark, data_dir, name, sql, sf):
+def test_text_queries_match_duckdb_sql(spark, data_dir, name, sql, sf):
     folder = f"{data_dir}/{sf}"
     got = getattr(plans, name)(spark, folder).collect()
     want = duck(folder).execute(sql).fetchall()
