@@ -75,28 +75,44 @@ def _edge_table_at(
 ):
     path = f"{state_dir.rstrip('/')}/edges-{iteration.new_run_id()}"
     table = weighted_edges(edges, damping, repair_sinks, split_rows)
-    return iteration.bucketed_table(spark, table, ["src", "salt"], path), path
+    salted = has_salts(table)
+    keys = ["src", "salt"] if salted else ["src"]
+    return iteration.bucketed_table(spark, table, keys, path), path, salted
+
+
+def has_salts(table: DataFrame) -> bool:
+    """True when some source is split over more than one salt."""
+    return table.where(F.col("salt") > 0).limit(1).count() > 0
 
 
 def _edge_table(spark: SparkSession, edges: DataFrame, damping: float, repair_sinks: bool, state_dir: str):
     return _edge_table_at(spark, edges, damping, repair_sinks, state_dir)[0]
 
 
-def _flow(state: DataFrame, table: DataFrame, active_only: bool = False, carried: tuple[str, ...] = ()) -> DataFrame:
+def _flow(
+    state: DataFrame,
+    table: DataFrame,
+    active_only: bool = False,
+    carried: tuple[str, ...] = (),
+    salted: bool = True,
+) -> DataFrame:
     """Per vertex: incoming flow, message count, previous rank and ``carried`` columns.
 
     The state is read once per round: its own columns reach the next round
     through the carry rows rather than through a second join, so a chain of
     unsaved rounds stays a linear plan.
     """
-    senders = state.select(
-        F.col("id").alias("src"),
-        F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("salt"),
-        "rank",
-        *(["active"] if active_only else []),
-        *carried,
-    )
-    joined = senders.join(table, ["src", "salt"])
+    extra = [*(["active"] if active_only else []), *carried]
+    if salted:
+        senders = state.select(
+            F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("salt"), "rank", *extra
+        )
+        joined = senders.join(table, ["src", "salt"])
+    else:
+        # No hub was split: join on the source alone, which lines up with the
+        # previous round's sum by target and so needs no shuffle of the ranks.
+        senders = state.select(F.col("id").alias("src"), "rank", *extra)
+        joined = senders.join(table.drop("salt"), "src")
     gate = F.col("active") if active_only else F.lit(True)
     return joined.groupBy(F.col("dst").alias("id")).agg(
         F.sum(F.when(gate, F.col("rank") * F.col("w")).otherwise(F.lit(0.0))).alias("flow"),
@@ -132,7 +148,7 @@ def damped_pagerank(
     ``tolerance`` the loop stops once no rank changes by more than that
     fraction in a round. Returns ``id, rank, prev, out_degree``.
     """
-    table, table_path = _edge_table_at(spark, edges, 1.0 - epsilon, repair_sinks, state_dir, split_rows)
+    table, table_path, salted = _edge_table_at(spark, edges, 1.0 - epsilon, repair_sinks, state_dir, split_rows)
     verts = vertices(edges)
     n = verts.count()
     degrees = out_degrees(edges)
@@ -155,7 +171,7 @@ def damped_pagerank(
         else:
             mass = _mass(state)
         teleport = epsilon * mass / n if n else 0.0
-        flow = _flow(state, table, carried=("fanout",))
+        flow = _flow(state, table, carried=("fanout",), salted=salted)
         return flow.select(
             "id", (F.lit(teleport) + F.col("flow")).alias("rank"), "prev", F.col("fanout").cast("int").alias("fanout")
         )
@@ -251,7 +267,7 @@ def pagerank_undamped(
     active vertex has an outgoing edge (checked on saved rounds; a round after
     that point changes nothing). Returns ``id, rank, out_degree``.
     """
-    table, table_path = _edge_table_at(spark, edges, 1.0, False, state_dir, split_rows)
+    table, table_path, salted = _edge_table_at(spark, edges, 1.0, False, state_dir, split_rows)
     verts = vertices(edges)
     n = verts.count()
     degrees = out_degrees(edges)
@@ -270,7 +286,7 @@ def pagerank_undamped(
         )
 
     def step(state: DataFrame, k: int) -> DataFrame:
-        flow = _flow(state, table, active_only=True, carried=("out_degree", "fanout"))
+        flow = _flow(state, table, active_only=True, carried=("out_degree", "fanout"), salted=salted)
         received = F.col("messages") > 0
         return flow.select(
             "id",
