@@ -44,8 +44,9 @@ def fitted_weights(cells: DataFrame, margins: list[str], targets: dict[str, Data
     for done in range(0, rounds, 4):
         for _ in range(4):
             for name in margins:
-                now = F.sum("weight").over(Window.partitionBy(name))
-                fitted = fitted.withColumn("weight", F.when(now > 0, F.col("weight") * F.col(f"{name}_share") / now).otherwise(0.0))
+                fitted = fitted.withColumn("now", F.sum("weight").over(Window.partitionBy(name))).withColumn(
+                    "weight", F.coalesce(F.try_divide(F.col("weight") * F.col(f"{name}_share"), "now"), F.lit(0.0))
+                )
         fitted = fitted.checkpoint()
         off = [
             fitted.groupBy(name).agg(F.abs(F.sum("weight") - F.first(f"{name}_share")).alias("off")).select("off")
