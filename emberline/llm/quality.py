@@ -61,12 +61,16 @@ def _features(batches):
         )
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 300) -> np.ndarray:
-    """Weights of a logistic regression, the last one its constant; both classes count alike."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float, begin: np.ndarray | None = None, steps: int = 150, even: bool = True) -> np.ndarray:
+    """Weights of a logistic regression, the last one its constant.
+
+    ``begin`` continues from earlier weights. With ``even`` both classes count
+    alike; without it the scores are probabilities at the classes' own shares.
+    """
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    share = np.clip(y.mean(), 1e-6, 1 - 1e-6)
+    share = np.clip(y.mean(), 1e-6, 1 - 1e-6) if even else 0.5
     weight = np.where(y > 0, 0.5 / share, 0.5 / (1 - share)).astype(np.float32) / len(y)
-    w = np.zeros(x.shape[1], np.float32)
+    w = np.zeros(x.shape[1], np.float32) if begin is None else begin
     ahead, momentum = w, 1.0
     rate = 1 / (0.25 * float((weight * (x * x).sum(axis=1)).sum()) + penalty)
     for _ in range(steps):
@@ -91,7 +95,7 @@ def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray, rounds: int
     for turn in range(rounds + 1):
         for view, x in views.items():
             rows = ~np.isnan(given[view])
-            weights[view] = fit_logistic(x[rows], given[view][rows], penalties[view])
+            weights[view] = fit_logistic(x[rows], given[view][rows], penalties[view], weights.get(view), 50 if turn else 150)
         if turn == rounds or not free.any():
             break
         for view, other in (("text", "page"), ("page", "text")):
@@ -104,7 +108,7 @@ def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray, rounds: int
             given[other][sure_low[score[sure_low] < -1]] = 0
             given[other][sure_high[score[sure_high] > 1]] = 1
     scores = np.stack([views[v][check] @ weights[v][:-1] + weights[v][-1] for v in ("text", "page")], axis=1)
-    weights["both"] = fit_logistic(scores.astype(np.float32), label[check].astype(np.float32), 1e-3)
+    weights["both"] = fit_logistic(scores.astype(np.float32), label[check].astype(np.float32), 1e-3, steps=500, even=False)
     return weights
 
 
@@ -124,7 +128,7 @@ def quality_scores(
     label_col: str = "quality",
     threshold: float = 0.5,
     max_labelled: int = 8000,
-    max_unlabelled: int = 8000,
+    max_unlabelled: int = 4000,
 ) -> DataFrame:
     """One row per input row: ``id_col``, ``text_score``, ``page_score``, ``score`` and ``accepted``.
 
