@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.llm.components import connected_components
@@ -198,15 +198,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
     keyed = (
         texts.join(vertices.select(F.col("v").alias("id")), "id", "left_semi")
-        .dropDuplicates(["id"])
         .mapInArrow(_keys(words, percent), f"key long, v {kind}")
     )
-    bucket = F.struct(F.count(F.lit(1)).alias("m"), F.min("v").alias("first"))
-    shared = keyed.repartition("key")
+    bucket = Window.partitionBy("key")
     shared = saved(
-        shared.join(shared.groupBy("key").agg(bucket.alias("all")).where("all.m > 1"), "key").select(
-            "key", "v", "all.m", "all.first"
-        )
+        keyed.withColumn("m", F.count(F.lit(1)).over(bucket)).withColumn("first", F.min("v").over(bucket)).where("m > 1")
     )
     stars = _verified(shared.where("v <> first").select(F.col("first").alias("a"), F.col("v").alias("b")), texts, words, percent)
     label = connected_components(stars).select(F.col("id").alias("v"), F.col("component").alias("label"))
