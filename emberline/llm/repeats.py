@@ -11,7 +11,8 @@ corpus has far too many suffixes to sort, so most are settled beforehand:
   as a whole settle all their strings at once.
 
 Only the rest, around the edges of repeated passages, is brought into suffix
-order, by a fingerprint of the first ``length`` bytes instead of the bytes.
+order, by an 80-bit fingerprint of the first ``length`` bytes (64 bits of their
+hash and 16 of their anchor's) instead of the bytes.
 """
 
 from __future__ import annotations
@@ -99,7 +100,7 @@ def _prefixes(length: int):
                 at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.repeat(anchor, count)),
+                        pa.array(np.repeat(anchor & 0xFFFF, count)),
                         pa.array(hashes.of(at - low, at - low + length).view(np.int64)),
                         pa.repeat(batch.column(0)[k], len(at)),
                         pa.array(at),
