@@ -4,6 +4,8 @@ Each shingle flips one bit of a sketch, so the bits in which two sketches differ
 are at most the shingles that only one of the texts has. Within a band of set
 sizes the similarity bounds that number by ``t``; sketches cut into ``t + 1``
 blocks therefore agree on at least one whole block, which an equality join finds.
+These sketches have one bit for every possible shingle hash, so chance agreement
+is rare; a block is never written out but kept as the XOR of its hashes.
 
 Texts with equal sets are one vertex. Links are then found in two passes. The
 first compares every text with the first text of each block it shares, which
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.llm.components import connected_components
@@ -73,11 +75,11 @@ def size_bands(percent: int, largest: int) -> list[tuple[int, int, int]]:
     return bands
 
 
-def parity(hashes: np.ndarray, blocks: int) -> np.ndarray:
-    """The sketch: each hash flips one bit of one 64-bit block."""
-    sketch = np.zeros(blocks, np.uint64)
-    block = ((hashes >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
-    np.bitwise_xor.at(sketch, block.astype(np.int64), np.uint64(1) << (hashes & np.uint64(63)))
+def parity(hashes: np.ndarray, words: int = _COARSE) -> np.ndarray:
+    """A short sketch of ``64 * words`` bits, of which each hash flips one."""
+    sketch = np.zeros(words, np.uint64)
+    word = ((hashes >> np.uint64(32)) * np.uint64(words)) >> np.uint64(32)
+    np.bitwise_xor.at(sketch, word.astype(np.int64), np.uint64(1) << (hashes & np.uint64(63)))
     return sketch
 
 
@@ -86,7 +88,7 @@ def block_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
 
     Going round the blocks, some agreeing block of two similar sketches is
     followed by a block with at most one difference, one half of which agrees
-    too. A block with few bits set, which many texts share by chance, is
+    too. A block with at most two shingles, which many texts share by chance, is
     therefore keyed together with either half of the next block.
     """
     size, found = len(hashes), []
@@ -96,16 +98,14 @@ def block_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     for k, (low, high, blocks) in enumerate(bands):
         if not (low <= size <= high or size < low and 100 * size >= percent * low) or blocks == 1:
             continue
-        sketch = parity(hashes, blocks)
-        place = np.arange(blocks, dtype=np.uint64) + np.uint64(k << 40)
-        plain = mix(sketch + mix(place))
-        sparse = np.bitwise_count(sketch) <= 2
-        after = np.roll(sketch, -1)[sparse]
-        found += [
-            plain[~sparse],
-            mix(plain[sparse] + mix((after & np.uint64(0xFFFFFFFF)) + np.uint64(1))),
-            mix(plain[sparse] + mix((after >> np.uint64(32)) + np.uint64(1 << 40))),
-        ]
+        half = (((hashes >> np.uint64(32)) * np.uint64(2 * blocks)) >> np.uint64(32)).astype(np.int64)
+        halves = np.zeros(2 * blocks, np.uint64)
+        np.bitwise_xor.at(halves, half, hashes)
+        place = mix(np.arange(2 * blocks, dtype=np.uint64) + np.uint64(k << 40))
+        plain = mix((halves[::2] ^ halves[1::2]) + place[::2])
+        sparse = np.bincount(half, minlength=2 * blocks).reshape(-1, 2).sum(axis=1) <= 2
+        after = np.roll(mix(halves + place), -2)
+        found += [plain[~sparse], mix(plain[sparse] + after[::2][sparse]), mix(plain[sparse] + after[1::2][sparse])]
     return np.concatenate(found) if found else hashes[:0]
 
 
@@ -116,7 +116,7 @@ def _describe(words: int):
             for hashes in shingle_sets(batch.column(1), words):
                 size.append(len(hashes))
                 key.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest() if len(hashes) else None)
-                coarse.append(parity(hashes, _COARSE).view(np.int64))
+                coarse.append(parity(hashes).view(np.int64))
             columns = [batch.column(0), pa.array(size, pa.int64()), pa.array(key, pa.binary())]
             table = np.array(coarse, np.int64).reshape(-1, _COARSE)
             yield pa.RecordBatch.from_arrays(
@@ -178,6 +178,15 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return both.select("a", "b", "of_a", "of_b").mapInArrow(_similar(percent), f"a {kind}, b {kind}").checkpoint()
 
 
+def _may_link(left: str, right: str, percent: int) -> Column:
+    """False only for pairs whose sizes or short sketches rule out a link."""
+    of = lambda side, name: F.col(f"{side}.{name}")
+    differ = sum((F.bit_count(of(left, f"c{k}").bitwiseXOR(of(right, f"c{k}"))) for k in range(_COARSE)), F.lit(0))
+    return (100 * F.least(of(left, "n"), of(right, "n")) >= percent * F.greatest(of(left, "n"), of(right, "n"))) & (
+        differ * (100 + percent) <= (of(left, "n") + of(right, "n")) * (100 - percent)
+    )
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """One row per input row: ``id_col``, ``n_shingles`` and ``component_id``.
 
@@ -204,7 +213,13 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     shared = saved(
         keyed.withColumn("m", F.count(F.lit(1)).over(bucket)).withColumn("first", F.min("v").over(bucket)).where("m > 1")
     )
-    stars = _verified(shared.where("v <> first").select(F.col("first").alias("a"), F.col("v").alias("b")), texts, words, percent)
+    star = shared.where("v <> first").select(F.col("first").alias("a"), F.col("v").alias("b")).distinct()
+    star = (
+        star.join(vertices.alias("l"), F.col("a") == F.col("l.v"))
+        .join(vertices.alias("r"), (F.col("b") == F.col("r.v")) & _may_link("l", "r", percent))
+        .select("a", "b")
+    )
+    stars = _verified(star, texts, words, percent)
     label = connected_components(stars).select(F.col("id").alias("v"), F.col("component").alias("label"))
     apart = shared.join(label, "v", "left").withColumn("label", F.coalesce("label", "v"))
     split = apart.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
@@ -217,14 +232,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     left = apart.withColumn("part", F.pmod(F.xxhash64("v"), F.col("parts")).cast("int"))
     right = apart.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     left, right = left.alias("l"), right.alias("r")
-    differ = sum((F.bit_count(F.col(f"l.{c}").bitwiseXOR(F.col(f"r.{c}"))) for c in coarse), F.lit(0))
     close = (
         (F.col("l.key") == F.col("r.key"))
         & (F.col("l.part") == F.col("r.part"))
         & (F.col("l.v") < F.col("r.v"))
         & (F.col("l.label") != F.col("r.label"))
-        & (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n"))
-        & (differ * (100 + percent) <= (F.col("l.n") + F.col("r.n")) * (100 - percent))
+        & _may_link("l", "r", percent)
     )
     rest = _verified(left.join(right, close).select(F.col("l.v").alias("a"), F.col("r.v").alias("b")), texts, words, percent)
     joined = connected_components(stars.unionByName(rest)).select(F.col("id").alias("v"), "component")
