@@ -8,10 +8,10 @@ These sketches have one bit for every possible shingle hash, so chance agreement
 is rare; a block is never written out but kept as the XOR of its hashes.
 
 Texts with equal sets are one vertex. Links are then found in two passes. The
-first compares every text with the first text of each block it shares, which
-joins up most of any large family. The second compares only texts that are
-still apart, and a coarse sketch inside the join condition drops nearly all of
-them before any shingle is read. What passes is compared shingle by shingle.
+first compares every text with one other, the smallest id that leads a block it
+shares, which joins up most of any large family. The second compares only texts
+that are still apart, and a short sketch inside the join condition drops nearly
+all of them before any shingle is read. What passes is compared by its shingles.
 """
 
 from __future__ import annotations
@@ -112,16 +112,17 @@ def block_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
 def _describe(words: int):
     def run(batches):
         for batch in batches:
-            size, key, coarse = [], [], []
+            size, key, coarse, wide = [], [], [], []
             for hashes in shingle_sets(batch.column(1), words):
                 size.append(len(hashes))
                 key.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest() if len(hashes) else None)
                 coarse.append(parity(hashes).view(np.int64))
+                wide.append(parity(hashes, 1 << (len(hashes) // 32).bit_length()).tobytes())
             columns = [batch.column(0), pa.array(size, pa.int64()), pa.array(key, pa.binary())]
             table = np.array(coarse, np.int64).reshape(-1, _COARSE)
             yield pa.RecordBatch.from_arrays(
-                columns + [pa.array(table[:, k]) for k in range(_COARSE)],
-                ["id", "n", "set_key"] + [f"c{k}" for k in range(_COARSE)],
+                columns + [pa.array(wide, pa.binary())] + [pa.array(table[:, k]) for k in range(_COARSE)],
+                ["id", "n", "set_key", "sketch"] + [f"c{k}" for k in range(_COARSE)],
             )
 
     return run
@@ -152,6 +153,22 @@ def _sets(words: int):
     return run
 
 
+def _close_sketches(percent: int):
+    """Drop pairs whose sketches, of at least two bits a shingle, differ in too many bits."""
+
+    def run(batches):
+        for batch in batches:
+            close = []
+            for size, a, b in zip(batch.column(2).to_pylist(), batch.column(3), batch.column(4)):
+                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+                words = min(len(a), len(b))
+                a, b = (np.bitwise_xor.reduce(x.reshape(words, -1), axis=1) for x in (a, b))
+                close.append(int(np.bitwise_count(a ^ b).sum()) * (100 + percent) <= size * (100 - percent))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(close, pa.bool_()))
+
+    return run
+
+
 def _similar(percent: int):
     def run(batches):
         for batch in batches:
@@ -160,15 +177,23 @@ def _similar(percent: int):
                 a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 linked.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(linked))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return run
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, vertices: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose shingle sets are similar enough."""
     kind = dict(texts.dtypes)["id"]
-    pairs = pairs.distinct().checkpoint()
+    side = lambda name: vertices.select(F.col("v").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"of_{name}"))
+    pairs = (
+        pairs.distinct()
+        .join(side("a"), "a")
+        .join(side("b"), "b")
+        .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("size"), "of_a", "of_b")
+        .mapInArrow(_close_sketches(percent), f"a {kind}, b {kind}")
+        .checkpoint()
+    )
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = texts.join(needed, "id", "left_semi").mapInArrow(_sets(words), f"v {kind}, shingles binary")
     sets = saved(sets)
@@ -200,10 +225,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
     kind, coarse = dict(texts.dtypes)["id"], [f"c{k}" for k in range(_COARSE)]
     described = saved(
-        texts.mapInArrow(_describe(words), f"id {kind}, n long, set_key binary, " + ", ".join(f"{c} long" for c in coarse))
+        texts.mapInArrow(_describe(words), f"id {kind}, n long, set_key binary, sketch binary, " + ", ".join(f"{c} long" for c in coarse))
     )
     vertices = saved(
-        described.where("n > 0").groupBy("set_key").agg(F.min("id").alias("v"), *(F.first(c).alias(c) for c in ["n", *coarse]))
+        described.where("n > 0").groupBy("set_key").agg(F.min("id").alias("v"), *(F.first(c).alias(c) for c in ["n", "sketch", *coarse]))
     )
     keyed = (
         texts.join(vertices.select(F.col("v").alias("id")), "id", "left_semi")
@@ -217,15 +242,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     star = (
         star.join(vertices.alias("l"), F.col("a") == F.col("l.v"))
         .join(vertices.alias("r"), (F.col("b") == F.col("r.v")) & _may_link("l", "r", percent))
-        .select("a", "b")
+        .groupBy("b")
+        .agg(F.min("a").alias("a"))
     )
-    stars = _verified(star, texts, words, percent)
+    stars = _verified(star, vertices, texts, words, percent)
     label = connected_components(stars).select(F.col("id").alias("v"), F.col("component").alias("label"))
     apart = shared.join(label, "v", "left").withColumn("label", F.coalesce("label", "v"))
     split = apart.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     apart = saved(
-        apart.where("v <> first")
-        .join(split.select("key"), "key", "left_semi")
+        apart.join(split.select("key"), "key", "left_semi")
         .join(vertices.select("v", "n", *coarse), "v")
         .withColumn("parts", F.ceil(F.col("m") / _BLOCK_ROWS).cast("int"))
     )
@@ -239,7 +264,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         & (F.col("l.label") != F.col("r.label"))
         & _may_link("l", "r", percent)
     )
-    rest = _verified(left.join(right, close).select(F.col("l.v").alias("a"), F.col("r.v").alias("b")), texts, words, percent)
+    rest = _verified(left.join(right, close).select(F.col("l.v").alias("a"), F.col("r.v").alias("b")), vertices, texts, words, percent)
     joined = connected_components(stars.unionByName(rest)).select(F.col("id").alias("v"), "component")
     named = vertices.select("set_key", "v").join(joined, "v", "left").select("set_key", F.coalesce("component", "v").alias("found"))
     return described.join(named, "set_key", "left").select(
