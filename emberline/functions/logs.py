@@ -17,7 +17,7 @@ STAMP_PATTERN = r"^[^\[]*\[([^\[\]]*)"
 # four-digit offset.
 VALID_STAMP = (
     r"^(0[1-9]|[12][0-9]|3[01])/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/"
-    r"[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [+-][0-9]{4}$"
+    r"[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [+-][0-9]{4}\z"
 )
 
 # The request form: greedy, so the URL is whatever follows the last " /" before

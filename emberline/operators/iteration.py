@@ -17,13 +17,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 _ROUND_PREFIX = "round="
+_FINISHED = "finished-"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint directory configured for the session."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    # The setting itself: Spark adds a new folder to it in every session.
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No checkpoint directory: set spark.checkpoint.dir (or call "
@@ -65,13 +65,17 @@ def delete_path(spark: SparkSession, path: str) -> None:
 
 
 def completed_rounds(spark: SparkSession, state_dir: str) -> dict[int, str]:
-    """Round number to the path of a committed state write for that round."""
+    """Round number to the path of a committed state write for that round, of unfinished runs."""
     fs, hpath = _fs(spark, state_dir)
     if not fs.exists(hpath):
         return {}
     rounds: dict[int, str] = {}
-    for status in fs.listStatus(hpath):
+    found = list(fs.listStatus(hpath))
+    finished = {s.getPath().getName()[len(_FINISHED):] for s in found if s.getPath().getName().startswith(_FINISHED)}
+    for status in found:
         name = status.getPath().getName()
+        if name.rpartition("-")[2] in finished:
+            continue
         if name.startswith(_ROUND_PREFIX) and fs.exists(
             spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
         ):
@@ -92,6 +96,13 @@ def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def _finish(spark: SparkSession, state_dir: str, run_ids: set[str]) -> None:
+    """Mark runs as finished, so that a later call starts afresh instead of returning their state."""
+    for run_id in run_ids:
+        fs, hpath = _fs(spark, f"{state_dir.rstrip('/')}/{_FINISHED}{run_id}")
+        fs.create(hpath, True).close()
+
+
 def iterate(
     spark: SparkSession,
     state_dir: str,
@@ -114,6 +125,7 @@ def iterate(
     found = completed_rounds(spark, state_dir)
     done = sorted(k for k in found if k <= rounds)
     written: list[str] = []
+    runs = {run_id} | {path.rpartition("-")[2] for path in found.values()}
     if done:
         k = done[-1]
         state = spark.read.parquet(found[k])
@@ -124,6 +136,7 @@ def iterate(
         written.append(path)
         state = spark.read.parquet(path)
     if stop is not None and k > 0 and stop(state, k):
+        _finish(spark, state_dir, runs)
         return state, k
     while k < rounds:
         k += 1
@@ -137,6 +150,7 @@ def iterate(
                 delete_path(spark, written.pop(0))
             if stop is not None and stop(state, k):
                 break
+    _finish(spark, state_dir, runs)
     return state, k
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.logs import log_hour, request_status, request_url
+from emberline.operators.iteration import path_exists
 
 
 def with_log_hour(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -137,7 +138,12 @@ def ingest_access_log(lines: DataFrame, out_dir: str) -> dict[str, str]:
         "kind", F.when(F.col("status_code").isNotNull(), F.lit("request")).otherwise(F.lit("quarantine"))
     )
     parsed.write.partitionBy("kind").parquet(out_dir)
-    return {"requests": f"{out_dir}/kind=request", "quarantine": f"{out_dir}/kind=quarantine"}
+    tables = {"requests": f"{out_dir}/kind=request", "quarantine": f"{out_dir}/kind=quarantine"}
+    for path in tables.values():
+        # A log without a single line of one kind still gets both tables.
+        if not path_exists(lines.sparkSession, path):
+            lines.sparkSession.createDataFrame([], parsed.drop("kind").schema).write.parquet(path)
+    return tables
 
 
 def read_ingested(spark, tables: dict[str, str]) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # A decimal literal: optional sign, digits with an optional fraction (or a bare
 # fraction), and an optional exponent.
-DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 INT_MIN, INT_MAX = -2147483648, 2147483647
 
 
@@ -20,7 +20,8 @@ def lenient_int(text: Column) -> Column:
     an error.
     """
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    value = trimmed.try_cast("decimal(38,18)")
+    # Casting rounds, so digits beyond the decimal's scale are cut off first.
+    value = F.regexp_replace(trimmed, r"(\.[0-9]{17})[0-9]+\z", "$1").try_cast("decimal(38,18)")
     in_range = (value > F.lit(INT_MIN - 1)) & (value < F.lit(INT_MAX + 1))
     return F.when(trimmed.rlike(DECIMAL_LITERAL) & in_range, value.cast("int")).cast("int")
 

@@ -9,7 +9,6 @@ behind an explicit size check with a shuffle-join path beyond it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 # A no-break space is not a separator.
 SEPARATORS = "[ \\t\\n\\x0B\\f\\r]+"
 # A kept token is wholly ASCII letters or wholly ASCII digits (after lower-casing).
-TOKEN_SHAPE = "^([a-z]+|[0-9]+)$"
+TOKEN_SHAPE = r"^([a-z]+|[0-9]+)\z"
 
 # Stop-word lists and vocabularies up to this many entries travel as literals or
 # broadcasts; longer ones are joined by key instead.
@@ -152,8 +151,8 @@ class TextModel:
         self.docs = documents(posts)
         self.tokens = tokenize(self.docs, stopwords)
         # The term counts feed both the document frequencies and the weights;
-        # keep them rather than tokenising twice.
-        self.tf = term_frequencies(self.tokens).persist(StorageLevel.MEMORY_AND_DISK)
+        # write them once rather than tokenising twice.
+        self.tf = term_frequencies(self.tokens).checkpoint()
         self.df = document_frequencies(self.tf)
         self.size = size
         self.order = order

@@ -22,6 +22,7 @@ def read_posts(spark: SparkSession, path: str | list[str]) -> DataFrame:
         spark.read.schema(RAW_SCHEMA)
         .option("header", "false")
         .option("multiLine", "true")
+        .option("lineSep", "\n")
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")

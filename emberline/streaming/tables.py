@@ -42,10 +42,15 @@ def read_epochs(spark: SparkSession, table: str, schema: str) -> DataFrame:
     fs, hpath = _fs(spark, table)
     if not fs.exists(hpath):
         return spark.createDataFrame([], f"{schema}, epoch int")
-    df = spark.read.schema(f"{schema}, epoch int, attempt string").parquet(table)
-    # Attempts of one epoch carry identical rows; keep the first committed one.
-    first = df.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-    return df.join(F.broadcast(first), ["epoch", "attempt"]).drop("attempt")
+    # Attempts of one epoch carry identical rows; read the first that committed.
+    marks = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(hpath, "epoch=*/attempt=*/_SUCCESS"))
+    first: dict[str, str] = {}
+    for path in sorted(mark.getPath().getParent().toString() for mark in marks):
+        first.setdefault(path.rpartition("/")[0], path)
+    if not first:
+        return spark.createDataFrame([], f"{schema}, epoch int")
+    reader = spark.read.schema(f"{schema}, epoch int, attempt string").option("basePath", table)
+    return reader.parquet(*first.values()).drop("attempt")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
