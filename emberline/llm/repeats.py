@@ -100,12 +100,12 @@ def _prefixes(length: int):
                 at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
                 yield pa.RecordBatch.from_arrays(
                     [
+                        pa.repeat(batch.column(0)[k], len(at)),
                         pa.array(np.repeat(anchor & 0xFFFF, count)),
                         pa.array(hashes.of(at - low, at - low + length).view(np.int64)),
-                        pa.repeat(batch.column(0)[k], len(at)),
                         pa.array(at),
                     ],
-                    ["anchor", "prefix", "id", "start"],
+                    ["id", "anchor", "prefix", "start"],
                 )
 
     return run
@@ -170,7 +170,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     suffixes = (
         texts.join(open_ones, "id")
         .select("id", "body", "spans")
-        .mapInArrow(_prefixes(length), f"anchor long, prefix long, id {kind}, start long")
+        # What neighbouring rows share comes first, so that shuffle files compress better.
+        .mapInArrow(_prefixes(length), f"id {kind}, anchor long, prefix long, start long")
         .repartition("prefix")
     )
     run = Window.partitionBy("prefix", "anchor").orderBy("id", "start")
