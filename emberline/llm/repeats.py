@@ -122,7 +122,7 @@ def _cut(length: int):
                     removed.append([])
                     kept.append(text.tobytes())
                     continue
-                start, count = spans.field(0).to_numpy(), spans.field(1).to_numpy()
+                start, count = np.divmod(spans.to_numpy(), length + 1)
                 depth = np.zeros(len(text) + 1, np.int64)
                 np.add.at(depth, start, 1)
                 np.add.at(depth, start + count - 1 + length, -1)
@@ -184,7 +184,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .select("id", "start", "count")
         .unionByName(repeated)
         .groupBy("id")
-        .agg(F.collect_list(F.struct("start", "count")).alias("spans"))
+        # One number for both, as a stretch has at most ``length`` strings.
+        .agg(F.collect_list(F.col("start") * (length + 1) + F.col("count")).alias("spans"))
     )
     return (
         texts.join(spans, "id", "left")
