@@ -59,6 +59,19 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly below ``path`` whose Spark write committed, in the order of their commits."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    found = []
+    for status in fs.listStatus(hpath):
+        marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if status.isDirectory() and fs.exists(marker):
+            found.append((fs.getFileStatus(marker).getModificationTime(), status.getPath().toString()))
+    return [folder for _, folder in sorted(found)]
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs(spark, path)
     fs.delete(hpath, True)

@@ -9,11 +9,11 @@ shuffles only its small per-key partial counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.logs import log_hour, request_status, request_url
-from emberline.operators.iteration import path_exists
+from emberline.operators.iteration import committed_folders, new_run_id
 
 
 def with_log_hour(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -124,30 +124,33 @@ def parsed_log(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_access_log(lines: DataFrame, out_dir: str) -> dict[str, str]:
+_INGESTED = "source string, line_no long, value string, hour int, url string, status_code int, kind string"
+
+
+def ingest_access_log(lines: DataFrame, out_dir: str) -> None:
     """Load delivered lines once each into a request table and a quarantine table.
 
     A delivered line is identified by ``(source, line_no)``; later copies are
     dropped (a shuffle on that key, which has no hot values). The parse runs
     once and both tables come from one write, partitioned by ``kind``, so the
-    input is scanned a single time. The write commits atomically, so a rerun
-    after a stop yields the same tables. Returns the two table paths.
+    input is scanned a single time. Every call writes a new folder below
+    ``out_dir``, and :func:`read_ingested` reads the last one that was finished,
+    so a call that stopped half-way leaves no trace in the tables.
     """
     once = lines.select("source", "line_no", "value").dropDuplicates(["source", "line_no"])
     parsed = parsed_log(once).withColumn(
         "kind", F.when(F.col("status_code").isNotNull(), F.lit("request")).otherwise(F.lit("quarantine"))
     )
-    parsed.write.partitionBy("kind").parquet(out_dir)
-    tables = {"requests": f"{out_dir}/kind=request", "quarantine": f"{out_dir}/kind=quarantine"}
-    for path in tables.values():
-        # A log without a single line of one kind still gets both tables.
-        if not path_exists(lines.sparkSession, path):
-            lines.sparkSession.createDataFrame([], parsed.drop("kind").schema).write.parquet(path)
-    return tables
-
-
-def read_ingested(spark, tables: dict[str, str]) -> tuple[DataFrame, DataFrame]:
-    """The request and quarantine tables written by :func:`ingest_access_log`."""
-    requests = spark.read.parquet(tables["requests"]).select("source", "line_no", "hour", "url", "status_code")
-    quarantine = spark.read.parquet(tables["quarantine"]).select("source", "line_no", "value")
+    parsed.write.partitionBy("kind").parquet(f"{out_dir.rstrip('/')}/load-{new_run_id()}")
+
+
+def read_ingested(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The request and quarantine tables of the last finished :func:`ingest_access_log` into ``out_dir``."""
+    loads = committed_folders(spark, out_dir)
+    if not loads:
+        raise FileNotFoundError(f"no finished load in {out_dir}")
+    # The schema is given because a log without a line of one kind has no folder for it.
+    rows = spark.read.schema(_INGESTED).parquet(loads[-1])
+    requests = rows.where("kind = 'request'").select("source", "line_no", "hour", "url", "status_code")
+    quarantine = rows.where("kind = 'quarantine'").select("source", "line_no", "value")
     return requests, quarantine

@@ -10,7 +10,7 @@ the scalar ``epsilon * M / n``.
 
 The edge table is written once, bucketed and sorted by ``src``, so each round
 shuffles only the vertex-sized rank table and the partial sums, never the edges.
-Rank tables are written each round (see :mod:`emberline.operators.iteration`),
+Rank tables are written every ten rounds (see :mod:`emberline.operators.iteration`),
 which bounds lineage and lets a stopped job resume.
 """
 
@@ -27,6 +27,9 @@ from emberline.operators.graph import add_sink_loops, out_degrees, vertices
 # sub-buckets, so no single task holds all the edges of a hub.
 SPLIT_ROWS = 1_000_000
 
+# How far sums of probabilities and ranks may be off through rounding.
+CHECK_TOLERANCE = 1e-9
+
 
 def weighted_edges(
     edges: DataFrame, damping: float, repair_sinks: bool, split_rows: int = SPLIT_ROWS
@@ -126,6 +129,14 @@ def _mass(state: DataFrame) -> float:
     return float(state.agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0])
 
 
+def _check_row_sums(table: DataFrame, damping: float) -> None:
+    """Raise an error unless the weights of every source add up to ``damping``."""
+    sums = table.groupBy("src").agg(F.sum("w").alias("total"))
+    worst = sums.agg(F.max(F.abs(F.col("total") - F.lit(damping)))).first()[0]
+    if (worst or 0.0) > CHECK_TOLERANCE:
+        raise ValueError(f"transition probabilities of a vertex miss their sum by {worst}")
+
+
 def damped_pagerank(
     spark: SparkSession,
     edges: DataFrame,
@@ -146,9 +157,14 @@ def damped_pagerank(
     ``(id, rank)``; ids that are not vertices are dropped and missing vertices
     start at 0. Without ``start`` every vertex starts at ``1/n``. With
     ``tolerance`` the loop stops once no rank changes by more than that
-    fraction in a round. Returns ``id, rank, prev, out_degree``.
+    fraction in a round, and running out of ``iterations`` first is an error.
+    With ``repair_sinks`` it is also an error when a vertex does not pass on all
+    of its rank, or when the final ranks do not add up to the starting mass.
+    Returns ``id, rank, prev, out_degree``.
     """
     table, table_path, salted = _edge_table_at(spark, edges, 1.0 - epsilon, repair_sinks, state_dir, split_rows)
+    if repair_sinks:
+        _check_row_sums(table, 1.0 - epsilon)
     verts = vertices(edges)
     n = verts.count()
     degrees = out_degrees(edges)
@@ -180,9 +196,9 @@ def damped_pagerank(
         worst = state.agg(
             F.max(F.abs(F.col("rank") - F.col("prev")) / F.greatest(F.abs("rank"), F.lit(1e-300)))
         ).first()[0]
-        return worst is not None and worst <= tolerance
+        return (worst or 0.0) <= tolerance
 
-    final, _ = iteration.iterate(
+    final, rounds = iteration.iterate(
         spark,
         state_dir,
         initial=initial,
@@ -196,6 +212,10 @@ def damped_pagerank(
     # The final ranks are a saved file; the edge table made for this run is no
     # longer needed.
     iteration.drop_bucketed_table(spark, table, table_path)
+    if tolerance is not None and not converged(final, rounds):
+        raise RuntimeError(f"ranks still change by more than {tolerance} a round after {rounds} rounds")
+    if "mass" in conserved and abs(_mass(final) - conserved["mass"]) > CHECK_TOLERANCE * max(1.0, conserved["mass"]):
+        raise RuntimeError(f"ranks add up to {_mass(final)} instead of {conserved['mass']}")
     return final.join(degrees, "id", "left").select(
         "id", "rank", "prev", F.coalesce("out_degree", F.lit(0)).cast("long").alias("out_degree")
     )

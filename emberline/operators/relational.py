@@ -23,7 +23,9 @@ def lenient_int(text: Column) -> Column:
     # Casting rounds, so digits beyond the decimal's scale are cut off first.
     value = F.regexp_replace(trimmed, r"(\.[0-9]{17})[0-9]+\z", "$1").try_cast("decimal(38,18)")
     in_range = (value > F.lit(INT_MIN - 1)) & (value < F.lit(INT_MAX + 1))
-    return F.when(trimmed.rlike(DECIMAL_LITERAL) & in_range, value.cast("int")).cast("int")
+    # A decimal cast to int goes through a double, which rounds 17.99999999999999999 up.
+    whole = F.when(value < 0, F.ceil(value)).otherwise(F.floor(value))
+    return F.when(trimmed.rlike(DECIMAL_LITERAL) & in_range, whole.cast("int")).cast("int")
 
 
 def count_lines_containing(lines: DataFrame, needles: Sequence[str] = ("a", "b")) -> DataFrame:

@@ -58,8 +58,8 @@ def count_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_access_log(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_output(spark, "ingest_access_log", folder)
-    tables = logs.ingest_access_log(_lines(spark, folder, "source", "line_no"), out)
-    requests, _quarantine = logs.read_ingested(spark, tables)
+    logs.ingest_access_log(_lines(spark, folder, "source", "line_no"), out)
+    requests, _quarantine = logs.read_ingested(spark, out)
     return requests
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emberline.sources.text import read_lines
 
-# A JSON number literal following the top-level "age" key, captured as written.
+# A JSON number literal following an "age" key at any depth, captured as written.
 AGE_NUMBER = r'"age"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
 
 PHONEBOOK_SCHEMA = "id bigint, name string, phones array<struct<number:string,model:string>>"
@@ -34,9 +34,13 @@ def parse_person_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     name_type = F.schema_of_variant(name_v)
     age_type = F.schema_of_variant(age_v)
     numeric = age_type.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
+    # Nested objects may have an age too: the literal wanted has the top-level value.
+    literals = F.regexp_extract_all(raw, F.lit(AGE_NUMBER), F.lit(1))
+    age_value = F.try_variant_get(age_v, "$", "double")
+    literal = F.get(F.filter(literals, lambda x: x.try_cast("double") == age_value), F.lit(0))
     age_text = (
         F.when(age_type == F.lit("STRING"), F.try_variant_get(age_v, "$", "string"))
-        .when(numeric, F.nullif(F.regexp_extract(raw, AGE_NUMBER, 1), F.lit("")))
+        .when(numeric, literal)
         .when(~F.is_variant_null(age_v), F.to_json(age_v))
     )
     name = F.when(name_type == F.lit("STRING"), F.try_variant_get(name_v, "$", "string"))

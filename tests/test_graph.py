@@ -72,6 +72,19 @@ def test_pagerank_matches_recorded_ranks(spark, scratch):
     assert conv == pytest.approx({"A": 20 / 87, "B": 38 / 87, "C": 29 / 87}, rel=1e-9)
 
 
+def test_ranks_that_have_not_converged_are_an_error(spark, scratch):
+    with pytest.raises(RuntimeError, match="after 3 rounds"):
+        pagerank.pagerank_converged(spark, edges_of(spark, F4), f"{scratch}/few", max_iterations=3)
+    assert pagerank.pagerank_converged(spark, edges_of(spark, F4).limit(0), f"{scratch}/none").count() == 0
+
+
+def test_a_vertex_must_pass_on_all_of_its_rank(spark):
+    table = spark.createDataFrame([("A", 0.45), ("A", 0.45), ("B", 0.8)], "src string, w double")
+    pagerank._check_row_sums(table.where("src = 'A'"), 0.9)
+    with pytest.raises(ValueError):
+        pagerank._check_row_sums(table, 0.9)
+
+
 @pytest.mark.parametrize("rounds", [1, 2])
 def test_variants_differ_on_sinks(spark, scratch, rounds):
     e = edges_of(spark, F5)

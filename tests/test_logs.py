@@ -85,6 +85,19 @@ def test_reports_match_duckdb_sql(spark, data_dir, name, sql, sf):
     assert_same_rows(got, duck(folder).execute(sql).fetchall())
 
 
+@pytest.mark.parametrize("kept", ["true", "value like '%x.txt%'", "value = 'truncated'", "false"])
+def test_ingest_gives_both_tables_and_can_be_rerun(lines, spark, scratch, kept):
+    delivered = lines.where(kept).unionByName(lines.where(kept))
+    wanted = {r.line_no for r in logs.parse_requests(lines.where(kept), keep=("line_no",)).collect()}
+    for _ in range(2):
+        logs.ingest_access_log(delivered, f"{scratch}/log")
+        # A load that stopped half-way has files but no commit marker.
+        lines.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/log/load-{_}")
+        requests, quarantine = logs.read_ingested(spark, f"{scratch}/log")
+        assert sorted(r.line_no for r in requests.collect()) == sorted(wanted)
+        assert sorted(r.line_no for r in quarantine.collect()) == sorted({r.line_no for r in lines.where(kept).collect()} - wanted)
+
+
 def test_ingest_keeps_each_line_once(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     got = plans.ingest_access_log(spark, folder)

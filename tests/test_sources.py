@@ -1,5 +1,7 @@
 """Text, JSON and CSV sources and sinks, the person records and the generator."""
 
+import json
+
 import pytest
 
 from emberline.operators.relational import conform_people, count_lines_containing, filter_adults, query_view
@@ -43,6 +45,8 @@ PEOPLE = [
     ('{"name":"p10","age":99999999999}', "p10", "99999999999", None),
     ('{"name":7,"age":null}', None, None, None),
     ('{"name":"p12","age":3', None, None, None),
+    ('{"parent":{"age":50},"name":"p13","age":7}', "p13", "7", 7),
+    ('{"name":"p14","age":17.9999999999999999999}', "p14", "17.9999999999999999999", 17),
 ]
 
 
@@ -113,7 +117,9 @@ def test_phonebook_round_trip(spark, data_dir, sf):
     src = sorted(spark.read.parquet(f"{folder}/phonebook.parquet").collect())
     assert sorted(people.write_people_json(spark, folder).collect()) == src
     view = people.people_view(spark, folder)
-    assert view.count() == len(src)
+    # Inferred schemas sort the fields of a struct by name.
+    key = lambda r: json.dumps(r.asDict(recursive=True), sort_keys=True)
+    assert sorted(map(key, view.collect())) == sorted(map(key, src))
 
 
 def test_generic_conform_casts_leniently(spark):
