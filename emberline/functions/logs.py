@@ -39,6 +39,13 @@ def log_hour(value: Column | str = "value") -> Column:
     return F.when(ok, F.substring(stamp, 13, 2).cast("int")).otherwise(F.lit(-1)).cast("int")
 
 
+def stamp_time(value: Column | str = "value") -> Column:
+    """Time of the line's bracketed stamp, its offset applied; null when it cannot be read or is no real date."""
+    v = F.col(value) if isinstance(value, str) else value
+    stamp = F.regexp_extract(v, STAMP_PATTERN, 1)
+    return F.when(stamp.rlike(VALID_STAMP), F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
+
+
 def request_status(value: Column | str = "value") -> Column:
     """Status code of a request line as an int.
 

@@ -112,3 +112,21 @@ def ordered_neighbours(
     for j in range(1, lookahead + 1):
         out = out.withColumn(f"_has_next{j}", F.coalesce(F.col(f"_has_next{j}"), F.lit(False)))
     return out
+
+
+def following_rows(
+    df: DataFrame,
+    order: Sequence[str],
+    fields: Sequence[str],
+    keys: Sequence[str] = (),
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """``df`` with ``pos`` and the ``fields`` of the next row of the same key, as ``<field>_next1``.
+
+    Blocks are as large as one range partition, so a hot key is cut into about
+    as many blocks as there are partitions.
+    """
+    total = df.count()
+    indexed = dense_index(df, order=order, keys=keys, rows_per_bucket=rows_per_bucket, total=total)
+    block = max(2, math.ceil(total / partition_count(df, total, rows_per_bucket)))
+    return ordered_neighbours(indexed, 2, fields, keys=keys, block_rows=block)

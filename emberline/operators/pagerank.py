@@ -148,6 +148,7 @@ def damped_pagerank(
     tolerance: float | None = None,
     save_every: int = 10,
     split_rows: int = SPLIT_ROWS,
+    personal: bool = False,
 ) -> DataFrame:
     """Damped PageRank: ``r'(v) = ε·M/n + (1-ε)·Σ r(u)·mult/out(u)``.
 
@@ -156,6 +157,8 @@ def damped_pagerank(
     shrinks each round (recomputed from the saved state). ``start`` gives
     ``(id, rank)``; ids that are not vertices are dropped and missing vertices
     start at 0. Without ``start`` every vertex starts at ``1/n``. With
+    ``personal`` the starting ranks are scaled to a total of 1 and teleport
+    follows them instead of reaching every vertex alike. With
     ``tolerance`` the loop stops once no rank changes by more than that
     fraction in a round, and running out of ``iterations`` first is an error.
     With ``repair_sinks`` it is also an error when a vertex does not pass on all
@@ -175,7 +178,14 @@ def damped_pagerank(
         else:
             given = start.select("id", F.col("rank").cast("double").alias("rank"))
             base = verts.join(given, "id", "left").select("id", F.coalesce("rank", F.lit(0.0)).alias("rank"))
-        return base.join(fanouts(table), "id").select("id", "rank", F.col("rank").alias("prev"), "fanout")
+        home = []
+        if personal:
+            total = _mass(base)
+            if not total > 0:
+                raise ValueError("no vertex has starting mass to teleport to")
+            base = base.withColumn("rank", F.col("rank") / F.lit(total))
+            home = [F.col("rank").alias("home")]
+        return base.join(fanouts(table), "id").select("id", "rank", F.col("rank").alias("prev"), "fanout", *home)
 
     conserved: dict[str, float] = {}
 
@@ -186,10 +196,11 @@ def damped_pagerank(
             mass = conserved["mass"]
         else:
             mass = _mass(state)
-        teleport = epsilon * mass / n if n else 0.0
-        flow = _flow(state, table, carried=("fanout",), salted=salted)
+        home = ["home"] if personal else []
+        teleport = F.lit(epsilon * mass) * F.col("home") if personal else F.lit(epsilon * mass / n if n else 0.0)
+        flow = _flow(state, table, carried=("fanout", *home), salted=salted)
         return flow.select(
-            "id", (F.lit(teleport) + F.col("flow")).alias("rank"), "prev", F.col("fanout").cast("int").alias("fanout")
+            "id", (teleport + F.col("flow")).alias("rank"), "prev", F.col("fanout").cast("int").alias("fanout"), *home
         )
 
     def converged(state: DataFrame, k: int) -> bool:
@@ -258,15 +269,25 @@ def pagerank_converged(
     epsilon: float = 0.1,
     tolerance: float = 1e-12,
     max_iterations: int = 10_000,
+    home: DataFrame | None = None,
 ) -> DataFrame:
     """Stationary distribution of the damped, sink-repaired chain.
 
+    Teleport reaches every vertex alike, or follows ``home(id, rank)`` if given.
+
     Iterates until the largest relative change in a round is at most
     ``tolerance``; since each round shrinks the error by the factor
     ``1 - epsilon``, the remaining error is below ``tolerance / epsilon``.
     """
     return damped_pagerank(
-        spark, edges, state_dir, epsilon=epsilon, iterations=max_iterations, tolerance=tolerance
+        spark,
+        edges,
+        state_dir,
+        start=home,
+        epsilon=epsilon,
+        iterations=max_iterations,
+        tolerance=tolerance,
+        personal=home is not None,
     ).select("id", "rank")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from emberline.operators.ordering import (
     DEFAULT_ROWS_PER_BUCKET,
     dense_index,
+    following_rows,
     ordered_neighbours,
     partition_count,
 )
@@ -153,3 +154,38 @@ def finite_difference(
         F.col(f"{t}_next1").alias("t"),
         slope.alias("slope"),
     )
+
+
+def held_means(
+    df: DataFrame,
+    key: str = "sensor_id",
+    t: str = "t",
+    v: str = "v",
+    arrived: str = "arrived",
+    seconds: int = 3600,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """``key, hour, mean``: the mean of each clock hour (or other span of ``seconds``), weighted by time.
+
+    A value holds until the next reading of its key. Null and NaN values are
+    ignored; of several readings at one time the last to arrive counts, then
+    the largest. Spans without a reading have rows too; keys with fewer than
+    two distinct times have none.
+    """
+    points = (
+        df.where(F.col(v).isNotNull() & ~F.isnan(v))
+        .groupBy(key, t)
+        .agg(F.max(F.struct(arrived, v))[v].alias(v))
+        .checkpoint()
+    )
+    start, end = F.col(t), F.col(f"{t}_next1")
+    held = following_rows(points, order=[t], fields=[t], keys=[key], rows_per_bucket=rows_per_bucket).where("_has_next1")
+    spans = held.withColumn("span", F.explode(F.sequence(F.floor(start / seconds), F.floor(end / seconds))))
+    shared = F.least(end, (F.col("span") + 1) * seconds) - F.greatest(start, F.col("span") * seconds)
+    return (
+        spans.withColumn("shared", shared)
+        .where("shared > 0")
+        .groupBy(key, "span")
+        .agg((F.sum(F.col(v) * F.col("shared")) / F.sum("shared")).alias("mean"))
+        .select(key, F.timestamp_seconds(F.col("span") * seconds).alias("hour"), "mean")
+    )

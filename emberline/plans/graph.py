@@ -110,6 +110,17 @@ def pagerank_converged(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def pagerank_converged_personalised(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranks as seen from the pages of ``state_mass``, where every new visit starts."""
+    return pagerank.pagerank_converged(
+        spark,
+        _links(spark, folder),
+        job_state(spark, "pagerank_converged_personalised", folder, 0.1, 1e-12),
+        epsilon=0.1,
+        home=table(spark, folder, "state_mass"),
+    )
+
+
 # DuckDB SQL stating the expected results, over views named links, transitions and state_mass.
 VERTICES_SQL = "SELECT src AS id FROM links UNION SELECT dst FROM links"
 INDEX_VERTICES_SQL = f"""

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.operators import logs
+from emberline.operators import logs, visits
+from emberline.operators.pagerank import pagerank_converged
 from emberline.operators.relational import count_lines_containing
-from emberline.plans.tables import fresh_output, table
+from emberline.plans.tables import fresh_output, job_state, table
 from emberline.sources.text import read_lines
 
 
@@ -63,6 +64,23 @@ def ingest_access_log(spark: SparkSession, folder: str) -> DataFrame:
     return requests
 
 
+def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits: requests of one host without a pause of more than 30 minutes."""
+    return visits.sessions(_lines(spark, folder, "source", "line_no"))
+
+
+def dead_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages to mend: still linked to, but not found when last requested."""
+    return visits.dead_links(table(spark, folder, "links"), _lines(spark, folder, "source", "line_no"))
+
+
+def traffic_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages ranked by the moves that visitors made, instead of by the links they could follow."""
+    moves = visits.moves(_lines(spark, folder, "source", "line_no")).checkpoint()
+    state = job_state(spark, "traffic_pagerank", folder, 0.1, 1e-12)
+    return pagerank_converged(spark, moves, state, epsilon=0.1).withColumnRenamed("id", "url")
+
+
 def read_text_log(spark: SparkSession, path: str) -> DataFrame:
     """Raw log lines from text files, for the command-line jobs."""
     return read_lines(spark, path)
@@ -133,3 +151,29 @@ HOURLY_VISITS_PER_SOURCE_SQL = f"""
 SELECT source, CAST(hour AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS count
 FROM (SELECT source, {_HOUR_SQL} AS hour FROM access_log) GROUP BY source, hour
 """
+_TIMED_REQUESTS_SQL = rf"""
+SELECT source, line_no, split_part(value, ' ', 1) AS host, url, regexp_matches(digits, '^0*404$') AS missing,
+       moment - to_minutes(CAST(substr(stamp, 22, 1) || '1' AS INTEGER)
+                       * (CAST(substr(stamp, 23, 2) AS INTEGER) * 60 + CAST(substr(stamp, 25, 2) AS INTEGER))) AS moment
+FROM (
+  SELECT *, regexp_extract(value, {_REQ_PATTERN}, 2) AS digits,
+         try_strptime(substr(stamp, 1, 20), '%d/%b/%Y:%H:%M:%S') AS moment,
+         row_number() OVER (PARTITION BY source, line_no) AS copy
+  FROM (SELECT *, regexp_extract(value, '^[^\[]*\[([^\[\]]*)', 1) AS stamp FROM ({_REQUESTS_SQL}) WHERE hour >= 0)
+) WHERE copy = 1 AND digits <> '' AND moment IS NOT NULL
+"""
+VISITOR_SESSIONS_SQL = f"""
+WITH ordered AS (SELECT *, lag(moment) OVER (PARTITION BY host ORDER BY moment, source, line_no) AS before FROM ({_TIMED_REQUESTS_SQL})),
+     numbered AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR moment - before > INTERVAL 30 MINUTE)
+                            OVER (PARTITION BY host ORDER BY moment, source, line_no ROWS UNBOUNDED PRECEDING) AS visit FROM ordered)
+SELECT host, min(moment) AS started, max(moment) AS ended, count(*) AS requests,
+       arg_min(url, (moment, source, line_no)) AS entry_url, arg_max(url, (moment, source, line_no)) AS exit_url
+FROM numbered GROUP BY host, visit
+"""
+DEAD_LINKS_SQL = f"""
+SELECT page, linking_pages, failed_requests
+FROM (SELECT '/' || url AS page, arg_max(missing, (moment, source, line_no)) AS dead,
+             count(*) FILTER (WHERE missing) AS failed_requests FROM ({_TIMED_REQUESTS_SQL}) GROUP BY url)
+JOIN (SELECT dst AS page, count(DISTINCT src) AS linking_pages FROM links GROUP BY dst) USING (page)
+WHERE dead
+"""

@@ -47,7 +47,22 @@ def slopes_global(spark: SparkSession, folder: str) -> DataFrame:
     return ts.finite_difference(_readings(spark, folder), **GLOBAL)
 
 
+def hourly_sensor_means(spark: SparkSession, folder: str) -> DataFrame:
+    """A regular hourly series per sensor, from readings at any times."""
+    return ts.held_means(_readings(spark, folder))
+
+
 # DuckDB SQL stating the expected results, over a view named readings.
+HOURLY_SENSOR_MEANS_SQL = """
+WITH points AS (SELECT sensor_id, t, arg_max(v, (arrived, v)) AS v FROM readings
+                WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY sensor_id, t),
+     held AS (SELECT *, lead(t) OVER (PARTITION BY sensor_id ORDER BY t) AS until FROM points),
+     spans AS (SELECT *, unnest(range(CAST(floor(t / 3600) AS BIGINT), CAST(floor(until / 3600) AS BIGINT) + 1)) AS h
+               FROM held WHERE until IS NOT NULL),
+     shared AS (SELECT *, least(until, (h + 1) * 3600) - greatest(t, h * 3600) AS w FROM spans)
+SELECT sensor_id, make_timestamp(h * 3600000000) AS hour, sum(v * w) / sum(w) AS mean
+FROM shared WHERE w > 0 GROUP BY sensor_id, h
+"""
 _KEYED_POS = """
 SELECT sensor_id, t, v, row_number() OVER (PARTITION BY sensor_id ORDER BY t, arrived, v NULLS FIRST) AS pos
 FROM readings

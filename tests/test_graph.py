@@ -7,6 +7,7 @@ import pytest
 
 from emberline.operators import graph, markov, pagerank
 from emberline.plans import graph as plans
+from emberline.plans import logs as log_plans
 from helpers import assert_same_rows, duck
 
 F4 = [("A", "B"), ("B", "A"), ("A", "C"), ("B", "C"), ("C", "B")]
@@ -142,6 +143,37 @@ def test_pagerank_variants_against_brute_force(spark, data_dir, scratch, sf):
     assert leaky == pytest.approx(_brute_force(links, 7, False), rel=1e-12)
 
 
+def _stationary(links, home=None):
+    """Ranks that one round leaves as they are, from a dense linear system."""
+    ids, ix, m, out = _dense(links)
+    for i in np.flatnonzero(out == 0):
+        out[i] = m[i, i] = 1
+    t = np.array([1.0 if home is None else home.get(v, 0.0) for v in ids])
+    r = np.linalg.solve(np.eye(len(ids)) - 0.9 * m / out, 0.1 * t / t.sum())
+    return {v: r[ix[v]] for v in ids}
+
+
+def test_personalised_ranks_solve_their_equation(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    con = duck(folder)
+    expected = _stationary(con.execute("SELECT src, dst FROM links").fetchall(), dict(con.execute("SELECT id, rank FROM state_mass").fetchall()))
+    got = ranks(plans.pagerank_converged_personalised(spark, folder))
+    assert got == pytest.approx(expected, rel=1e-9, abs=1e-15)
+    nowhere = spark.createDataFrame([("elsewhere", 1.0)], "id string, rank double")
+    with pytest.raises(ValueError):
+        pagerank.pagerank_converged(spark, edges_of(spark, F4), f"{scratch}/n", home=nowhere)
+
+
+def test_traffic_ranks_solve_their_equation(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    moves = duck(folder).execute(f"""
+        SELECT src, url FROM (SELECT url, moment, lag(url) OVER visit AS src, lag(moment) OVER visit AS before
+                              FROM ({log_plans._TIMED_REQUESTS_SQL}) WINDOW visit AS (PARTITION BY host ORDER BY moment, source, line_no))
+        WHERE moment - before <= INTERVAL 30 MINUTE""").fetchall()
+    got = {r.url: r.rank for r in log_plans.traffic_pagerank(spark, folder).collect()}
+    assert got == pytest.approx(_stationary(moves), rel=1e-9)
+
+
 def test_pagerank_from_drops_unknown_start_ids(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     con = duck(folder)

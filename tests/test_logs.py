@@ -76,6 +76,8 @@ def test_top_k_plan_is_bounded(lines):
         ("hourly_status_counts", plans.HOURLY_STATUS_COUNTS_SQL),
         ("count_lines", plans.COUNT_LINES_CONTAINING_SQL),
         ("ingest_access_log", plans.INGEST_ACCESS_LOG_SQL),
+        ("visitor_sessions", plans.VISITOR_SESSIONS_SQL),
+        ("dead_links", plans.DEAD_LINKS_SQL),
     ],
 )
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])

@@ -74,6 +74,7 @@ def test_hot_key_is_split_across_buckets(spark):
         ("plateau_starts_global", plans.PLATEAU_STARTS_GLOBAL_SQL),
         ("slopes", plans.SLOPES_SQL),
         ("slopes_global", plans.SLOPES_GLOBAL_SQL),
+        ("hourly_sensor_means", plans.HOURLY_SENSOR_MEANS_SQL),
     ],
 )
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
