@@ -76,6 +76,11 @@ def top_terms_per_concept(spark: SparkSession, folder: str) -> DataFrame:
     return lsa.top_terms_per_concept(f.term_weights, concepts=4, n=10)
 
 
+def related_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """For every frequent term the ten terms used most like it."""
+    return lsa.related_terms(spark, factorise(spark, model(spark, folder, "frequent"), 100).term_weights, n=10)
+
+
 def top_docs_per_concept(spark: SparkSession, folder: str) -> DataFrame:
     f = factorise(spark, model(spark, folder, "frequent"), 4)
     return lsa.top_docs_per_concept(f.doc_weights, concepts=4, n=10)

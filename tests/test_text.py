@@ -133,12 +133,38 @@ def test_classifier_learns_a_separable_labelling(spark):
 
 
 def test_rank_deficient_matrix_gives_fewer_concepts(spark):
-    from emberline.operators.lsa import _signed_factors
+    from emberline.operators.lsa import signed_factors
     import numpy as np
 
     rng = np.random.default_rng(5)
     a = rng.random((40, 3)) @ rng.random((3, 30))  # rank 3
-    sigmas, v = _signed_factors(a.T @ a, 10)
+    sigmas, v = signed_factors(lambda basis: a.T @ a if basis is None else (a @ basis).T @ (a @ basis), 10)
     assert len(sigmas) == 3
     assert np.allclose(sigmas, np.linalg.svd(a, compute_uv=False)[:3], rtol=1e-9)
     assert all(v[np.argmax(np.abs(v[:, c])), c] > 0 for c in range(3))
+
+
+def test_small_singular_values_are_kept(spark):
+    values = [1.0, 0.5, 3e-8, 1e-8]
+    turn = np.linalg.qr(np.random.default_rng(5).normal(size=(4, 4)))[0]
+    rows = [(4, [0, 1, 2, 3], (s * turn[c]).tolist()) for c, s in enumerate(values)] + [(4, [], [])]
+    vectors = spark.createDataFrame(rows, "size int, indices array<int>, values array<double>")
+    sigmas, v = lsa.signed_factors(lambda basis: lsa.gram_matrix(vectors, 4, basis), 4)
+    assert sigmas == pytest.approx(values, rel=1e-4)
+    assert np.abs(v.T @ turn.T) == pytest.approx(np.eye(4), abs=1e-4)
+
+
+def test_related_terms_match_all_cosines(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    weights = plans.tfidf_frequent(spark, folder).toPandas()
+    a = weights.pivot_table(index="doc_id", columns="term", values=weights.columns[-1], fill_value=0.0)
+    _, sigmas, v = np.linalg.svd(a.to_numpy(), full_matrices=False)
+    points = (sigmas[:100, None] * v[:100]).T
+    length = np.linalg.norm(points, axis=1)
+    known = {t: x / n for t, x, n in zip(a.columns, points, length) if n >= 1e-9}
+    got = plans.related_terms(spark, folder).toPandas()
+    assert len(got) == 10 * len(known) and set(got.term) == set(known)
+    assert got.similarity.to_numpy() == pytest.approx([known[t] @ known[r] for t, r in zip(got.term, got.related)], abs=1e-7)
+    table = np.array(list(known.values()))
+    for term, rows in list(got.sort_values("pos").groupby("term"))[::50]:
+        assert rows.similarity.to_numpy() == pytest.approx(np.sort(table @ known[term])[::-1][1:11], abs=2e-6)
