@@ -17,7 +17,7 @@ def _units(separator: str, min_words: int):
                 at = 0
                 for unit in (text or "").split(separator):
                     words = unit.lower().split()
-                    if len(words) >= min_words:
+                    if words and len(words) >= min_words:
                         owner.append(k)
                         start.append(at)
                         end.append(at + len(unit))
@@ -64,12 +64,12 @@ def remove_shared_lines(
     text_col: str = "text",
     rank_col: str | None = None,
     separator: str = "\n",
-    min_words: int = 8,
+    min_words: int = 1,
 ) -> DataFrame:
     """Remove every line that occurred before, in this or another text.
 
-    Lines are compared in lower case with runs of white space as one blank;
-    those of fewer than ``min_words`` words stay. Use a ``separator`` of two line
+    Lines are compared in lower case with runs of white space as one blank.
+    Blank lines stay, and so do those of fewer than ``min_words`` words. Use a ``separator`` of two line
     ends for paragraphs. The earliest line by ``rank_col`` (lowest first, nulls
     before all), id and position stays. Returns one row per input row:
     ``id_col``, ``text`` without the removed lines and their line ends, and

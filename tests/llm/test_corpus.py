@@ -106,7 +106,7 @@ def test_shared_lines_keep_the_first(docs, texts):
         kept = []
         for line in (text or "").split("\n"):
             unit = tuple(line.lower().split())
-            if len(unit) < 8 or unit not in seen:
+            if not unit or unit not in seen:
                 kept.append(line)
             seen.add(unit)
         expected[i] = None if text is None else "\n".join(kept)
@@ -115,6 +115,12 @@ def test_shared_lines_keep_the_first(docs, texts):
     assert all(texts[r["doc_id"]][s["start"] : s["end"]].count("\n") == 0 for r in got for s in r["removed"])
 
 
+def test_short_and_unspaced_lines_are_shared_too(spark):
+    rows = [(1, "Some words\nMIT license.\n\n春眠不覚暁処処聞啼鳥"), (2, "mit  License.\n\nother words\n春眠不覚暁処処聞啼鳥")]
+    got = lines.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {1: rows[0][1], 2: "\nother words"}
+
+
 @pytest.mark.parametrize("limits", [{}, {"max_segments": 3, "max_loss": 50}])
 def test_packed_tokens_are_those_of_the_tokenizers_library(docs, texts, limits):
     from tokenizers import Tokenizer
