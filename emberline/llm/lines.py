@@ -49,8 +49,9 @@ def _without(separator: str):
                         parts.append(text[at : span["start"]])
                         at = span["end"] + len(separator)
                     parts.append(text[at:])
+                    ended = at > len(text)
                     text = "".join(parts)
-                    if at > len(text) + sum(s["end"] - s["start"] + len(separator) for s in removed) - len(separator):
+                    if ended:
                         text = text.removesuffix(separator)
                 kept.append(text)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.string()), batch.column(2)], ["id", "text", "removed"])

@@ -121,6 +121,12 @@ def test_short_and_unspaced_lines_are_shared_too(spark):
     assert {r["doc_id"]: r["text"] for r in got} == {1: rows[0][1], 2: "\nother words"}
 
 
+def test_removed_lines_leave_the_last_line_end(spark):
+    texts = {1: "X", 2: "a\nX\n", 3: "b\nX", 4: "X\n", 5: "X\nc\nX\n\n", 6: "X\nX"}
+    got = lines.remove_shared_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {1: "X", 2: "a\n", 3: "b", 4: "", 5: "c\n\n", 6: ""}
+
+
 @pytest.mark.parametrize("limits", [{}, {"max_segments": 3, "max_loss": 50}])
 def test_packed_tokens_are_those_of_the_tokenizers_library(docs, texts, limits):
     from tokenizers import Tokenizer
