@@ -2,8 +2,8 @@
 
 Tokens are counted per cell (source, language, topic). The cell weights are then
 scaled to the target share of every source, of every language and of every
-topic in turn, until all three hold together. A text is sampled with its cell's
-weight per token, scaled so that the most wanted cell is kept whole.
+topic in turn, until all three hold together. Small cells reach their weight by
+repeating their texts, so that the texts of large ones need not be left out.
 """
 
 from __future__ import annotations
@@ -72,44 +72,62 @@ def sampling_plan(
     seed: int = 0,
     tolerance: float = 1e-6,
     rounds: int = 40,
+    growth: float = 2.0,
+    row: Column | None = None,
 ) -> DataFrame:
-    """One row per input row: ``id_col``, ``source``, ``lang``, ``topic``, ``tokens``, ``weight``, ``probability``, ``sampled``.
+    """One row per input row: ``id_col``, ``source``, ``lang``, ``topic``, ``tokens``, ``weight``, ``probability``, ``sampled``, ``copies``.
 
     ``targets`` maps ``source``, ``lang`` or ``topic`` to a table of ``value`` and
     ``share``; values it leaves out get no weight. Without one, a value's target is
     its own token count to the power ``temper``, which lifts small values. Null
     sources and languages count as the value ``unknown``. Tokens are runs of
     non-blanks; null and empty texts have none, and take the probability of
-    their cell. ``weight`` is the cell's share of the mix per token. ``sampled``
-    compares the probability with a hash of id and ``seed``, so a rerun draws the
-    same texts and rows that repeat an id share their fate. Fitting stops within
-    ``tolerance`` of all targets, or after ``rounds`` where they contradict each other.
+    their cell. ``weight`` is the cell's share of the mix per token.
+
+    ``copies`` says how often a text is in the mix, ``sampled`` whether it is at all,
+    and ``probability`` how likely that was. The mix is as large as it takes to hold
+    every text that has a weight, but at most ``growth`` times the tokens of the
+    input; only beyond that are texts of the least wanted cells left out. Fractions
+    of a copy are drawn by a hash of id and ``seed`` (without an id, of the text), so
+    a rerun draws the same and rows of one cell that repeat an id share their fate.
+    Fitting stops within ``tolerance`` of all targets, or after ``rounds`` where they
+    contradict each other. ``row`` is any column of ``docs`` to return as ``row``.
     """
     margins = ["source", "lang", "topic"]
+    loose = F.when(F.col(id_col).isNull(), F.col(text_col))
     rows = docs.select(
         F.col(id_col).alias("id"),
+        (F.pmod(F.xxhash64(id_col, loose, F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))).alias("draw"),
         F.coalesce(F.col(source_col).cast("string"), F.lit("unknown")).alias("source"),
         F.coalesce(F.col(lang_col).cast("string"), F.lit("unknown")).alias("lang"),
         F.coalesce(topic_of(F.col(text_col)) if topic is None else topic, F.lit("general")).alias("topic"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"\S+")), F.lit(0)).cast("long").alias("tokens"),
+        *([] if row is None else [row.alias("row")]),
     )
     cells = saved(rows.groupBy(*margins).agg(F.sum("tokens").alias("tokens")))
     fitted = fitted_weights(cells, margins, targets, temper, tolerance, rounds)
     per_token = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0)
-    fitted = fitted.select(*margins, per_token.alias("weight"))
-    most = fitted.agg(F.max("weight").alias("most"))
+    fitted = fitted.select(*margins, "tokens", F.col("weight").alias("mass"), per_token.alias("weight"))
+    once = fitted.agg(
+        F.greatest(F.min(F.when(F.col("weight") > 0, F.col("weight"))), F.try_divide(F.sum("mass"), F.sum("tokens") * growth)).alias("once")
+    )
     rates = saved(
-        fitted.join(F.broadcast(most)).select(
-            *margins, "weight", F.when(F.col("most") > 0, F.col("weight") / F.col("most")).otherwise(0.0).alias("probability")
-        )
+        fitted.join(F.broadcast(once)).select(*margins, "weight", F.coalesce(F.try_divide("weight", "once"), F.lit(0.0)).alias("rate"))
     )
-    draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    copies = F.floor("rate") + (F.col("draw") < F.col("rate") - F.floor("rate")).cast("long")
     return rows.join(rates, margins).select(
-        F.col("id").alias(id_col), *margins, "tokens", "weight", "probability", (draw < F.col("probability")).alias("sampled")
+        F.col("id").alias(id_col),
+        *margins,
+        "tokens",
+        "weight",
+        F.least("rate", F.lit(1.0)).alias("probability"),
+        (copies > 0).alias("sampled"),
+        copies.alias("copies"),
+        *([] if row is None else ["row"]),
     )
 
 
-def sample_mix(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` that :func:`sampling_plan` samples, all columns unchanged."""
-    drawn = sampling_plan(docs, id_col=id_col, **options).where("sampled").select(F.col(id_col).alias("_drawn_id"))
-    return docs.join(drawn, docs[id_col].eqNullSafe(drawn["_drawn_id"]), "left_semi")
+def sample_mix(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs``, each as often as :func:`sampling_plan` says, all columns unchanged."""
+    plan = sampling_plan(docs, row=F.struct("*"), **options).where("sampled")
+    return plan.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -155,6 +155,18 @@ def test_mix_meets_its_targets(spark, docs):
     assert plan.groupby("lang").mass.sum().to_dict() == pytest.approx({"en": 0.7, "unknown": 0.3}, abs=1e-4)
 
 
+def test_small_sources_are_repeated_and_large_ones_stay_whole(spark):
+    rows = [(i if i % 2 else None, f"text number {i}", "en", "small" if i < 2 else "large") for i in range(402)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    share = lambda small: {"source": spark.createDataFrame([("small", small), ("large", 1 - small)], "value string, share double")}
+    mix = mixing.sample_mix(docs, targets=share(0.1)).toPandas()
+    counts = mix.groupby("text").size()
+    assert list(mix.columns) == docs.columns and len(counts) == 402
+    assert set(counts.drop(["text number 0", "text number 1"])) == {1} and set(counts[["text number 0", "text number 1"]]) <= {22, 23}
+    bounded = mixing.sample_mix(docs, targets=share(0.9)).toPandas()
+    assert len(bounded) == pytest.approx(2 * 402, rel=0.1) and (bounded.source == "small").mean() == pytest.approx(0.9, abs=0.03)
+
+
 def test_next_ids_go_round(spark):
     ids = [5, -3, 900, 17, 18, 18, None]
     got = simhash.next_ids(spark.createDataFrame([(i,) for i in ids], "id long")).collect()
