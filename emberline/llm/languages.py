@@ -66,16 +66,16 @@ def _counts(languages: list[str]):
     return run
 
 
-def learn_languages(texts: DataFrame, text_col: str = "text", lang_col: str = "lang", max_texts: int = 20_000) -> LanguageModel:
-    """Learn from about ``max_texts`` texts with a known language, chosen by a hash of the text.
+def learn_languages(texts: DataFrame, text_col: str = "text", lang_col: str = "lang", max_texts: int = 5_000) -> LanguageModel:
+    """Learn from about ``max_texts`` texts of each language, chosen by a hash of the text.
 
-    Nulls are skipped. Repeated texts are chosen or left out together.
+    A language with fewer is learnt from all its texts. Nulls are skipped. Repeated texts are chosen or left out together.
     """
     known = texts.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna()
     sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
     languages = sorted(sizes)
-    share = min(1.0, max_texts / max(1, sum(sizes.values())))
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    limits = [F.when(F.col("lang") == name, int(max_texts / n * (1 << 30))) for name, n in sizes.items() if n > max_texts]
+    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.coalesce(*limits, F.lit(1 << 30)))
     counted = chosen.mapInArrow(_counts(languages), "lang long, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n"))
     found = counted.toArrow()
     table = np.full((_SLOTS, max(1, len(languages))), 0.5)

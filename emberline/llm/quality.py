@@ -81,8 +81,12 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float, begin: np.ndarray
     return w
 
 
-def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray, rounds: int = 3, share: float = 0.1) -> dict[str, np.ndarray]:
-    """Weights of both views and of their combination; ``label`` is 1, 0, or NaN where unknown."""
+def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray, rounds: int = 3, share: float = 0.1, lift: float = 1.0) -> dict[str, np.ndarray]:
+    """Weights of both views and of their combination; ``label`` is 1, 0, or NaN where unknown.
+
+    ``lift`` says how many times likelier a good text was to be in the sample than
+    a bad one; the combined score is a probability at the shares before sampling.
+    """
     known = np.flatnonzero(~np.isnan(label))
     check, train = known[::4], known[np.arange(len(known)) % 4 != 0]
     views = {"text": text, "page": page}
@@ -103,12 +107,14 @@ def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray, rounds: int
             waiting = np.flatnonzero(free & np.isnan(given[other]))
             ordered = waiting[np.argsort(score[waiting], kind="stable")]
             good = label[train].mean()
+            good /= good + (1 - good) * lift
             low, high = int(len(ordered) * share * (1 - good)), int(len(ordered) * share * good)
             sure_low, sure_high = ordered[:low], ordered[len(ordered) - high :]
             given[other][sure_low[score[sure_low] < -1]] = 0
             given[other][sure_high[score[sure_high] > 1]] = 1
     scores = np.stack([views[v][check] @ weights[v][:-1] + weights[v][-1] for v in ("text", "page")], axis=1)
     weights["both"] = fit_logistic(scores.astype(np.float32), label[check].astype(np.float32), 1e-3, steps=500, even=False)
+    weights["both"][-1] -= np.log(lift)
     return weights
 
 
@@ -136,7 +142,8 @@ def quality_scores(
     from ``threshold`` on. ``labels`` has ``id_col`` and ``label_col`` (1 good, 0
     bad, null unknown). The classifiers are fit on about ``max_labelled`` labelled
     and ``max_unlabelled`` other texts chosen by a hash of their id, whatever the
-    size of the corpus; every text is scored. Null and empty texts are scored by
+    size of the corpus; a rare class keeps up to a quarter of ``max_labelled``, or
+    all its texts. Every text is scored. Null and empty texts are scored by
     their page alone. Where the labels hold fewer than 8 texts of either class,
     nothing can be learnt: all scores are 1 and every text is accepted. Rows that
     repeat an id are each scored.
@@ -151,7 +158,11 @@ def quality_scores(
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")
     ).dropDuplicates(["id"])
-    chosen = _sample(known, max_labelled, 1)
+    sizes = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
+    common = max_labelled / max(1, sum(sizes.values()))
+    rates = {label: min(1.0, max(common, max_labelled / 4 / sizes.get(label, 1))) for label in (0.0, 1.0)}
+    limit = F.when(F.col("label") == 1, int((1 << 30) * rates[1.0])).otherwise(int((1 << 30) * rates[0.0]))
+    chosen = known.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 30)) < limit)
     others = _sample(rows.select("id"), max_unlabelled, 2).join(known, "id", "left_anti").distinct()
     sample = chosen.unionByName(others.withColumn("label", F.lit(None).cast("double")))
     found = (
@@ -166,7 +177,7 @@ def quality_scores(
         return docs.select(id_col, one.alias("text_score"), one.alias("page_score"), one.alias("score"), F.lit(True).alias("accepted"))
     stack = lambda name, form: np.stack([np.frombuffer(x.as_buffer(), form) for x in found[name]]).astype(np.float32)
     text, page = stack("text", np.float16), stack("page", np.float32)
-    weights = co_train(text, page, label)
+    weights = co_train(text, page, label, lift=rates[1.0] / rates[0.0])
 
     def score(batches):
         probability = lambda z: 1 / (1 + np.exp(-np.clip(z, -50, 50)))

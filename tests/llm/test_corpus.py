@@ -215,6 +215,22 @@ def test_languages_and_mixtures_are_told_apart(spark):
     assert set(got[4]["languages"]) == {"a", "c"} and got[4]["score"] == pytest.approx(2 / 3, abs=0.1)
 
 
+def test_a_rare_language_is_learnt_from_all_its_texts(spark):
+    rows = [(f"common words {i}", "a") for i in range(3000)] + [(f"xyzzy plugh {i}", "b") for i in range(10)]
+    texts = spark.createDataFrame(rows, "text string, lang string")
+    model = languages.learn_languages(texts, max_texts=20)
+    alone = languages.learn_languages(texts.where("lang = 'b'"))
+    assert model.languages == ["a", "b"] and np.array_equal(model.table[:, 1], alone.table[:, 0])
+
+
+def test_a_rare_class_is_learnt_from_all_its_texts(spark):
+    # Made-up texts: one in a hundred is bad.
+    rows = [(i, f"zzz qqq {i}" if i % 100 == 0 else f"a good text {i}", "en", "s", int(i % 100 > 0)) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, quality int")
+    scored = quality.quality_scores(docs, docs.select("doc_id", "quality"), max_labelled=200).toPandas()
+    assert set(scored[~scored.accepted].doc_id) == set(range(0, 4000, 100))
+
+
 def test_quality_on_held_out_labels(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
