@@ -64,6 +64,11 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns unchanged."""
-    kept = exact_copies(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_kept_id")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi").dropDuplicates([id_col])
+    """``docs`` with one row of each group of equal texts, all columns unchanged.
+
+    Different texts stay apart, also where they share an id or have none.
+    """
+    place = lambda digest: F.struct(F.col(id_col).alias("id"), digest.alias("digest"))
+    kept = exact_copies(docs, id_col, text_col).where("kept").select(place(F.col("digest")).alias("_place")).distinct()
+    placed = docs.withColumn("_place", place(sha256(normalised(F.col(text_col)))))
+    return placed.join(kept, "_place", "left_semi").dropDuplicates(["_place"]).select(*docs.columns)

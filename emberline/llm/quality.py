@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.textbytes import mix, utf8
@@ -135,6 +135,7 @@ def quality_scores(
     threshold: float = 0.5,
     max_labelled: int = 8000,
     max_unlabelled: int = 4000,
+    row: Column | None = None,
 ) -> DataFrame:
     """One row per input row: ``id_col``, ``text_score``, ``page_score``, ``score`` and ``accepted``.
 
@@ -146,7 +147,7 @@ def quality_scores(
     all its texts. Every text is scored. Null and empty texts are scored by
     their page alone. Where the labels hold fewer than 8 texts of either class,
     nothing can be learnt: all scores are 1 and every text is accepted. Rows that
-    repeat an id are each scored.
+    repeat an id are each scored. ``row`` is any column of ``docs`` to return as ``row``.
     """
     rows = docs.select(
         F.col(id_col).alias("id"),
@@ -155,6 +156,7 @@ def quality_scores(
         F.col(lang_col).cast("string").alias("lang"),
     )
     kind = dict(rows.dtypes)["id"]
+    carried = [] if row is None else [row.alias("row")]
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")
     ).dropDuplicates(["id"])
@@ -174,7 +176,7 @@ def quality_scores(
     label = np.array([np.nan if x is None else x for x in found["label"].to_pylist()], np.float64)
     if min(np.sum(label == 1), np.sum(label == 0)) < 8:
         one = F.lit(1.0)
-        return docs.select(id_col, one.alias("text_score"), one.alias("page_score"), one.alias("score"), F.lit(True).alias("accepted"))
+        return docs.select(id_col, one.alias("text_score"), one.alias("page_score"), one.alias("score"), F.lit(True).alias("accepted"), *carried)
     stack = lambda name, form: np.stack([np.frombuffer(x.as_buffer(), form) for x in found[name]]).astype(np.float32)
     text, page = stack("text", np.float16), stack("page", np.float32)
     weights = co_train(text, page, label, lift=rates[1.0] / rates[0.0])
@@ -193,16 +195,18 @@ def quality_scores(
             z += (weights["text"][-1], weights["page"][-1])
             both = probability(z @ weights["both"][:-1] + weights["both"][-1])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(x, pa.float64()) for x in (*probability(z).T, both)), pa.array(both >= threshold)],
-                ["id", "text_score", "page_score", "score", "accepted"],
+                [batch.column(0), *(pa.array(x, pa.float64()) for x in (*probability(z).T, both)), pa.array(both >= threshold), *batch.columns[4:]],
+                ["id", "text_score", "page_score", "score", "accepted", *batch.schema.names[4:]],
             )
 
+    asked = docs.select(
+        F.col(id_col), F.col(text_col), F.col(source_col).cast("string"), F.col(lang_col).cast("string"), *carried
+    ).toDF("id", "body", "source", "lang", *(["row"] if carried else []))
     schema = f"id {kind}, text_score double, page_score double, score double, accepted boolean"
-    return rows.mapInArrow(score, schema).withColumnRenamed("id", id_col)
+    schema += f", row {dict(asked.dtypes)['row']}" if carried else ""
+    return asked.mapInArrow(score, schema).withColumnRenamed("id", id_col)
 
 
-def accepted_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def accepted_texts(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """``docs`` without the rows that :func:`quality_scores` rejects, all columns unchanged."""
-    scored = quality_scores(docs, labels, id_col=id_col, **options)
-    rejected = scored.where("not accepted").select(F.col(id_col).alias("_rejected_id"))
-    return docs.join(rejected, docs[id_col].eqNullSafe(rejected["_rejected_id"]), "left_anti")
+    return quality_scores(docs, labels, row=F.struct("*"), **options).where("accepted").select("row.*")

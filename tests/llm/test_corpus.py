@@ -61,6 +61,12 @@ def test_exact_copies_match_grouping_by_text(docs, texts, weak):
     assert {r["doc_id"] for r in exact.drop_exact_copies(docs).collect()} == {min(g) for g in groups.values()}
 
 
+def test_different_texts_under_one_id_all_stay(spark):
+    rows = [(None, "a"), (None, "b"), (None, "b"), (7, "c"), (7, "d"), (7, "d"), (8, "c"), (9, "a"), (None, None)]
+    got = exact.drop_exact_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([(None, "b"), (7, "c"), (7, "d"), (9, "a"), (None, None)], key=repr)
+
+
 @pytest.mark.parametrize("words,percent", [(3, 90), (5, 80), (1, 60)])
 def test_near_copies_match_all_pairs(docs, texts, words, percent):
     sets = {}
@@ -229,6 +235,9 @@ def test_a_rare_class_is_learnt_from_all_its_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, quality int")
     scored = quality.quality_scores(docs, docs.select("doc_id", "quality"), max_labelled=200).toPandas()
     assert set(scored[~scored.accepted].doc_id) == set(range(0, 4000, 100))
+    loose = spark.createDataFrame([(None, t, "en", "s", 1) for t in ("zzz qqq 5", "a good text 5")], docs.schema)
+    kept = quality.accepted_texts(docs.unionByName(loose), docs.select("doc_id", "quality"))
+    assert kept.columns == docs.columns and [r["text"] for r in kept.where("doc_id is null").collect()] == ["a good text 5"]
 
 
 def test_quality_on_held_out_labels(spark, data_dir):
