@@ -22,12 +22,12 @@ def validity(entries: DataFrame) -> DataFrame:
     return known.withColumn("until", later).where("listed").select("pattern", F.col("dated").alias("since"), "until")
 
 
-def judge_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page_id", url_col: str = "url", time_col: str = "fetched_at", max_depth: int = 3) -> DataFrame:
+def judge_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page_id", url_col: str = "url", time_col: str = "fetched_at") -> DataFrame:
     """One row per capture: ``id_col``, ``host``, ``time_col``, ``blocked``, ``pattern`` and ``since``.
 
     ``entries`` has ``pattern`` (a domain such as ``example.com``, which covers its
     subdomains, or a host with leading path folders such as ``example.com/ads``,
-    up to ``max_depth`` of them), ``listed`` (true when added, false when taken off)
+    however many), ``listed`` (true when added, false when taken off)
     and ``dated``. A capture is blocked when an entry that covers it was active at
     its fetch time, the moment of listing included; the longest such pattern is
     named. Captures with a null or malformed URL or no fetch time are not blocked.
@@ -43,8 +43,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page_
     )
     path = F.regexp_extract("url", r"^[^:]+://[^/?#]*/([^?#]*)", 1)
     folders = F.filter(F.split(path, "/"), lambda part: part != "")
+    deepest = entries.agg(F.max(F.regexp_count("pattern", F.lit("/")))).first()[0] or 0
     paths = F.transform(
-        F.sequence(F.lit(0), F.least(F.size(folders), F.lit(max_depth))),
+        F.sequence(F.lit(0), F.least(F.size(folders), F.lit(deepest))),
         lambda k: F.concat_ws("/", "host", F.slice(folders, 1, k)),
     )
     asked = rows.where("host <> '' and at is not null and id is not null").select(

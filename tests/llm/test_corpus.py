@@ -196,16 +196,17 @@ def test_equal_texts_have_equal_fingerprints(docs, texts):
 
 def test_url_lists_apply_as_of_the_fetch(spark):
     day = lambda k: datetime.datetime(2025, 1, k)
-    entries = [("bad.org", True, day(3)), ("bad.org", False, day(6)), ("ok.org/ads", True, day(1)), (None, True, day(1))]
+    entries = [("bad.org", True, day(3)), ("bad.org", False, day(6)), ("ok.org/ads", True, day(1)), ("ok.org/a/b/c/d/e", True, day(1)), (None, True, day(1))]
     captures = [
         (1, "http://www.bad.org/x", day(2)), (2, "https://a.BAD.org/", day(3)), (3, "http://bad.org", day(6)),
         (4, "http://ok.org/ads/1?q", day(9)), (5, "http://ok.org/adsense", day(9)), (6, None, day(9)), (7, "junk", None),
+        (8, "http://ok.org/a/b/c/d/e/f", day(9)), (9, "http://ok.org/a/b/c/d", day(9)),
     ]
     got = url_lists.judge_captures(
         spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
         spark.createDataFrame(entries, "pattern string, listed boolean, dated timestamp"),
     )
-    assert {r["page_id"] for r in got.collect() if r["blocked"]} == {2, 4} and got.count() == 7
+    assert {r["page_id"] for r in got.collect() if r["blocked"]} == {2, 4, 8} and got.count() == 9
 
 
 def test_languages_and_mixtures_are_told_apart(spark):
