@@ -1,6 +1,6 @@
 """The corpus jobs over a folder of Parquet tables, with the parameters used in production.
 
-Each takes ``(spark, folder)`` and reads ``<folder>/documents.parquet``, whole.
+Each takes ``(spark, folder)`` and reads its tables there, mostly ``documents.parquet``, whole.
 """
 
 from __future__ import annotations
@@ -14,10 +14,13 @@ from emberline.llm.jaccard import near_copies
 from emberline.llm.languages import identify_languages, learn_languages
 from emberline.llm.lines import remove_shared_lines
 from emberline.llm.mixing import sampling_plan
+from emberline.llm.nearest import nearest_vectors
 from emberline.llm.packing import pack_sequences
 from emberline.llm.quality import quality_scores
 from emberline.llm.repeats import remove_repeats
+from emberline.llm.search import best_texts
 from emberline.llm.simhash import fingerprints, likeness, near_fingerprints, next_ids
+from emberline.llm.whitening import whiten_vectors
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,3 +127,23 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, from co-trained views of text and page."""
     return quality_scores(documents(spark, folder), spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best partners, among all embeddings, of every embedding whose id is divisible by 50."""
+    vectors = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four strongest whitened components of every embedding, fitted on the distinct ones.
+
+    ``deviation`` is null where it does not fit 64 bits; ``long_deviation`` always has it.
+    """
+    found = whiten_vectors(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"), components=4)
+    return found.withColumn("long_deviation", F.col("deviation")).withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best, to spot benchmark text in the corpus."""
+    return best_texts(documents(spark, folder), spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"), k=10)
