@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,16 @@ def partition_count(df: DataFrame, total: int, rows_per_partition: int) -> int:
     return max(1, base, math.ceil(total / max(1, rows_per_partition)))
 
 
+def with_ranges(df: DataFrame, column: str, rows_per_partition: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """``df`` with ``range``, the number of the range that a numeric column falls in; ranges hold about equally many rows."""
+    count = partition_count(df, df.count(), rows_per_partition)
+    edges = df.approxQuantile(column, [k / count for k in range(1, count)], 0.1 / count)
+    splits = [-math.inf, *sorted(set(edges)), math.inf]
+    if len(splits) < 3:
+        return df.withColumn("range", F.lit(0.0))
+    return Bucketizer(splits=splits, inputCol=column, outputCol="range", handleInvalid="keep").transform(df)
+
+
 def dense_index(
     df: DataFrame,
     order: Sequence[Column | str],

@@ -12,8 +12,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.operators.ordering import (
@@ -22,7 +25,9 @@ from emberline.operators.ordering import (
     following_rows,
     ordered_neighbours,
     partition_count,
+    with_ranges,
 )
+from emberline.operators.scratch import saved, scratch
 
 
 def series_positions(
@@ -189,3 +194,96 @@ def held_means(
         .agg((F.sum(F.col(v) * F.col("shared")) / F.sum("shared")).alias("mean"))
         .select(key, F.timestamp_seconds(F.col("span") * seconds).alias("hour"), "mean")
     )
+
+
+def settled_points(df: DataFrame, key: str = "sensor_id", t: str = "t", v: str = "v", arrived: str = "arrived") -> DataFrame:
+    """``key, t, v`` with one finite value for each time of a key: the last to arrive, then the largest."""
+    finite = F.col(v).isNotNull() & (F.abs(F.col(v)) < F.lit(float("inf")))
+    return df.where(finite).groupBy(key, t).agg(F.max(F.struct(arrived, v))[v].alias(v))
+
+
+def _faded(fade: float):
+    """A task: the smoothed course of each stretch of its rows, as if the key started there, and when that was."""
+
+    def run(batches):
+        last_key, since, before, value = None, 0.0, 0.0, 0.0
+        for batch in batches:
+            keys, (t, v) = batch.column(1), (batch.column(k).to_numpy() for k in (2, 3))
+            codes = keys.dictionary_encode().indices.to_numpy()
+            opens = np.flatnonzero(np.diff(codes, prepend=-1))
+            if len(keys) and keys[0].as_py() == last_key:
+                opens = opens[1:]
+            with np.errstate(over="ignore"):
+                weight = np.exp(np.diff(t, prepend=before) / -fade)
+            weight[opens] = 0.0
+            course = np.array(list(accumulate(zip(weight, v), lambda y, step: step[0] * y + (1 - step[0]) * step[1], initial=value))[1:])
+            starts = np.concatenate([[since], t[opens]])[np.searchsorted(opens, np.arange(len(t)), "right")]
+            if len(t):
+                last_key, since, before, value = keys[-1].as_py(), starts[-1], t[-1], course[-1]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(starts), pa.array(course)], ["part", "key", "t", "v", "since", "course"])
+
+    return run
+
+
+def smoothed(
+    df: DataFrame,
+    key: str = "sensor_id",
+    t: str = "t",
+    v: str = "v",
+    arrived: str = "arrived",
+    fade: float = 3600.0,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """``key, t, v, smoothed``: a steady course of each key, in which old values fade with time.
+
+    The first smoothed value is the first value. Each later one keeps the share
+    ``exp(-gap / fade)`` of the smoothed value before it and takes the rest from its
+    own value. Values that are null or not finite are ignored; of several at one
+    time the last to arrive counts, then the largest.
+
+    Rows are dealt in ranges of key and time, and each range is smoothed by itself.
+    A wrong start fades like any value, so a key that runs over several ranges only
+    needs a correction of each start, found by going through the ends of the ranges.
+    """
+    kind = dict(df.dtypes)[key]
+    with scratch(df.sparkSession) as keep:
+        points = keep(settled_points(df, key, t, v, arrived).select(F.col(key).alias("key"), F.col(t).cast("double").alias("t"), F.col(v).cast("double").alias("v")))
+        parts = partition_count(points, points.count(), rows_per_bucket)
+        dealt = points.repartitionByRange(parts, "key", "t").sortWithinPartitions("key", "t").select(F.spark_partition_id().cast("long").alias("part"), "*")
+        runs = keep(dealt.mapInArrow(_faded(fade), f"part long, key {kind}, t double, v double, since double, course double"))
+        ends = runs.groupBy("key", "part").agg(F.min(F.struct("t", "v")).alias("first"), F.max(F.struct("t", "course")).alias("last"))
+        ranges = Window.partitionBy("key")
+        # A range shares at most its first and its last key with others.
+        spread = keep(ends.withColumn("ranges", F.count(F.lit(1)).over(ranges)).where("ranges > 1"))
+        shifts, before = [], None
+        for row in spread.orderBy("key", "part").collect():
+            shift, (first_t, first_v), (last_t, course) = 0.0, row["first"], row["last"]
+            if before and before[0] == row["key"]:
+                shift = math.exp((before[1] - first_t) / fade) * (before[2] - first_v)
+                shifts.append((row["part"], row["key"], shift))
+            before = (row["key"], last_t, course + math.exp((first_t - last_t) / fade) * shift)
+        table = df.sparkSession.createDataFrame(shifts, f"part long, key {kind}, shift double")
+        fading = F.exp((F.col("since") - F.col("t")) / fade) * F.col("shift")
+        found = runs.join(F.broadcast(table), ["part", "key"], "left")
+        return saved(found.select(F.col("key").alias(key), F.col("t").alias(t), F.col("v").alias(v), (F.col("course") + F.coalesce(fading, F.lit(0.0))).alias("smoothed")))
+
+
+def beside(rows: DataFrame, series: DataFrame, t: str = "t", v: str = "v", prefix: str = "other") -> DataFrame:
+    """``rows`` with ``<prefix>_t`` and ``<prefix>_v``, the latest point of ``series`` at or before each row's time.
+
+    Both are null where the series starts later. ``series`` has at most one row for
+    each time. Rows and series are cut into the same ranges of time; a range
+    without an earlier point takes the last one of the ranges before it.
+    """
+    point = F.struct(F.col(t).alias("t"), F.col(v).alias("v"))
+    kind = f"struct<t: {dict(series.dtypes)[t]}, v: {dict(series.dtypes)[v]}>"
+    asked = rows.select(F.struct("*").alias("row"), F.col(t).alias("at"), F.lit(None).cast(kind).alias("point"))
+    given = series.select(F.lit(None).cast(asked.schema["row"].dataType).alias("row"), F.col(t).alias("at"), point.cast(kind).alias("point"))
+    both = with_ranges(asked.unionByName(given), "at")
+    # Of one time, the point comes before the rows.
+    order = Window.partitionBy("range").orderBy("at", F.col("point").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = both.groupBy("range").agg(F.max("point").alias("end")).select("range", F.max("end").over(earlier).alias("carried"))
+    found = both.withColumn("last", F.last("point", ignorenulls=True).over(order)).where("row is not null").join(F.broadcast(carried), "range")
+    last = F.coalesce("last", "carried")
+    return found.select("row.*", last["t"].alias(f"{prefix}_t"), last["v"].alias(f"{prefix}_v"))

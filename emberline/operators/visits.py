@@ -15,12 +15,11 @@ from emberline.operators.ordering import following_rows
 PAUSE_SECONDS = 30 * 60
 
 
-def timed_requests(lines: DataFrame) -> DataFrame:
-    """``source, line_no, host, url, status, at`` of every request line with a readable time.
+def request_times(lines: DataFrame) -> DataFrame:
+    """``source, line_no, host, url, status, at`` of every request line with a readable time, deliveries repeated as they come.
 
-    ``lines`` has ``source``, ``line_no`` and ``value``; lines delivered more
-    than once count once. ``status`` keeps the digits as written, without
-    leading zeros. Null lines and lines of another form are left out.
+    ``lines`` has ``source``, ``line_no`` and ``value``. ``status`` keeps the digits
+    as written, without leading zeros. Null lines and lines of another form are left out.
     """
     status = F.regexp_extract("value", REQUEST_PATTERN, 2)
     return (
@@ -34,10 +33,14 @@ def timed_requests(lines: DataFrame) -> DataFrame:
             F.regexp_replace("status", "^0+(?=[0-9])", "").alias("status"),
             "at",
         )
-        .dropDuplicates(["source", "line_no"])
     )
 
 
+def timed_requests(lines: DataFrame) -> DataFrame:
+    """:func:`request_times` with lines that were delivered more than once counted once."""
+    return request_times(lines).dropDuplicates(["source", "line_no"])
+
+
 def _steps(lines: DataFrame, pause: int) -> DataFrame:
     """Every request with the next one of its host, and whether that continues the visit."""
     requests = timed_requests(lines).select("host", "at", "source", "line_no", "url").checkpoint()
@@ -93,3 +96,26 @@ def dead_links(links: DataFrame, lines: DataFrame) -> DataFrame:
     )
     linked = links.select("src", "dst").distinct().groupBy(F.col("dst").alias("page")).agg(F.count(F.lit(1)).alias("linking_pages"))
     return linked.join(failed, "page").select("page", "linking_pages", "failed_requests")
+
+
+def host_sketches(lines: DataFrame, precision: int = 14) -> DataFrame:
+    """``hour, hosts``: one sketch of the different hosts for each UTC hour, counted in hours since 1970.
+
+    Sketches can be merged, so longer periods never need the log again. At 14
+    bits of precision an estimate is off by about 0.8 %, and a sketch takes 8 kB at most.
+    """
+    hour = F.floor(F.unix_seconds("at") / 3600)
+    return request_times(lines).groupBy(hour.alias("hour")).agg(F.hll_sketch_agg("host", F.lit(precision)).alias("hosts"))
+
+
+def distinct_hosts(sketches: DataFrame) -> DataFrame:
+    """``unit, start, hosts``: estimated different hosts of every UTC hour, day and month, from :func:`host_sketches`."""
+    day = F.date_from_unix_date((F.floor(F.col("hour") / 24)).cast("int"))
+    starts = {
+        "hour": F.col("hour") * 3600,
+        "day": F.unix_date(day).cast("long") * 86400,
+        "month": F.unix_date(F.trunc(day, "month")).cast("long") * 86400,
+    }
+    periods = F.explode(F.array(*(F.struct(F.lit(unit).alias("unit"), F.timestamp_seconds(start).alias("start")) for unit, start in starts.items())))
+    merged = sketches.select(periods.alias("period"), "hosts").groupBy("period").agg(F.hll_union_agg("hosts").alias("hosts"))
+    return merged.select("period.unit", "period.start", F.hll_sketch_estimate("hosts").cast("double").alias("hosts"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.operators import graph, markov, pagerank
+from emberline.operators import graph, markov, pagerank, structure
 from emberline.plans.tables import job_state, table
 
 
@@ -121,6 +121,26 @@ def pagerank_converged_personalised(spark: SparkSession, folder: str) -> DataFra
     )
 
 
+def strongly_connected_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of pages that visitors can go round in, and those that they cannot leave by links."""
+    return structure.strong_components(_links(spark, folder))
+
+
+def clicks_from_home(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each page is from the home page, to find content that is buried or cut off."""
+    return structure.clicks_from(_links(spark, folder), "/")
+
+
+def linked_triples(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely the neighbours of each page are linked among themselves."""
+    return structure.linked_triples(_links(spark, folder))
+
+
+def core_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep each page lies in the densely linked core of the site."""
+    return structure.core_numbers(_links(spark, folder))
+
+
 # DuckDB SQL stating the expected results, over views named links, transitions and state_mass.
 VERTICES_SQL = "SELECT src AS id FROM links UNION SELECT dst FROM links"
 INDEX_VERTICES_SQL = f"""
@@ -149,3 +169,11 @@ TOTAL_MASS_SQL = "SELECT coalesce(sum(rank), 0.0) AS mass FROM state_mass"
 MARKOV_STEP_SQL = """
 SELECT t.dst AS id, sum(s.rank * t.p) AS rank FROM state_mass s JOIN transitions t ON s.id = t.src GROUP BY t.dst
 """
+LINKED_TRIPLES_SQL = f"""
+WITH n AS (SELECT DISTINCT src AS a, dst AS b FROM (SELECT src, dst FROM links UNION ALL SELECT dst, src FROM links) WHERE src <> dst),
+     t AS (SELECT x.a AS id, count(*) // 2 AS triples FROM n x JOIN n y ON x.b = y.a JOIN n z ON y.b = z.a AND z.b = x.a GROUP BY x.a),
+     d AS (SELECT a AS id, count(*) AS neighbours FROM n GROUP BY a)
+SELECT id, coalesce(neighbours, 0) AS neighbours, CAST(coalesce(triples, 0) AS BIGINT) AS triples,
+       CASE WHEN neighbours > 1 THEN coalesce(triples, 0) / (neighbours * (neighbours - 1) / 2) END AS clustering
+FROM ({VERTICES_SQL}) LEFT JOIN d USING (id) LEFT JOIN t USING (id)
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.operators import logs, visits
 from emberline.operators.pagerank import pagerank_converged
 from emberline.operators.relational import count_lines_containing
+from emberline.operators.scratch import saved
 from emberline.plans.tables import fresh_output, job_state, table
 from emberline.sources.text import read_lines
 
@@ -64,6 +65,11 @@ def ingest_access_log(spark: SparkSession, folder: str) -> DataFrame:
     return requests
 
 
+def distinct_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Different hosts per hour, day and month, from hourly sketches that are stored and merged."""
+    return visits.distinct_hosts(saved(visits.host_sketches(_lines(spark, folder, "source", "line_no"))))
+
+
 def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Visits: requests of one host without a pause of more than 30 minutes."""
     return visits.sessions(_lines(spark, folder, "source", "line_no"))
@@ -177,3 +183,14 @@ FROM (SELECT '/' || url AS page, arg_max(missing, (moment, source, line_no)) AS
 JOIN (SELECT dst AS page, count(DISTINCT src) AS linking_pages FROM links GROUP BY dst) USING (page)
 WHERE dead
 """
+DISTINCT_HOSTS_SQL = f"""
+WITH seen AS (SELECT DISTINCT host, date_trunc('hour', moment) AS h FROM ({_TIMED_REQUESTS_SQL}))
+SELECT 'hour' AS unit, h AS start, CAST(count(DISTINCT host) AS DOUBLE) AS hosts FROM seen GROUP BY h
+UNION ALL SELECT 'day', date_trunc('day', h), count(DISTINCT host) FROM seen GROUP BY ALL
+UNION ALL SELECT 'month', date_trunc('month', h), count(DISTINCT host) FROM seen GROUP BY ALL
+"""
+URL_404_ALERTS_SQL = f"""
+WITH r AS ({_TIMED_REQUESTS_SQL}), hours AS (SELECT *, date_trunc('hour', moment) AS hour FROM r)
+SELECT hour, url, count(*) AS failures FROM hours
+WHERE missing AND hour + INTERVAL 169 HOUR <= (SELECT max(moment) FROM r) GROUP BY hour, url HAVING count(*) >= 3
+"""

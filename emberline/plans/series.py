@@ -7,11 +7,14 @@ single global series by ``t``, then ``sensor_id``, ``arrived`` and ``v``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberline.operators import timeseries as ts
+from emberline.operators.scratch import saved
 from emberline.plans.tables import table
 
 KEYED = {"keys": ["sensor_id"], "tiebreak": ["arrived"]}
+BOILER = "plant-1/boiler-03/temp"
 GLOBAL = {"keys": [], "tiebreak": ["sensor_id", "arrived"]}
 
 
@@ -52,7 +55,25 @@ def hourly_sensor_means(spark: SparkSession, folder: str) -> DataFrame:
     return ts.held_means(_readings(spark, folder))
 
 
+def smoothed_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """A steady course of every noisy sensor, with a memory of about an hour."""
+    return ts.smoothed(_readings(spark, folder))
+
+
+def readings_beside_boiler(spark: SparkSession, folder: str) -> DataFrame:
+    """Every other sensor's readings beside the boiler temperature known at that time."""
+    points = saved(ts.settled_points(_readings(spark, folder)))
+    boiler = F.col("sensor_id") == BOILER
+    return ts.beside(points.where(~boiler), points.where(boiler).select("t", "v"), prefix="boiler")
+
+
 # DuckDB SQL stating the expected results, over a view named readings.
+READINGS_BESIDE_BOILER_SQL = f"""
+WITH points AS (SELECT sensor_id, t, arg_max(v, (arrived, v)) AS v FROM readings WHERE isfinite(v) GROUP BY sensor_id, t),
+     boiler AS (SELECT t, v FROM points WHERE sensor_id = '{BOILER}')
+SELECT p.sensor_id, p.t, p.v, b.t AS boiler_t, b.v AS boiler_v
+FROM points p ASOF LEFT JOIN boiler b ON p.t >= b.t WHERE p.sensor_id <> '{BOILER}'
+"""
 HOURLY_SENSOR_MEANS_SQL = """
 WITH points AS (SELECT sensor_id, t, arg_max(v, (arrived, v)) AS v FROM readings
                 WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY sensor_id, t),

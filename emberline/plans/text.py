@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.operators import classify, lsa
-from emberline.operators.text import TextModel
-from emberline.plans.tables import table
+from emberline.operators import classify, lsa, search
+from emberline.operators.text import TextModel, documents
+from emberline.plans.tables import fresh_output, table
+
+# Dates such as "Fri Aug 01 13:05:00 UTC 2025": month, day and year.
+_POST_DATE = r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) ([A-Z][a-z]{2}) ([0-9]{2}) (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [A-Z]{3,4} ([0-9]{4})\z"
 
 
 def model(spark: SparkSession, folder: str, order: str = "rarest", size: int = 2000) -> TextModel:
@@ -54,6 +57,22 @@ def document_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return model(spark, folder).vectors()
 
 
+def search_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best posts for every query under which posts were collected."""
+    posts, stopwords = table(spark, folder, "posts"), table(spark, folder, "stopwords")
+    path = fresh_output(spark, "search_posts", folder)
+    search.write_index(documents(posts), stopwords, path)
+    return search.search_index(spark, path, posts.where("flag <> 'NO_QUERY'").select(posts["flag"].alias("query")), stopwords)
+
+
+def trending_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """What posts of each day talk about more than before."""
+    posts = table(spark, folder, "posts").dropDuplicates(["id"])
+    written = F.concat_ws(" ", *(F.regexp_extract("date", _POST_DATE, k) for k in (1, 2, 3)))
+    dated = posts.select(F.col("id").alias("doc_id"), "text", F.to_date(F.try_to_timestamp(written, F.lit("MMM dd yyyy"))).alias("day"))
+    return search.rising_terms(dated.where("day is not null"), table(spark, folder, "stopwords"))
+
+
 def factorise(spark: SparkSession, m: TextModel, k: int) -> lsa.Factorisation:
     weights = m.weights()
     return lsa.truncated_svd(spark, m.vectors(), m.terms(), weights, m.docs, k=k)
@@ -156,3 +175,29 @@ INDEX_TERMS_SQL = (
 )
 TFIDF_SQL = _BASE + _DF + _IDF + " SELECT doc_id, term, idf * tf / len AS weight FROM tf JOIN idf USING (term)"
 TFIDF_FREQUENT_SQL = TFIDF_SQL.replace('ORDER BY df, term COLLATE "C" LIMIT 2000), n AS', 'ORDER BY df DESC, term COLLATE "C" LIMIT 2000), n AS')
+# The word of each query is made like those of posts, so queries are tokenised as documents of their own.
+_ASKED = "SELECT DISTINCT flag AS doc_id, flag AS text FROM posts WHERE flag <> 'NO_QUERY'"
+SEARCH_POSTS_SQL = (
+    _BASE + _DF + f""",
+     asked AS (SELECT DISTINCT doc_id AS query, unnest(tokens) AS term FROM ({_TOKENS.replace("FROM docs", f"FROM ({_ASKED})")})),
+     scores AS (SELECT query, doc_id, sum(ln(CAST((SELECT count(*) FROM docs) // df AS DOUBLE)) * tf / len) AS score
+                FROM asked JOIN tf USING (term) JOIN df USING (term) GROUP BY query, doc_id)
+SELECT query, row_number() OVER (PARTITION BY query ORDER BY round(score, 6) DESC, CAST(doc_id AS HUGEINT) DESC) AS pos, doc_id, score
+FROM scores QUALIFY pos <= 10
+"""
+)
+TRENDING_TERMS_SQL = (
+    _BASE + r"""
+     parts AS (SELECT id AS doc_id, any_value(regexp_extract(date,
+                 '^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) ([A-Z][a-z]{2} [0-9]{2}) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [A-Z]{3,4} ([0-9]{4})$',
+                 ['month', 'hour', 'year'])) AS d FROM posts GROUP BY id),
+     days AS (SELECT doc_id, CAST(try_strptime(d.month || ' ' || d.year, '%b %d %Y') AS DATE) AS day FROM parts WHERE day IS NOT NULL),
+     sizes AS (SELECT day, count(*) AS n, sum(count(*)) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS n0
+               FROM days GROUP BY day),
+     counts AS (SELECT term, day, count(*) AS posts, coalesce(sum(count(*)) OVER (PARTITION BY term ORDER BY day
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before FROM tf JOIN days USING (doc_id) GROUP BY term, day),
+     risen AS (SELECT *, posts / n - before / n0 AS rise FROM counts JOIN sizes USING (day) WHERE n0 IS NOT NULL)
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY round(rise, 6) DESC, term COLLATE "C") AS pos, term, posts, rise
+FROM risen WHERE round(rise, 6) > 0 QUALIFY pos <= 10
+"""
+)

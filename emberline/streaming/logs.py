@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emberline.functions.logs import log_hour, request_status, request_url
 from emberline.operators.logs import parsed_log
+from emberline.operators.visits import request_times
 from emberline.streaming.tables import latest_per_key, read_epochs, write_epoch
 
 
@@ -89,3 +90,31 @@ def ingested_tables(spark: SparkSession, requests_table: str, quarantine_table:
     ).drop("epoch")
     quarantine = read_epochs(spark, quarantine_table, "source string, line_no bigint, value string").drop("epoch")
     return requests, quarantine
+
+
+def start_failure_alerts(
+    lines: DataFrame, table: str, checkpoint: str, status: str = "404", least: int = 3, delay: str = "7 days", available_now: bool = False
+) -> StreamingQuery:
+    """Raise an alert for each UTC hour and URL with at least ``least`` requests that ended in ``status``.
+
+    Lines may come late: an hour is settled once a request stamped ``delay`` after
+    its end has arrived. Its alerts are then written once and its state is dropped,
+    as are the seen line numbers. Later lines of that hour are ignored. A month of
+    busy hours may not fit the executors' memory; keep the state on disk with
+    ``spark.sql.streaming.stateStore.providerClass`` set to Spark's RocksDB provider.
+    """
+    # Every request moves the clock, so the others are only left out after the copies.
+    requests = request_times(lines).withWatermark("at", delay).dropDuplicates(["source", "line_no", "at"])
+    counts = (
+        requests.where(F.col("status") == status)
+        .groupBy(F.window("at", "1 hour").alias("hour"), "url")
+        .agg(F.count(F.lit(1)).alias("failures"))
+        .where(F.col("failures") >= least)
+        .select(F.col("hour.start").alias("hour"), "url", "failures")
+    )
+    return _start(counts, lambda df, epoch: write_epoch(df, table, epoch), checkpoint, "append", available_now)
+
+
+def failure_alerts_table(spark: SparkSession, table: str) -> DataFrame:
+    """All alerts that :func:`start_failure_alerts` has raised."""
+    return read_epochs(spark, table, "hour timestamp, url string, failures bigint").drop("epoch")

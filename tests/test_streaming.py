@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from emberline.operators.timeseries import finite_difference
+from emberline.streaming.logs import failure_alerts_table, start_failure_alerts
 from emberline.streaming.series import revised_slopes
 from emberline.streaming.tables import latest_per_key, read_epochs, write_epoch
 from emberline.streaming.upsert import hourly_counts_table, upsert_hourly_counts
@@ -65,3 +66,25 @@ def test_reprocessing_a_file_replaces_its_counts(spark, scratch):
     upsert_hourly_counts(df.where(F.col("source") == "f2"), f"{scratch}/u")
     got = sorted(tuple(r) for r in hourly_counts_table(spark, f"{scratch}/u").collect())
     assert got == [("f1", 3, 3), ("f2", -1, 1), ("f2", 4, 2)]
+
+
+def test_alerts_are_final_and_wait_for_late_lines(spark, scratch):
+    # Made-up log lines; the last one of each step moves the clock.
+    line = 'h - - [{d:02d}/Aug/2025:{h:02d}:10:00 -0400] "GET /{u} HTTP/1.0" {s} 1'
+    steps = [
+        [(1, 3, "a", 404), (1, 3, "a", 404), (1, 3, "b", 404), (1, 4, "a", 200), (2, 3, "c", 200)],
+        [(1, 3, "a", 404), (1, 3, "a", 200), (8, 2, "z", 200)],
+        [(1, 3, "b", 404), (1, 3, "b", 404), (9, 3, "z", 200)],
+        [(1, 3, "a", 404), (30, 3, "z", 200)],
+    ]
+    hour = datetime.datetime(2025, 8, 1, 7)
+    expected = [[], [], [("a", 3), ("b", 3)], [("a", 3), ("b", 3)]]
+    number = 0
+    for step, want in zip(steps, expected):
+        rows = [(line.format(d=d, h=h, u=u, s=s), "f", number + k) for k, (d, h, u, s) in enumerate(step)]
+        number += len(step)
+        # Every line is delivered twice.
+        spark.createDataFrame(rows * 2, "value string, source string, line_no long").coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        lines = spark.readStream.schema("value string, source string, line_no long").parquet(f"{scratch}/in")
+        start_failure_alerts(lines, f"{scratch}/alerts", f"{scratch}/state", available_now=True).awaitTermination()
+        assert sorted(map(tuple, failure_alerts_table(spark, f"{scratch}/alerts").collect())) == [(hour, *row) for row in want]
