@@ -2,41 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from emberline.operators.iteration import checkpoint_root
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table (doc_id, text, lang, source, n_chars) in ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` written as Parquet to a new folder on the cluster's shared storage and read back.
-
-    This cuts the lineage: what follows reads files that outlive any executor.
-    """
-    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/corpus/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def join_hot(rows: DataFrame, partners: DataFrame, counts: DataFrame, key: str) -> DataFrame:
-    """``rows`` joined with the one row that ``partners`` has for their ``key``, however uneven the keys are.
-
-    ``counts`` has the key and, in its second column, its number of rows. A key
-    that holds over a thousandth of all rows would fill one task. There are less
-    than a thousand of them, so their list is broadcast; their rows are dealt over
-    several tasks, each of which gets a copy of the partner.
-    """
-    count = counts.columns[1]
-    share = max(1000, (counts.agg(F.sum(count)).first()[0] or 0) // 1000)
-    hot = F.broadcast(saved(counts.where(F.col(count) > share).select(key, F.ceil(F.col(count) / share).cast("int").alias("_parts"))))
-    deal = F.pmod(F.xxhash64(F.spark_partition_id(), *(c for c in rows.columns if c != key)), F.coalesce("_parts", F.lit(1)))
-    dealt = rows.join(hot, key, "left").withColumn("_part", deal.cast("int")).drop("_parts")
-    copied = partners.join(hot, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)))
-    return dealt.join(copied.drop("_parts"), [key, "_part"]).drop("_part")

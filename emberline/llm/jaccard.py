@@ -7,11 +7,12 @@ blocks therefore agree on at least one whole block, which an equality join finds
 These sketches have one bit for every possible shingle hash, so chance agreement
 is rare; a block is never written out but kept as the XOR of its hashes.
 
-Texts with equal sets are one vertex. Links are then found in two passes. The
-first compares every text with one other, the smallest id that leads a block it
-shares, which joins up most of any large family. The second compares only texts
-that are still apart, and a short sketch inside the join condition drops nearly
-all of them before any shingle is read. What passes is compared by its shingles.
+Texts with equal sets are one vertex. Links are then found in several passes. In
+each, every shared block chooses one of its texts, and every other text is compared
+with the nearest of those that its blocks chose. This joins up large families in a few
+passes over ever fewer texts. Once a pass adds little, all texts that share a block and
+are still apart are compared. Sketches inside the join condition rule out nearly all
+pairs that are no links; what passes is compared by its shingles.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.llm.components import connected_components
-from emberline.llm.frames import saved
 from emberline.llm.textbytes import RangeHash, groups_of_texts, mix, utf8
+from emberline.operators.components import connected_components
+from emberline.operators.scratch import saved, scratch
 
 _COARSE = 8  # 64-bit words of the coarse sketch
 _BLOCK_ROWS = 2000  # texts of one shared block that one join key compares
@@ -112,17 +113,19 @@ def block_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
 def _describe(words: int):
     def run(batches):
         for batch in batches:
-            size, key, coarse, wide = [], [], [], []
+            size, key, coarse, wide, half = [], [], [], [], []
             for hashes in shingle_sets(batch.column(1), words):
                 size.append(len(hashes))
                 key.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest() if len(hashes) else None)
                 coarse.append(parity(hashes).view(np.int64))
-                wide.append(parity(hashes, 1 << (len(hashes) // 32).bit_length()).tobytes())
+                # At least two bits a shingle; the half is for partners whose sketch is half as long.
+                wide.append(parity(hashes, 1 << (len(hashes) // 32).bit_length()).view(np.int64))
+                half.append(np.bitwise_xor.reduce(wide[-1].reshape(-1, min(2, len(wide[-1]))), axis=1))
             columns = [batch.column(0), pa.array(size, pa.int64()), pa.array(key, pa.binary())]
+            columns += [pa.array(sketch, pa.list_(pa.int64())) for sketch in (wide, half)]
             table = np.array(coarse, np.int64).reshape(-1, _COARSE)
             yield pa.RecordBatch.from_arrays(
-                columns + [pa.array(wide, pa.binary())] + [pa.array(table[:, k]) for k in range(_COARSE)],
-                ["id", "n", "set_key", "sketch"] + [f"c{k}" for k in range(_COARSE)],
+                columns + [pa.array(table[:, k]) for k in range(_COARSE)], ["id", "n", "set_key", "wide", "half"] + [f"c{k}" for k in range(_COARSE)]
             )
 
     return run
@@ -153,22 +156,6 @@ def _sets(words: int):
     return run
 
 
-def _close_sketches(percent: int):
-    """Drop pairs whose sketches, of at least two bits a shingle, differ in too many bits."""
-
-    def run(batches):
-        for batch in batches:
-            close = []
-            for size, a, b in zip(batch.column(2).to_pylist(), batch.column(3), batch.column(4)):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                words = min(len(a), len(b))
-                a, b = (np.bitwise_xor.reduce(x.reshape(words, -1), axis=1) for x in (a, b))
-                close.append(int(np.bitwise_count(a ^ b).sum()) * (100 + percent) <= size * (100 - percent))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(close, pa.bool_()))
-
-    return run
-
-
 def _similar(percent: int):
     def run(batches):
         for batch in batches:
@@ -182,34 +169,100 @@ def _similar(percent: int):
     return run
 
 
-def _verified(pairs: DataFrame, vertices: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _verified(keep, pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose shingle sets are similar enough."""
     kind = dict(texts.dtypes)["id"]
-    side = lambda name: vertices.select(F.col("v").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"of_{name}"))
-    pairs = (
-        pairs.distinct()
-        .join(side("a"), "a")
-        .join(side("b"), "b")
-        .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("size"), "of_a", "of_b")
-        .mapInArrow(_close_sketches(percent), f"a {kind}, b {kind}")
-        .checkpoint()
-    )
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = texts.join(needed, "id", "left_semi").mapInArrow(_sets(words), f"v {kind}, shingles binary")
-    sets = saved(sets)
+    sets = keep(texts.join(needed, "id", "left_semi").mapInArrow(_sets(words), f"v {kind}, shingles binary"))
     both = pairs.join(sets.select(F.col("v").alias("b"), F.col("shingles").alias("of_b")), "b").join(
         sets.select(F.col("v").alias("a"), F.col("shingles").alias("of_a")), "a"
     )
-    return both.select("a", "b", "of_a", "of_b").mapInArrow(_similar(percent), f"a {kind}, b {kind}").checkpoint()
+    return keep(both.select("a", "b", "of_a", "of_b").mapInArrow(_similar(percent), f"a {kind}, b {kind}"))
+
+
+def _differing(left: str, right: str) -> Column:
+    """In how many bits the full sketches of two texts differ, both taken at the length of the shorter one."""
+    a, b = F.col(f"{left}.wide"), F.col(f"{right}.wide")
+    bits = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, n: total + n)
+    return (
+        F.when(F.size(a) == F.size(b), bits(a, b))
+        .when(F.size(a) > F.size(b), bits(F.col(f"{left}.half"), b))
+        .otherwise(bits(a, F.col(f"{right}.half")))
+    )
+
+
+def _coarsely_differing(left: str, right: str) -> Column:
+    return sum((F.bit_count(F.col(f"{left}.c{k}").bitwiseXOR(F.col(f"{right}.c{k}"))) for k in range(_COARSE)), F.lit(0))
+
+
+def _few(differing: Column, left: str, right: str, percent: int) -> Column:
+    """Whether two linked texts could differ in so many bits."""
+    return differing * (100 + percent) <= (F.col(f"{left}.n") + F.col(f"{right}.n")) * (100 - percent)
 
 
 def _may_link(left: str, right: str, percent: int) -> Column:
     """False only for pairs whose sizes or short sketches rule out a link."""
-    of = lambda side, name: F.col(f"{side}.{name}")
-    differ = sum((F.bit_count(of(left, f"c{k}").bitwiseXOR(of(right, f"c{k}"))) for k in range(_COARSE)), F.lit(0))
-    return (100 * F.least(of(left, "n"), of(right, "n")) >= percent * F.greatest(of(left, "n"), of(right, "n"))) & (
-        differ * (100 + percent) <= (of(left, "n") + of(right, "n")) * (100 - percent)
+    a, b = F.col(f"{left}.n"), F.col(f"{right}.n")
+    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & _few(_coarsely_differing(left, right), left, right, percent)
+
+
+def _apart(keep, shared: DataFrame, links: DataFrame, turn: int) -> DataFrame:
+    """The rows of ``shared`` whose key holds texts that ``links`` leave apart.
+
+    ``links`` has the labels ``of_b`` and ``of_a`` of linked texts. Every label becomes the
+    one it is linked to, which comes first in the order of the pass, and then that
+    one's. This joins up most of a family; texts of one component whose labels
+    still differ are only compared once more.
+    """
+    to = keep(links.groupBy(F.col("of_b").alias("label")).agg(F.min_by("of_a", F.xxhash64("of_a", F.lit(turn))).alias("to")))
+    onward = to.select(F.col("label").alias("to"), F.col("to").alias("onward"))
+    moves = to.join(onward, "to", "left").select("label", F.coalesce("onward", "to").alias("to"))
+    labelled = keep(shared.join(moves, "label", "left").withColumn("label", F.coalesce("to", "label")).drop("to"))
+    split = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    return labelled.join(split.select("key"), "key", "left_semi")
+
+
+def _links(keep, vertices: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Enough links ``(a, b)`` between vertices to join up every component."""
+    kind = dict(texts.dtypes)["id"]
+    keyed = texts.join(vertices.select(F.col("v").alias("id")), "id", "left_semi").mapInArrow(_keys(words, percent), f"key long, v {kind}")
+    apart = keep(keyed.withColumn("m", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("m > 1").withColumn("label", F.col("v")))
+    short = vertices.select("v", "n", *(f"c{k}" for k in range(_COARSE)))
+    full = vertices.select("v", "n", "wide", "half")
+    links, turn = None, 0
+    while True:
+        draw = F.struct(*(F.xxhash64(c, F.lit(turn)).alias(f"{c}_draw") for c in ("label", "v")), "v", "label")
+        asked = apart.join(apart.groupBy("key").agg(F.min(draw).alias("first")), "key").where(F.col("label") != F.col("first.label"))
+        asked = asked.select(F.col("first.v").alias("a"), F.col("v").alias("b"), F.col("first.label").alias("of_a"), F.col("label").alias("of_b")).distinct()
+        near = (
+            asked.join(short.alias("l"), F.col("a") == F.col("l.v"))
+            .join(short.alias("r"), (F.col("b") == F.col("r.v")) & _may_link("l", "r", percent))
+            .groupBy("b")
+            .agg(F.min(F.struct(_coarsely_differing("l", "r").alias("differ"), "a", "of_a", "of_b")).alias("best"))
+            .select("b", "best.a", "best.of_a", "best.of_b")
+            .join(full.alias("l"), F.col("a") == F.col("l.v"))
+            .join(full.alias("r"), F.col("b") == F.col("r.v"))
+            .where(_few(_differing("l", "r"), "l", "r", percent))
+        )
+        near = keep(near.select("a", "b", "of_a", "of_b"))
+        found = _verified(keep, near.select("a", "b"), texts, words, percent)
+        links = found if links is None else links.unionByName(found)
+        apart, turn = keep(_apart(keep, apart, near.join(found, ["a", "b"]), turn)), turn + 1
+        if found.count() * 2 <= near.count():
+            break
+    apart = keep(apart.join(short, "v").join(full.drop("n"), "v").withColumn("parts", F.ceil(F.col("m") / _BLOCK_ROWS).cast("int")))
+    left = apart.withColumn("part", F.pmod(F.xxhash64("v"), F.col("parts")).cast("int")).alias("l")
+    right = apart.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("r")
+    close = (
+        (F.col("l.key") == F.col("r.key"))
+        & (F.col("l.part") == F.col("r.part"))
+        & (F.col("l.v") < F.col("r.v"))
+        & (F.col("l.label") != F.col("r.label"))
+        & _may_link("l", "r", percent)
+        & _few(_differing("l", "r"), "l", "r", percent)
     )
+    rest = keep(left.join(right, close).select(F.col("l.v").alias("a"), F.col("r.v").alias("b")).distinct())
+    return links.unionByName(_verified(keep, rest, texts, words, percent))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -220,56 +273,26 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sequence when it has fewer. Two texts link when ``100 * intersection >=
     percent * union``. ``component_id`` is the smallest id reachable by links.
     A text that is null or has no words has size 0 and links with nothing.
-    Rows that repeat an id must repeat its text. Other columns are not looked at.
+    Rows that repeat an id must repeat its text. Rows without an id have neither
+    links nor a component. Other columns are not looked at.
     """
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
     kind, coarse = dict(texts.dtypes)["id"], [f"c{k}" for k in range(_COARSE)]
-    described = saved(
-        texts.mapInArrow(_describe(words), f"id {kind}, n long, set_key binary, sketch binary, " + ", ".join(f"{c} long" for c in coarse))
-    )
-    vertices = saved(
-        described.where("n > 0").groupBy("set_key").agg(F.min("id").alias("v"), *(F.first(c).alias(c) for c in ["n", "sketch", *coarse]))
-    )
-    keyed = (
-        texts.join(vertices.select(F.col("v").alias("id")), "id", "left_semi")
-        .mapInArrow(_keys(words, percent), f"key long, v {kind}")
-    )
-    bucket = Window.partitionBy("key")
-    shared = saved(
-        keyed.withColumn("m", F.count(F.lit(1)).over(bucket)).withColumn("first", F.min("v").over(bucket)).where("m > 1")
-    )
-    star = shared.where("v <> first").select(F.col("first").alias("a"), F.col("v").alias("b")).distinct()
-    star = (
-        star.join(vertices.alias("l"), F.col("a") == F.col("l.v"))
-        .join(vertices.alias("r"), (F.col("b") == F.col("r.v")) & _may_link("l", "r", percent))
-        .groupBy("b")
-        .agg(F.min("a").alias("a"))
-    )
-    stars = _verified(star, vertices, texts, words, percent)
-    label = connected_components(stars).select(F.col("id").alias("v"), F.col("component").alias("label"))
-    apart = shared.join(label, "v", "left").withColumn("label", F.coalesce("label", "v"))
-    split = apart.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    apart = saved(
-        apart.join(split.select("key"), "key", "left_semi")
-        .join(vertices.select("v", "n", *coarse), "v")
-        .withColumn("parts", F.ceil(F.col("m") / _BLOCK_ROWS).cast("int"))
-    )
-    left = apart.withColumn("part", F.pmod(F.xxhash64("v"), F.col("parts")).cast("int"))
-    right = apart.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    left, right = left.alias("l"), right.alias("r")
-    close = (
-        (F.col("l.key") == F.col("r.key"))
-        & (F.col("l.part") == F.col("r.part"))
-        & (F.col("l.v") < F.col("r.v"))
-        & (F.col("l.label") != F.col("r.label"))
-        & _may_link("l", "r", percent)
-    )
-    rest = _verified(left.join(right, close).select(F.col("l.v").alias("a"), F.col("r.v").alias("b")), vertices, texts, words, percent)
-    joined = connected_components(stars.unionByName(rest)).select(F.col("id").alias("v"), "component")
-    named = vertices.select("set_key", "v").join(joined, "v", "left").select("set_key", F.coalesce("component", "v").alias("found"))
-    return described.join(named, "set_key", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("found", "id").alias("component_id")
-    )
+    with scratch(docs.sparkSession) as keep:
+        schema = f"id {kind}, n long, set_key binary, wide array<long>, half array<long>, " + ", ".join(f"{c} long" for c in coarse)
+        described = keep(texts.mapInArrow(_describe(words), schema))
+        known = described.where("n > 0 and id is not null")
+        vertices = keep(known.groupBy("set_key").agg(F.min("id").alias("v"), *(F.first(c).alias(c) for c in ["n", "wide", "half", *coarse])))
+        joined = connected_components(_links(keep, vertices, texts, words, percent)).select(F.col("id").alias("v"), "component")
+        named = vertices.select("set_key", "v").join(joined, "v", "left").select("set_key", F.coalesce("component", "v").alias("found"))
+        found = described.select("id", "n", "set_key").join(named, "set_key", "left")
+        return saved(
+            found.select(
+                F.col("id").alias(id_col),
+                F.col("n").alias("n_shingles"),
+                F.when(F.col("id").isNotNull(), F.coalesce("found", "id")).alias("component_id"),
+            )
+        )
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:

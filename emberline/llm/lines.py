@@ -1,60 +1,107 @@
-"""Lines that many texts share, removed everywhere but where they come first."""
+"""Lines and sentences that many texts share, removed everywhere but where they come first.
+
+A passage copied into another text rarely keeps its line ends, but its sentences
+survive. Both are hashed. Short units such as ``and.`` repeat by chance, so
+repeated text is only removed where it runs on for long enough.
+"""
 
 from __future__ import annotations
 
 import hashlib
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.operators.scratch import saved
+from emberline.operators.skew import join_hot
+
+_SENTENCE = re.compile(r"([^\s.!?,;:。！？，；：、][^.!?,;:。！？，；：、]*)[.!?,;:。！？，；：、]*")
+
+
+def _spans(text: str, separator: str, sentences: bool):
+    """``(start, end, wording)`` of every line, and of every sentence or part of one between commas that is not a line itself."""
+    at, found = 0, set()
+    for line in text.split(separator):
+        found.add((at, at + len(line)))
+        yield at, at + len(line), line
+        at += len(line) + len(separator)
+    for match in _SENTENCE.finditer(text) if sentences else ():
+        if match.span() not in found:
+            yield match.start(), match.end(), match[1]
+
 
-def _units(separator: str, min_words: int):
+def _units(separator: str, sentences: bool):
     def run(batches):
         for batch in batches:
             owner, start, end, digest = [], [], [], []
             for k, text in enumerate(batch.column(1).to_pylist()):
-                at = 0
-                for unit in (text or "").split(separator):
-                    words = unit.lower().split()
-                    if words and len(words) >= min_words:
+                for first, last, wording in _spans(text or "", separator, sentences):
+                    words = wording.lower().split()
+                    if words:
                         owner.append(k)
-                        start.append(at)
-                        end.append(at + len(unit))
+                        start.append(first)
+                        end.append(last)
                         digest.append(hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest())
-                    at += len(unit) + len(separator)
             places = pa.array(owner, pa.int64())
+            columns = [pa.array(start, pa.int64()), pa.array(end, pa.int64()), pa.array(digest, pa.binary())]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(places),
-                    batch.column(2).take(places),
-                    pa.array(start, pa.int64()),
-                    pa.array(end, pa.int64()),
-                    pa.array(digest, pa.binary()),
-                ],
-                ["id", "rank", "start", "end", "digest"],
+                [batch.column(0).take(places), batch.column(2).take(places), *columns], ["id", "rank", "start", "end", "digest"]
             )
 
     return run
 
 
-def _without(separator: str):
+def _long_and_short(text: str, spans: list[dict], min_chars: int) -> tuple[list, list]:
+    """Repeated stretches of ``text``, and whether each is part of a run of at least ``min_chars`` characters."""
+    joined: list[list[int]] = []
+    for span in spans:
+        if joined and span["start"] <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], span["end"])
+        else:
+            joined.append([span["start"], span["end"]])
+    runs: list[list] = []
+    for one in joined:
+        # Blanks and punctuation between two stretches do not end a run.
+        if runs and not any(c.isalnum() for c in text[runs[-1][-1][1] : one[0]]):
+            runs[-1].append(one)
+        else:
+            runs.append([one])
+    long, short = [], []
+    for run in runs:
+        (long if run[-1][1] - run[0][0] >= min_chars else short).extend(run)
+    return long, short
+
+
+def _without(separator: str, min_chars: int):
     def run(batches):
         for batch in batches:
-            kept = []
-            for text, removed in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                if removed:
-                    parts, at = [], 0
-                    for span in removed:
-                        parts.append(text[at : span["start"]])
-                        at = span["end"] + len(separator)
-                    parts.append(text[at:])
-                    ended = at > len(text)
-                    text = "".join(parts)
-                    if ended:
-                        text = text.removesuffix(separator)
-                kept.append(text)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.string()), batch.column(2)], ["id", "text", "removed"])
+            kept, removed, listed = [], [], []
+            for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                long, short = _long_and_short(text, spans, min_chars) if spans else ([], [])
+                parts, at = [], 0
+                for (start, end), (following, _) in zip(long, [*long[1:], (0, 0)]):
+                    parts.append(text[at:start])
+                    whole = start == 0 or text.endswith(separator, 0, start)
+                    if whole and text.startswith(separator, end):
+                        at = end + len(separator)
+                    elif whole and end == len(text):
+                        # The last line goes with the line end before it.
+                        left = "".join(parts)
+                        parts, at = [left.removesuffix(separator)], end
+                    elif text[end:following].isspace():
+                        at = following
+                    else:
+                        at = end
+                        while text[at : at + 1] in (" ", "\t"):
+                            at += 1
+                kept.append("".join([*parts, text[at:]]) if long else text)
+                for found, places in ((removed, long), (listed, short)):
+                    found.append([{"start": start, "end": end} for start, end in places])
+            kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+            columns = [pa.array(kept, pa.string()), pa.array(removed, kind), pa.array(listed, kind)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "text", "removed", "short_repeats"])
 
     return run
 
@@ -65,17 +112,22 @@ def remove_shared_lines(
     text_col: str = "text",
     rank_col: str | None = None,
     separator: str = "\n",
-    min_words: int = 1,
+    sentences: bool = True,
+    min_chars: int = 130,
 ) -> DataFrame:
-    """Remove every line that occurred before, in this or another text.
-
-    Lines are compared in lower case with runs of white space as one blank.
-    Blank lines stay, and so do those of fewer than ``min_words`` words. Use a ``separator`` of two line
-    ends for paragraphs. The earliest line by ``rank_col`` (lowest first, nulls
-    before all), id and position stays. Returns one row per input row:
-    ``id_col``, ``text`` without the removed lines and their line ends, and
-    ``removed``, an array of ``start, end`` character offsets into the original
-    text. Null texts stay null and empty ones empty. Rows that repeat an id must
+    """Remove every long stretch of lines and sentences that occurred before, in this or another text.
+
+    Units are compared in lower case with runs of white space as one blank; without
+    ``sentences`` they are lines only. Use a ``separator`` of two line ends for
+    paragraphs. Of equal units the earliest by ``rank_col`` (lowest first, nulls
+    before all), id and position stays. Repeated units with nothing but blanks and
+    punctuation between them form a run; runs of at least ``min_chars`` characters are
+    removed, shorter ones stay.
+
+    Returns one row per input row: ``id_col``, ``text`` without the removed stretches (and
+    without the line ends of lines removed whole), ``removed`` and ``short_repeats``,
+    arrays of ``start, end`` character offsets into the original text. Null texts stay
+    null and empty ones empty; blank lines stay. Rows that repeat an id must
     repeat its text; a line first seen in them stays in each. Rows without an id
     are returned as they are. Other columns are not looked at.
     """
@@ -86,19 +138,16 @@ def remove_shared_lines(
     )
     kind = dict(texts.dtypes)["id"]
     units = texts.where("id is not null").mapInArrow(
-        _units(separator, min_words), f"id {kind}, rank double, start long, end long, digest binary"
+        _units(separator, sentences), f"id {kind}, rank double, start long, end long, digest binary"
     )
     place = F.struct("rank", "id", "start")
-    shared = units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    removed = (
-        units.join(shared, "digest")
-        .where(place != F.col("first"))
-        .groupBy("id")
-        .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed"))
-    )
+    shared = saved(units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    repeats = join_hot(units, shared.select("digest", "first"), shared.select("digest", "n"), "digest").where(place != F.col("first"))
+    spans = repeats.groupBy("id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    places = "array<struct<start long, end long>>"
     return (
-        texts.join(removed, "id", "left")
-        .select("id", "body", "removed")
-        .mapInArrow(_without(separator), f"id {kind}, text string, removed array<struct<start long, end long>>")
-        .select(F.col("id").alias(id_col), "text", F.coalesce("removed", F.array()).alias("removed"))
+        texts.join(spans, "id", "left")
+        .select("id", "body", "spans")
+        .mapInArrow(_without(separator, min_chars), f"id {kind}, text string, removed {places}, short_repeats {places}")
+        .withColumnRenamed("id", id_col)
     )

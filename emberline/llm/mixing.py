@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.llm.frames import saved
+from emberline.operators.scratch import saved
 
-#: Topics by the words that mark them, in order of precedence.
+#: Topics by the words that mark them, in order of precedence. Rare topics are lifted, so
+#: nothing that should not be repeated, such as secrets or contacts, may be one.
 TOPICS = {
+    "code": "#include|function *[(]|return |def [a-z_]+[(]",
     "legal": "license|copyright|warranty",
-    "secrets": "(token|key|password|secret) *[=:]",
-    "contact": "[@]",
 }
 
 

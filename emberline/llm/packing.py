@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 _WAITING = 4096  # segments that one task chooses from
 _LONGEST_RUN = 20_000  # characters handed to the tokenizer at once
+_END = "<|endoftext|>"  # the one special token, numbered after all others
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -29,23 +30,24 @@ def tokenizer(ranks: bytes):
     import tiktoken
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=table, special_tokens={_END: len(table)})
 
 
 def token_ids(encoding, text: str | None) -> np.ndarray:
-    """The ids of a whole text; strings of special tokens count as ordinary text.
+    """The ids of a whole text; a special token written out in it gets its own id.
 
     Long texts are handed over in parts that end before a blank between two
     letters, where the tokenizer never joins anything.
     """
     text, parts, start = text or "", [], 0
+    encode = (lambda part: encoding.encode(part, allowed_special="all")) if _END in text else encoding.encode_ordinary
     while len(text) - start > _LONGEST_RUN:
         cut = start + _LONGEST_RUN
         while cut < len(text) and not (text[cut] == " " and text[cut - 1].isalpha() and text[cut + 1 : cut + 2].isalpha()):
             cut += 1
-        parts.append(encoding.encode_ordinary(text[start:cut]))
+        parts.append(encode(text[start:cut]))
         start = cut
-    parts.append(encoding.encode_ordinary(text[start:]))
+    parts.append(encode(text[start:]))
     return np.concatenate([np.array(p, np.uint32) for p in parts])
 
 

@@ -9,12 +9,15 @@ other and turns them into a probability.
 
 from __future__ import annotations
 
+import hashlib
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.textbytes import mix, utf8
+from emberline.llm.textbytes import utf8
 
 _TEXT = 1024  # hashed trigram features
 _NAMES = 64  # hashed features for source and language
@@ -29,6 +32,11 @@ def text_slots(data: np.ndarray) -> np.ndarray:
     return (((a * np.uint32(65_599) + b) * np.uint32(65_599) + c) * np.uint32(2_654_435_761)) >> np.uint32(22)
 
 
+@lru_cache(maxsize=100_000)
+def _name_slot(name: str) -> int:
+    return int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little") % _NAMES
+
+
 def page_features(data: np.ndarray, names: list[str]) -> np.ndarray:
     """Size, layout and hashed names of one page."""
     out = np.zeros(8 + _NAMES, np.float32)
@@ -37,8 +45,7 @@ def page_features(data: np.ndarray, names: list[str]) -> np.ndarray:
     out[6] = np.log1p(len(data)) / 5
     out[7] = np.log1p(len(data) / (1 + shares[4] * len(data))) / 5
     for name in names:
-        code = int.from_bytes(name.encode()[-8:], "little")
-        out[8 + int(mix(np.array([code + len(name)], np.uint64))[0] % _NAMES)] = 1
+        out[8 + _name_slot(name)] = 1
     return out
 
 
@@ -146,7 +153,7 @@ def quality_scores(
     size of the corpus; a rare class keeps up to a quarter of ``max_labelled``, or
     all its texts. Every text is scored. Null and empty texts are scored by
     their page alone. Where the labels hold fewer than 8 texts of either class,
-    nothing can be learnt: all scores are 1 and every text is accepted. Rows that
+    nothing can be learnt: all scores are null, and so is ``accepted``. Rows that
     repeat an id are each scored. ``row`` is any column of ``docs`` to return as ``row``.
     """
     rows = docs.select(
@@ -175,8 +182,8 @@ def quality_scores(
     )
     label = np.array([np.nan if x is None else x for x in found["label"].to_pylist()], np.float64)
     if min(np.sum(label == 1), np.sum(label == 0)) < 8:
-        one = F.lit(1.0)
-        return docs.select(id_col, one.alias("text_score"), one.alias("page_score"), one.alias("score"), F.lit(True).alias("accepted"), *carried)
+        unknown = [F.lit(None).cast("double").alias(name) for name in ("text_score", "page_score", "score")]
+        return docs.select(id_col, *unknown, F.lit(None).cast("boolean").alias("accepted"), *carried)
     stack = lambda name, form: np.stack([np.frombuffer(x.as_buffer(), form) for x in found[name]]).astype(np.float32)
     text, page = stack("text", np.float16), stack("page", np.float32)
     weights = co_train(text, page, label, lift=rates[1.0] / rates[0.0])
@@ -208,5 +215,8 @@ def quality_scores(
 
 
 def accepted_texts(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """``docs`` without the rows that :func:`quality_scores` rejects, all columns unchanged."""
-    return quality_scores(docs, labels, row=F.struct("*"), **options).where("accepted").select("row.*")
+    """``docs`` without the rows that :func:`quality_scores` rejects, all columns unchanged.
+
+    Where too few labels are known to judge them, all rows stay.
+    """
+    return quality_scores(docs, labels, row=F.struct("*"), **options).where(F.coalesce("accepted", F.lit(True))).select("row.*")

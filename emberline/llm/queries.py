@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.exact import exact_copies
-from emberline.llm.frames import documents, saved
+from emberline.llm.frames import documents
 from emberline.llm.jaccard import near_copies
 from emberline.llm.languages import identify_languages, learn_languages
 from emberline.llm.lines import remove_shared_lines
@@ -21,6 +21,7 @@ from emberline.llm.repeats import remove_repeats
 from emberline.llm.search import best_texts
 from emberline.llm.simhash import fingerprints, likeness, near_fingerprints, next_ids
 from emberline.llm.whitening import whiten_vectors
+from emberline.operators.scratch import saved
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,13 +11,21 @@ def host_of(url: Column) -> Column:
     return F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)", 1)
 
 
+def normalised_pattern(pattern: Column) -> Column:
+    """A list entry as captures are looked up: no scheme, ``www.``, port or outer slashes, and the host in lower case."""
+    bare = F.regexp_replace(F.trim(pattern), r"^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[Ww]{3}\.)?", "")
+    host = F.regexp_extract(bare, r"^([^/?#:]*)", 1)
+    folders = F.filter(F.split(F.regexp_extract(bare, r"^[^/?#]*/([^?#]*)", 1), "/"), lambda part: part != "")
+    return F.array_join(F.concat(F.array(F.lower(host)), folders), "/")
+
+
 def validity(entries: DataFrame) -> DataFrame:
     """Dated entries ``(pattern, listed, dated)`` as intervals ``(pattern, since, until)`` in which a pattern is listed.
 
     An entry holds until the next one of its pattern. Of entries with one date
     the listing one counts. Entries with a null are ignored.
     """
-    known = entries.select("pattern", "listed", "dated").dropna().groupBy("pattern", "dated").agg(F.max("listed").alias("listed"))
+    known = entries.select(normalised_pattern(F.col("pattern")).alias("pattern"), "listed", "dated").dropna().groupBy("pattern", "dated").agg(F.max("listed").alias("listed"))
     later = F.lead("dated").over(Window.partitionBy("pattern").orderBy("dated"))
     return known.withColumn("until", later).where("listed").select("pattern", F.col("dated").alias("since"), "until")
 

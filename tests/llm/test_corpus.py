@@ -11,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberline.llm import exact, jaccard, languages, lines, mixing, packing, quality, repeats, simhash, url_lists
-from emberline.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, digest string, count long, id long"
 
 
+EVERY_LINE = {"sentences": False, "min_chars": 0}
+
+
 def made_texts() -> list[str | None]:
     """Made-up prose with exact copies, near copies, a shared passage, empty, null and long texts."""
     rng = random.Random(7)
@@ -27,7 +29,7 @@ def made_texts() -> list[str | None]:
         edited = texts[k].split(" ")
         edited[len(edited) // 2] = "edited"
         texts += [texts[k], texts[k].replace(" ", "\n \t", 1), " ".join(edited), f"{prose(20)}\n{shared}\n{prose(20)}"]
-    return texts + [None, None, "", " \n", "x", "aa " * 400, prose(9000), "ONE two", "one TWO"]
+    return texts + [None, None, "", " \n", "x", "one<|endoftext|>two", "aa " * 400, prose(9000), "ONE two", "one TWO"]
 
 
 @pytest.fixture(scope="module")
@@ -82,12 +84,6 @@ def test_near_copies_match_all_pairs(docs, texts, words, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(s), expected[i]) for i, s in sets.items()}
 
 
-def test_components_of_chains_and_stars(spark):
-    links = [(k, k + 1) for k in range(100, 160)] + [(1, k) for k in range(2, 40)] + [(70, 70), (None, 5)]
-    got = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert got == {k: 100 for k in range(100, 161)} | {k: 1 for k in range(1, 40)}
-
-
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_repeats_match_counting_every_string(docs, texts, keep_first):
     length, seen, count = 60, set(), Counter()
@@ -116,29 +112,44 @@ def test_shared_lines_keep_the_first(docs, texts):
                 kept.append(line)
             seen.add(unit)
         expected[i] = None if text is None else "\n".join(kept)
-    got = lines.remove_shared_lines(docs).collect()
+    got = lines.remove_shared_lines(docs, **EVERY_LINE).collect()
     assert {r["doc_id"]: r["text"] for r in got} == expected
     assert all(texts[r["doc_id"]][s["start"] : s["end"]].count("\n") == 0 for r in got for s in r["removed"])
 
 
 def test_short_and_unspaced_lines_are_shared_too(spark):
     rows = [(1, "Some words\nMIT license.\n\n春眠不覚暁処処聞啼鳥"), (2, "mit  License.\n\nother words\n春眠不覚暁処処聞啼鳥")]
-    got = lines.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = lines.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string"), **EVERY_LINE).collect()
     assert {r["doc_id"]: r["text"] for r in got} == {1: rows[0][1], 2: "\nother words"}
 
 
 def test_removed_lines_leave_the_last_line_end(spark):
     texts = {1: "X", 2: "a\nX\n", 3: "b\nX", 4: "X\n", 5: "X\nc\nX\n\n", 6: "X\nX"}
-    got = lines.remove_shared_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    got = lines.remove_shared_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), **EVERY_LINE).collect()
     assert {r["doc_id"]: r["text"] for r in got} == {1: "X", 2: "a\n", 3: "b", 4: "", 5: "c\n\n", 6: ""}
 
 
+def test_long_passages_go_and_chance_repeats_stay(spark):
+    # Made-up sentences; the passage starts inside a line and is broken differently.
+    passage = "It was copied from one page to the next. Nobody knew who had written it first! Everybody found it useful, and so it stayed where it was, year after year."
+    chinese = "春眠不觉晓，处处闻啼鸟。夜来风雨声，花落知多少。" * 5
+    texts = {
+        1: f"One begins here. {passage} One ends here.\nand.\n{chinese}",
+        2: f"Two begins here. {passage.replace(' ', chr(10), 9)} Two ends here.\nand.",
+        3: f"Three is in Chinese.\n{chinese}",
+        4: "Four is clean.\nand.",
+    }
+    got = {r["doc_id"]: r for r in lines.remove_shared_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert got[2]["text"] == "Two begins here. Two ends here.\nand." and got[3]["text"] == "Three is in Chinese."
+    assert got[4]["text"] == texts[4] and [texts[4][s["start"] : s["end"]] for s in got[4]["short_repeats"]] == ["and."]
+    assert got[1]["text"].startswith(texts[1][: len(texts[1]) - len(chinese)]) and not got[4]["removed"]
+
+
 @pytest.mark.parametrize("limits", [{}, {"max_segments": 3, "max_loss": 50}])
 def test_packed_tokens_are_those_of_the_tokenizers_library(docs, texts, limits):
     from tokenizers import Tokenizer
 
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack_sequences(docs, length=64, **limits).collect():
         pieces[r["doc_id"]].append((r["start"], bytes(r["tokens"])))
@@ -196,17 +207,17 @@ def test_equal_texts_have_equal_fingerprints(docs, texts):
 
 def test_url_lists_apply_as_of_the_fetch(spark):
     day = lambda k: datetime.datetime(2025, 1, k)
-    entries = [("bad.org", True, day(3)), ("bad.org", False, day(6)), ("ok.org/ads", True, day(1)), ("ok.org/a/b/c/d/e", True, day(1)), (None, True, day(1))]
+    entries = [("bad.org", True, day(3)), ("bad.org", False, day(6)), ("ok.org/ads", True, day(1)), ("ok.org/a/b/c/d/e", True, day(1)), (None, True, day(1)), ("https://www.Evil2.org/Ads/", True, day(1))]
     captures = [
         (1, "http://www.bad.org/x", day(2)), (2, "https://a.BAD.org/", day(3)), (3, "http://bad.org", day(6)),
         (4, "http://ok.org/ads/1?q", day(9)), (5, "http://ok.org/adsense", day(9)), (6, None, day(9)), (7, "junk", None),
-        (8, "http://ok.org/a/b/c/d/e/f", day(9)), (9, "http://ok.org/a/b/c/d", day(9)),
+        (8, "http://ok.org/a/b/c/d/e/f", day(9)), (9, "http://ok.org/a/b/c/d", day(9)), (10, "http://sub.evil2.org/Ads/1", day(9)), (11, "http://evil2.org/Ads/1", day(9)),
     ]
     got = url_lists.judge_captures(
         spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
         spark.createDataFrame(entries, "pattern string, listed boolean, dated timestamp"),
     )
-    assert {r["page_id"] for r in got.collect() if r["blocked"]} == {2, 4, 8} and got.count() == 9
+    assert {r["page_id"] for r in got.collect() if r["blocked"]} == {2, 4, 8, 11} and got.count() == 11
 
 
 def test_languages_and_mixtures_are_told_apart(spark):
