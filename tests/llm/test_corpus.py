@@ -132,7 +132,7 @@ def test_removed_lines_leave_the_last_line_end(spark):
 def test_long_passages_go_and_chance_repeats_stay(spark):
     # Made-up sentences; the passage starts inside a line and is broken differently.
     passage = "It was copied from one page to the next. Nobody knew who had written it first! Everybody found it useful, and so it stayed where it was, year after year."
-    chinese = "春眠不觉晓，处处闻啼鸟。夜来风雨声，花落知多少。" * 5
+    chinese = "春眠不觉晓，处处闻啼鸟。夜来风雨声，花落知多少。" * 7
     texts = {
         1: f"One begins here. {passage} One ends here.\nand.\n{chinese}",
         2: f"Two begins here. {passage.replace(' ', chr(10), 9)} Two ends here.\nand.",
