@@ -84,17 +84,18 @@ def parity(hashes: np.ndarray, words: int = _COARSE) -> np.ndarray:
     return sketch
 
 
-def block_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
+def block_keys(hashes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Join keys of one set: its blocks in its own band, and in the next one if a partner can be there.
 
     Going round the blocks, some agreeing block of two similar sketches is
     followed by a block with at most one difference, one half of which agrees
     too. A block with at most two shingles, which many texts share by chance, is
-    therefore keyed together with either half of the next block.
+    therefore keyed together with either half of the next block. The other keys come with
+    a byte of each half, of which one must agree.
     """
-    size, found = len(hashes), []
+    size, found, halves_after = len(hashes), [], []
     if not size:
-        return hashes
+        return hashes, np.zeros(0, np.int32)
     bands = size_bands(percent, size * 100 // percent + 1)
     for k, (low, high, blocks) in enumerate(bands):
         if not (low <= size <= high or size < low and 100 * size >= percent * low) or blocks == 1:
@@ -107,7 +108,10 @@ def block_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
         sparse = np.bincount(half, minlength=2 * blocks).reshape(-1, 2).sum(axis=1) <= 2
         after = np.roll(mix(halves + place), -2)
         found += [plain[~sparse], mix(plain[sparse] + after[::2][sparse]), mix(plain[sparse] + after[1::2][sparse])]
-    return np.concatenate(found) if found else hashes[:0]
+        byte = np.uint64(255)
+        pair = ((after[::2] & byte) + ((after[1::2] & byte) << np.uint64(8))).astype(np.int32)
+        halves_after += [pair[~sparse], np.zeros(2 * int(sparse.sum()), np.int32)]
+    return (np.concatenate(found), np.concatenate(halves_after)) if found else (hashes[:0], np.zeros(0, np.int32))
 
 
 def _describe(words: int):
@@ -137,9 +141,9 @@ def _keys(words: int, percent: int):
             each = [block_keys(hashes, percent) for hashes in shingle_sets(batch.column(1), words)]
             for first in range(0, len(each), 500):
                 part = each[first : first + 500]
-                owner = np.repeat(np.arange(first, first + len(part)), [len(x) for x in part])
-                keys = np.concatenate(part).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column(0).take(pa.array(owner))], ["key", "v"])
+                owner = np.repeat(np.arange(first, first + len(part)), [len(x) for x, _ in part])
+                keys, after = np.concatenate([x for x, _ in part]).view(np.int64), np.concatenate([x for _, x in part])
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(after), batch.column(0).take(pa.array(owner))], ["key", "after", "v"])
 
     return run
 
@@ -206,33 +210,39 @@ def _may_link(left: str, right: str, percent: int) -> Column:
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & _few(_coarsely_differing(left, right), left, right, percent)
 
 
-def _apart(keep, shared: DataFrame, links: DataFrame, turn: int) -> DataFrame:
-    """The rows of ``shared`` whose key holds texts that ``links`` leave apart.
+def _agree(a: Column, b: Column) -> Column:
+    """Whether one of the two bytes that come with a key is the same."""
+    differ = a.bitwiseXOR(b)
+    return (differ.bitwiseAND(F.lit(0xFF)) == 0) | (differ.bitwiseAND(F.lit(0xFF00)) == 0)
 
-    ``links`` has the labels ``of_b`` and ``of_a`` of linked texts. Every label becomes the
-    one it is linked to, which comes first in the order of the pass, and then that
-    one's. This joins up most of a family; texts of one component whose labels
-    still differ are only compared once more.
-    """
-    to = keep(links.groupBy(F.col("of_b").alias("label")).agg(F.min_by("of_a", F.xxhash64("of_a", F.lit(turn))).alias("to")))
-    onward = to.select(F.col("label").alias("to"), F.col("to").alias("onward"))
-    moves = to.join(onward, "to", "left").select("label", F.coalesce("onward", "to").alias("to"))
-    labelled = keep(shared.join(moves, "label", "left").withColumn("label", F.coalesce("to", "label")).drop("to"))
-    split = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    return labelled.join(split.select("key"), "key", "left_semi")
+
+def _chosen(rows: DataFrame, turn: int) -> DataFrame:
+    """The rows ``(key, after, v, label)`` of keys with several labels, with the text ``first`` that each key chooses in this pass."""
+    key = Window.partitionBy("key")
+    draw = F.struct(*(F.xxhash64(c, F.lit(turn)).alias(f"{c}_draw") for c in ("label", "v")), "v", "label", "after")
+    found = rows.select("key", "after", "v", "label", F.count(F.lit(1)).over(key).alias("m"), F.min(draw).over(key).alias("first"), F.max("label").over(key).alias("high"), F.min("label").over(key).alias("low"))
+    first = F.struct("first.v", "first.label", "first.after").alias("first")
+    return found.where("low <> high").select("key", "after", "v", "label", "m", first)
+
+
+def _alike(keep, pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``pairs`` (with ``a`` and ``b``) whose full sketches allow a link."""
+    pairs = keep(pairs)
+    sketches = keep(full.join(pairs.select(F.explode(F.array("a", "b")).alias("v")).distinct(), "v", "left_semi"))
+    both = pairs.join(sketches.alias("l"), F.col("a") == F.col("l.v")).join(sketches.alias("r"), F.col("b") == F.col("r.v"))
+    return keep(both.where(_few(_differing("l", "r"), "l", "r", percent)).select(*pairs.columns))
 
 
 def _links(keep, vertices: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Enough links ``(a, b)`` between vertices to join up every component."""
     kind = dict(texts.dtypes)["id"]
-    keyed = texts.join(vertices.select(F.col("v").alias("id")), "id", "left_semi").mapInArrow(_keys(words, percent), f"key long, v {kind}")
-    apart = keep(keyed.withColumn("m", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("m > 1").withColumn("label", F.col("v")))
+    keyed = texts.join(vertices.select(F.col("v").alias("id")), "id", "left_semi").mapInArrow(_keys(words, percent), f"key long, after int, v {kind}")
+    apart = keep(_chosen(keyed.withColumn("label", F.col("v")), 0))
     short = vertices.select("v", "n", *(f"c{k}" for k in range(_COARSE)))
     full = vertices.select("v", "n", "wide", "half")
     links, turn = None, 0
     while True:
-        draw = F.struct(*(F.xxhash64(c, F.lit(turn)).alias(f"{c}_draw") for c in ("label", "v")), "v", "label")
-        asked = apart.join(apart.groupBy("key").agg(F.min(draw).alias("first")), "key").where(F.col("label") != F.col("first.label"))
+        asked = apart.where((F.col("label") != F.col("first.label")) & _agree(F.col("after"), F.col("first.after")))
         asked = asked.select(F.col("first.v").alias("a"), F.col("v").alias("b"), F.col("first.label").alias("of_a"), F.col("label").alias("of_b")).distinct()
         near = (
             asked.join(short.alias("l"), F.col("a") == F.col("l.v"))
@@ -240,17 +250,21 @@ def _links(keep, vertices: DataFrame, texts: DataFrame, words: int, percent: int
             .groupBy("b")
             .agg(F.min(F.struct(_coarsely_differing("l", "r").alias("differ"), "a", "of_a", "of_b")).alias("best"))
             .select("b", "best.a", "best.of_a", "best.of_b")
-            .join(full.alias("l"), F.col("a") == F.col("l.v"))
-            .join(full.alias("r"), F.col("b") == F.col("r.v"))
-            .where(_few(_differing("l", "r"), "l", "r", percent))
         )
-        near = keep(near.select("a", "b", "of_a", "of_b"))
+        near = _alike(keep, near, full, percent)
         found = _verified(keep, near.select("a", "b"), texts, words, percent)
         links = found if links is None else links.unionByName(found)
-        apart, turn = keep(_apart(keep, apart, near.join(found, ["a", "b"]), turn)), turn + 1
+        # Each label becomes the one it is linked to, which comes first in the order of
+        # this pass, and then that one's. That joins up most of a family; texts of one
+        # component whose labels still differ are only compared once more.
+        to = keep(near.join(found, ["a", "b"]).groupBy(F.col("of_b").alias("label")).agg(F.min_by("of_a", F.xxhash64("of_a", F.lit(turn))).alias("to")))
+        onward = to.select(F.col("label").alias("to"), F.col("to").alias("onward"))
+        moves = keep(to.join(onward, "to", "left").select("label", F.coalesce("onward", "to").alias("to")))
+        turn += 1
+        apart = keep(_chosen(apart.join(moves, "label", "left").withColumn("label", F.coalesce("to", "label")), turn))
         if found.count() * 2 <= near.count():
             break
-    apart = keep(apart.join(short, "v").join(full.drop("n"), "v").withColumn("parts", F.ceil(F.col("m") / _BLOCK_ROWS).cast("int")))
+    apart = apart.select("key", "after", "v", "label", F.ceil(F.col("m") / _BLOCK_ROWS).cast("int").alias("parts"))
     left = apart.withColumn("part", F.pmod(F.xxhash64("v"), F.col("parts")).cast("int")).alias("l")
     right = apart.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("r")
     close = (
@@ -258,10 +272,11 @@ def _links(keep, vertices: DataFrame, texts: DataFrame, words: int, percent: int
         & (F.col("l.part") == F.col("r.part"))
         & (F.col("l.v") < F.col("r.v"))
         & (F.col("l.label") != F.col("r.label"))
-        & _may_link("l", "r", percent)
-        & _few(_differing("l", "r"), "l", "r", percent)
+        & _agree(F.col("l.after"), F.col("r.after"))
     )
     rest = keep(left.join(right, close).select(F.col("l.v").alias("a"), F.col("r.v").alias("b")).distinct())
+    rest = rest.join(short.alias("l"), F.col("a") == F.col("l.v")).join(short.alias("r"), (F.col("b") == F.col("r.v")) & _may_link("l", "r", percent))
+    rest = _alike(keep, rest.select("a", "b"), full, percent)
     return links.unionByName(_verified(keep, rest, texts, words, percent))
 
 
