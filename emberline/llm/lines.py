@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import hashlib
 import re
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.operators.scratch import saved
-from emberline.operators.skew import join_hot
-
+_GROUP_CHARS = 4_000_000  # characters of text whose units a task compares at once
 _SENTENCE = re.compile(r"([^\s.!?,;:。！？，；：、][^.!?,;:。！？，；：、]*)[.!?,;:。！？，；：、]*")
 
 
@@ -32,35 +32,69 @@ def _spans(text: str, separator: str, sentences: bool):
             yield match.start(), match.end(), match[1]
 
 
+def _order(value) -> tuple:
+    """Sorts nulls first and NaN last, as Spark does."""
+    return (0, 0) if value is None else (2, 0) if value != value else (1, value)
+
+
 def _units(separator: str, sentences: bool):
+    """Every unit with its digest, which is null where it repeats an earlier one of the same group of texts.
+
+    So however often a unit occurs, few rows share its digest.
+    """
+
     def run(batches):
         for batch in batches:
+            ids, ranks, texts = (column.to_pylist() for column in batch.columns)
             owner, start, end, digest = [], [], [], []
-            for k, text in enumerate(batch.column(1).to_pylist()):
-                for first, last, wording in _spans(text or "", separator, sentences):
-                    words = wording.lower().split()
-                    if words:
+            seen: dict[str, tuple] = {}
+            chars = 0
+
+            def flushed():
+                places = pa.array(owner, pa.int64())
+                columns = [pa.array(start, pa.int64()), pa.array(end, pa.int64()), pa.array(digest, pa.binary())]
+                names = ["id", "rank", "start", "end", "digest"]
+                return pa.RecordBatch.from_arrays([batch.column(0).take(places), batch.column(1).take(places), *columns], names)
+
+            for k in sorted(range(len(ids)), key=lambda k: (_order(ranks[k]), ids[k])):
+                for first, last, wording in _spans(texts[k] or "", separator, sentences):
+                    unit = " ".join(wording.lower().split())
+                    if unit:
+                        place = (ids[k], first)
+                        # A row that repeats an id has the same units in the same places.
+                        repeated = seen.setdefault(unit, place) != place
                         owner.append(k)
                         start.append(first)
                         end.append(last)
-                        digest.append(hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest())
-            places = pa.array(owner, pa.int64())
-            columns = [pa.array(start, pa.int64()), pa.array(end, pa.int64()), pa.array(digest, pa.binary())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(places), batch.column(2).take(places), *columns], ["id", "rank", "start", "end", "digest"]
-            )
+                        digest.append(None if repeated else hashlib.blake2b(unit.encode(), digest_size=16).digest())
+                chars += len(texts[k] or "")
+                if chars > _GROUP_CHARS:
+                    yield flushed()
+                    owner, start, end, digest = [], [], [], []
+                    seen, chars = {}, 0
+            yield flushed()
 
     return run
 
 
-def _long_and_short(text: str, spans: list[dict], min_chars: int) -> tuple[list, list]:
+def _pairs(column: pa.Array):
+    """The ``(start, end)`` pairs of each row, without a Python dictionary for every one."""
+    places = column.flatten()
+    starts, ends = (places.field(name).to_pylist() for name in ("start", "end"))
+    at = 0
+    for n in pc.fill_null(pc.list_value_length(column), 0).to_pylist():
+        yield list(zip(starts[at : at + n], ends[at : at + n]))
+        at += n
+
+
+def _long_and_short(text: str, spans: list[tuple[int, int]], min_chars: int) -> tuple[list, list]:
     """Repeated stretches of ``text``, and whether each is part of a run of at least ``min_chars`` characters."""
     joined: list[list[int]] = []
-    for span in spans:
-        if joined and span["start"] <= joined[-1][1]:
-            joined[-1][1] = max(joined[-1][1], span["end"])
+    for start, end in spans:
+        if joined and start <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], end)
         else:
-            joined.append([span["start"], span["end"]])
+            joined.append([start, end])
     runs: list[list] = []
     for one in joined:
         # Blanks and punctuation between two stretches do not end a run.
@@ -74,11 +108,18 @@ def _long_and_short(text: str, spans: list[dict], min_chars: int) -> tuple[list,
     return long, short
 
 
+def _places(rows: list[list]) -> pa.Array:
+    """An array of ``start, end`` for each row."""
+    bounds = pa.array([0, *accumulate(map(len, rows))], pa.int32())
+    ends = [pa.array([place[k] for row in rows for place in row], pa.int64()) for k in (0, 1)]
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(ends, ["start", "end"]))
+
+
 def _without(separator: str, min_chars: int):
     def run(batches):
         for batch in batches:
             kept, removed, listed = [], [], []
-            for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            for text, spans in zip(batch.column(1).to_pylist(), _pairs(batch.column(2))):
                 long, short = _long_and_short(text, spans, min_chars) if spans else ([], [])
                 parts, at = [], 0
                 for (start, end), (following, _) in zip(long, [*long[1:], (0, 0)]):
@@ -97,10 +138,9 @@ def _without(separator: str, min_chars: int):
                         while text[at : at + 1] in (" ", "\t"):
                             at += 1
                 kept.append("".join([*parts, text[at:]]) if long else text)
-                for found, places in ((removed, long), (listed, short)):
-                    found.append([{"start": start, "end": end} for start, end in places])
-            kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            columns = [pa.array(kept, pa.string()), pa.array(removed, kind), pa.array(listed, kind)]
+                removed.append(long)
+                listed.append(short)
+            columns = [pa.array(kept, pa.string()), _places(removed), _places(listed)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "text", "removed", "short_repeats"])
 
     return run
@@ -137,12 +177,13 @@ def remove_shared_lines(
         (F.col(rank_col).cast("double") if rank_col else F.lit(None).cast("double")).alias("rank"),
     )
     kind = dict(texts.dtypes)["id"]
-    units = texts.where("id is not null").mapInArrow(
+    units = texts.where("id is not null").select("id", "rank", "body").mapInArrow(
         _units(separator, sentences), f"id {kind}, rank double, start long, end long, digest binary"
     )
-    place = F.struct("rank", "id", "start")
-    shared = saved(units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    repeats = join_hot(units, shared.select("digest", "first"), shared.select("digest", "n"), "digest").where(place != F.col("first"))
+    # Rows that repeat an id are in the same place and share a number.
+    alone = F.xxhash64("id", "start").cast("string").cast("binary")  # spreads the units known to be repeats
+    number = F.rank().over(Window.partitionBy(F.coalesce("digest", alone)).orderBy("rank", "id", "start"))
+    repeats = units.withColumn("number", number).where("digest is null or number > 1")
     spans = repeats.groupBy("id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
     places = "array<struct<start long, end long>>"
     return (
