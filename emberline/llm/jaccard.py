@@ -70,7 +70,7 @@ def size_bands(percent: int, largest: int) -> list[tuple[int, int, int]]:
     """``(lowest size, highest size, blocks)`` of each band, up to ``largest``."""
     bands, low = [], 1
     while low <= largest:
-        high = max(low, (low * 13) // 10)
+        high = max(low, (low * 3) // 2)
         bands.append((low, high, 2 * high * (100 - percent) // (100 + percent) + 1))
         low = high + 1
     return bands
@@ -89,7 +89,7 @@ def block_keys(hashes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray
 
     Going round the blocks, some agreeing block of two similar sketches is
     followed by a block with at most one difference, one half of which agrees
-    too. A block with at most two shingles, which many texts share by chance, is
+    too. A block with at most one shingle, which many texts share by chance, is
     therefore keyed together with either half of the next block. The other keys come with
     a byte of each half, of which one must agree.
     """
@@ -105,7 +105,7 @@ def block_keys(hashes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray
         np.bitwise_xor.at(halves, half, hashes)
         place = mix(np.arange(2 * blocks, dtype=np.uint64) + np.uint64(k << 40))
         plain = mix((halves[::2] ^ halves[1::2]) + place[::2])
-        sparse = np.bincount(half, minlength=2 * blocks).reshape(-1, 2).sum(axis=1) <= 2
+        sparse = np.bincount(half, minlength=2 * blocks).reshape(-1, 2).sum(axis=1) <= 1
         after = np.roll(mix(halves + place), -2)
         found += [plain[~sparse], mix(plain[sparse] + after[::2][sparse]), mix(plain[sparse] + after[1::2][sparse])]
         byte = np.uint64(255)
@@ -142,8 +142,10 @@ def _keys(words: int, percent: int):
             for first in range(0, len(each), 500):
                 part = each[first : first + 500]
                 owner = np.repeat(np.arange(first, first + len(part)), [len(x) for x, _ in part])
-                keys, after = np.concatenate([x for x, _ in part]).view(np.int64), np.concatenate([x for _, x in part])
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(after), batch.column(0).take(pa.array(owner))], ["key", "after", "v"])
+                keys, after = np.concatenate([x for x, _ in part]), np.concatenate([x for _, x in part]).astype(np.uint64)
+                # One number holds 48 bits of the key and the two bytes, as this is by far the largest table to shuffle.
+                slot = ((keys >> np.uint64(16) << np.uint64(16)) | after).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(slot), batch.column(0).take(pa.array(owner))], ["slot", "v"])
 
     return run
 
@@ -236,7 +238,9 @@ def _alike(keep, pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
 def _links(keep, vertices: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Enough links ``(a, b)`` between vertices to join up every component."""
     kind = dict(texts.dtypes)["id"]
-    keyed = texts.join(vertices.select(F.col("v").alias("id")), "id", "left_semi").mapInArrow(_keys(words, percent), f"key long, after int, v {kind}")
+    keyed = texts.join(vertices.select(F.col("v").alias("id")), "id", "left_semi").mapInArrow(_keys(words, percent), f"slot long, v {kind}")
+    key = F.shiftright("slot", 16)
+    keyed = keyed.repartition(key).select(key.alias("key"), F.col("slot").bitwiseAND(F.lit(0xFFFF)).cast("int").alias("after"), "v")
     apart = keep(_chosen(keyed.withColumn("label", F.col("v")), 0))
     short = vertices.select("v", "n", *(f"c{k}" for k in range(_COARSE)))
     full = vertices.select("v", "n", "wide", "half")
