@@ -1,27 +1,27 @@
 """Near-duplicate texts: every pair whose word shingles reach a Jaccard similarity.
 
-Each shingle flips one bit of a sketch, so the bits in which two sketches differ
-are at most the shingles that only one of the texts has. Within a band of set
-sizes the similarity bounds that number by ``t``; sketches cut into ``t + 1``
-blocks therefore agree on at least one whole block, which an equality join finds.
-These sketches have one bit for every possible shingle hash, so chance agreement
-is rare; a block is never written out but kept as the XOR of its hashes.
+Two sets that are similar enough share a shingle among the first few of each, in any
+order that is the same for all texts. Here the rare shingles come first, so texts that
+only have common phrases between them seldom meet. Each of these first shingles is a
+join key.
 
 Texts with equal sets are one vertex. Links are then found in several passes. In
-each, every shared block chooses one of its texts, and every other text is compared
-with the nearest of those that its blocks chose. This joins up large families in a few
-passes over ever fewer texts. Once a pass adds little, all texts that share a block and
-are still apart are compared. Sketches inside the join condition rule out nearly all
-pairs that are no links; what passes is compared by its shingles.
+each, every shared key chooses one of its texts, and every other text is compared
+with the nearest of those that its keys chose. This joins up large families in a few
+passes over ever fewer texts. Once a pass adds little, all texts that share a key and
+are still apart are compared. Sketches, in which each shingle flips one bit, rule out nearly
+all pairs that are no links; what passes is compared by its shingles.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +30,8 @@ from emberline.operators.components import connected_components
 from emberline.operators.scratch import saved, scratch
 
 _COARSE = 8  # 64-bit words of the coarse sketch
-_BLOCK_ROWS = 2000  # texts of one shared block that one join key compares
+_BLOCK_ROWS = 2000  # texts of one shared key that one task compares with the others
+_COMMON = 1 << 20  # most frequent shingles whose counts are known to all tasks
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -66,16 +67,6 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield word[:0]
 
 
-def size_bands(percent: int, largest: int) -> list[tuple[int, int, int]]:
-    """``(lowest size, highest size, blocks)`` of each band, up to ``largest``."""
-    bands, low = [], 1
-    while low <= largest:
-        high = max(low, (low * 3) // 2)
-        bands.append((low, high, 2 * high * (100 - percent) // (100 + percent) + 1))
-        low = high + 1
-    return bands
-
-
 def parity(hashes: np.ndarray, words: int = _COARSE) -> np.ndarray:
     """A short sketch of ``64 * words`` bits, of which each hash flips one."""
     sketch = np.zeros(words, np.uint64)
@@ -84,34 +75,25 @@ def parity(hashes: np.ndarray, words: int = _COARSE) -> np.ndarray:
     return sketch
 
 
-def block_keys(hashes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Join keys of one set: its blocks in its own band, and in the next one if a partner can be there.
+def first_shingles(hashes: np.ndarray, percent: int, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The rarest shingles of a set, so many that every similar set has one of them among its own.
 
-    Going round the blocks, some agreeing block of two similar sketches is
-    followed by a block with at most one difference, one half of which agrees
-    too. A block with at most one shingle, which many texts share by chance, is
-    therefore keyed together with either half of the next block. The other keys come with
-    a byte of each half, of which one must agree.
+    ``common`` holds the sorted hashes of frequent shingles and ``counts`` how often
+    they were seen; all others come before them. Any counts give the same links.
     """
-    size, found, halves_after = len(hashes), [], []
-    if not size:
-        return hashes, np.zeros(0, np.int32)
-    bands = size_bands(percent, size * 100 // percent + 1)
-    for k, (low, high, blocks) in enumerate(bands):
-        if not (low <= size <= high or size < low and 100 * size >= percent * low) or blocks == 1:
-            continue
-        half = (((hashes >> np.uint64(32)) * np.uint64(2 * blocks)) >> np.uint64(32)).astype(np.int64)
-        halves = np.zeros(2 * blocks, np.uint64)
-        np.bitwise_xor.at(halves, half, hashes)
-        place = mix(np.arange(2 * blocks, dtype=np.uint64) + np.uint64(k << 40))
-        plain = mix((halves[::2] ^ halves[1::2]) + place[::2])
-        sparse = np.bincount(half, minlength=2 * blocks).reshape(-1, 2).sum(axis=1) <= 1
-        after = np.roll(mix(halves + place), -2)
-        found += [plain[~sparse], mix(plain[sparse] + after[::2][sparse]), mix(plain[sparse] + after[1::2][sparse])]
-        byte = np.uint64(255)
-        pair = ((after[::2] & byte) + ((after[1::2] & byte) << np.uint64(8))).astype(np.int32)
-        halves_after += [pair[~sparse], np.zeros(2 * int(sparse.sum()), np.int32)]
-    return (np.concatenate(found), np.concatenate(halves_after)) if found else (hashes[:0], np.zeros(0, np.int32))
+    shared = -(-percent * len(hashes) // 100)
+    seen = np.zeros(len(hashes), np.int64)
+    if len(common):
+        place = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+        seen = np.where(common[place] == hashes, counts[place], 0)
+    return hashes[np.lexsort((hashes, seen))[: len(hashes) - shared + 1]]
+
+
+def size_bytes(size: int, percent: int) -> int:
+    """Two bytes, of which one at least is the same for two sets whose sizes allow a link."""
+    # Sizes of linked sets are less than one step apart; the steps are a little wider for rounding.
+    step = int(math.log(size) / (math.log(max(1.1, 100 / percent)) * 1.000001))
+    return step // 2 | (step + 1) // 2 << 8
 
 
 def _describe(words: int):
@@ -135,16 +117,43 @@ def _describe(words: int):
     return run
 
 
-def _keys(words: int, percent: int):
+def _repeated(words: int):
+    def run(batches):
+        for batch in batches:
+            sets = list(shingle_sets(batch.column(1), words))
+            found, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+            again = counts > 1
+            yield pa.RecordBatch.from_arrays([pa.array(found[again].view(np.int64)), pa.array(counts[again])], ["shingle", "n"])
+
+    return run
+
+
+def _common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and rough counts of the most frequent shingles.
+
+    Only repeats within a batch of texts are counted, so rare shingles are never shuffled.
+    """
+    found = texts.mapInArrow(_repeated(words), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    table = found.orderBy(F.desc("n"), "shingle").limit(_COMMON).toArrow()
+    hashes, counts = (table.column(c).to_numpy() for c in ("shingle", "n"))
+    order = np.argsort(hashes.view(np.uint64))
+    return hashes.view(np.uint64)[order], counts[order]
+
+
+def _keys(words: int, percent: int, common: Broadcast):
     def run(batches):
         for batch in batches:
-            each = [block_keys(hashes, percent) for hashes in shingle_sets(batch.column(1), words)]
+            each = [
+                (first_shingles(hashes, percent, *common.value), size_bytes(len(hashes), percent)) if len(hashes) else (hashes, 0)
+                for hashes in shingle_sets(batch.column(1), words)
+            ]
             for first in range(0, len(each), 500):
                 part = each[first : first + 500]
-                owner = np.repeat(np.arange(first, first + len(part)), [len(x) for x, _ in part])
-                keys, after = np.concatenate([x for x, _ in part]), np.concatenate([x for _, x in part]).astype(np.uint64)
+                lengths = [len(keys) for keys, _ in part]
+                owner = np.repeat(np.arange(first, first + len(part)), lengths)
+                sizes = np.repeat(np.array([size for _, size in part], np.uint64), lengths)
                 # One number holds 48 bits of the key and the two bytes, as this is by far the largest table to shuffle.
-                slot = ((keys >> np.uint64(16) << np.uint64(16)) | after).view(np.int64)
+                slot = ((np.concatenate([keys for keys, _ in part]) >> np.uint64(16) << np.uint64(16)) | sizes).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(slot), batch.column(0).take(pa.array(owner))], ["slot", "v"])
 
     return run
@@ -238,7 +247,8 @@ def _alike(keep, pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
 def _links(keep, vertices: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Enough links ``(a, b)`` between vertices to join up every component."""
     kind = dict(texts.dtypes)["id"]
-    keyed = texts.join(vertices.select(F.col("v").alias("id")), "id", "left_semi").mapInArrow(_keys(words, percent), f"slot long, v {kind}")
+    common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, words))
+    keyed = texts.join(vertices.select(F.col("v").alias("id")), "id", "left_semi").mapInArrow(_keys(words, percent, common), f"slot long, v {kind}")
     key = F.shiftright("slot", 16)
     keyed = keyed.repartition(key).select(key.alias("key"), F.col("slot").bitwiseAND(F.lit(0xFFFF)).cast("int").alias("after"), "v")
     apart = keep(_chosen(keyed.withColumn("label", F.col("v")), 0))

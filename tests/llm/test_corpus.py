@@ -84,6 +84,23 @@ def test_near_copies_match_all_pairs(docs, texts, words, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(s), expected[i]) for i, s in sets.items()}
 
 
+def test_texts_that_only_have_common_phrases_between_them_share_no_key():
+    rng = np.random.default_rng(5)
+    common = np.sort(rng.integers(0, 1 << 63, 200, np.uint64))
+    own = [rng.integers(0, 1 << 63, 100, np.uint64) for _ in range(20)]
+    keys = [set(jaccard.first_shingles(np.union1d(common, o), 80, common, np.full(200, 9))) for o in own]
+    assert all(len(k) == 61 for k in keys) and sum(map(len, keys)) == len(set.union(*keys))
+    # A similar text still shares one, whatever was counted.
+    for counts in (np.full(200, 9), np.arange(200)):
+        for size in (30, 40, 65):
+            near = np.union1d(common, own[0])[size // 2 :]
+            a, b = (set(jaccard.first_shingles(x, 80, common, counts)) for x in (np.union1d(common, own[0]), near))
+            assert a & b
+    for size in range(1, 3000, 7):
+        a, b = jaccard.size_bytes(size, 80), jaccard.size_bytes(size * 5 // 4, 80)
+        assert a & 255 == b & 255 or a >> 8 == b >> 8
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_repeats_match_counting_every_string(docs, texts, keep_first):
     length, seen, count = 60, set(), Counter()
