@@ -101,6 +101,9 @@ def _flow(
 ) -> DataFrame:
     """Per vertex: incoming flow, message count, previous rank and ``carried`` columns.
 
+    ``from_others`` is the flow without that of the vertex's own loop, and ``kept``
+    the share that the loop returns. Columns that a round does not use are not shuffled.
+
     The state is read once per round: its own columns reach the next round
     through the carry rows rather than through a second join, so a chain of
     unsaved rounds stays a linear plan.
@@ -121,6 +124,8 @@ def _flow(
         F.sum(F.when(gate, F.col("rank") * F.col("w")).otherwise(F.lit(0.0))).alias("flow"),
         F.sum(F.when(gate, F.col("mult")).otherwise(F.lit(0))).alias("messages"),
         F.sum(F.col("rank") * F.col("carry")).alias("prev"),
+        F.sum(F.when(F.col("carry") == 0, F.col("rank") * F.col("w")).otherwise(F.lit(0.0))).alias("from_others"),
+        F.sum(F.col("w") * F.col("carry")).alias("kept"),
         *[F.sum(F.col(c) * F.col("carry")).alias(c) for c in carried],
     )
 
@@ -161,6 +166,9 @@ def damped_pagerank(
     follows them instead of reaching every vertex alike. With
     ``tolerance`` the loop stops once no rank changes by more than that
     fraction in a round, and running out of ``iterations`` first is an error.
+    Only the limit counts then, so each round solves a vertex's loop to itself at
+    once, ``r'(v) = (ε·M/n + flow from others) / (1 - share kept)``. Its limit is
+    the same, and sinks do not take hundreds of rounds to fill up.
     With ``repair_sinks`` it is also an error when a vertex does not pass on all
     of its rank, or when the final ranks do not add up to the starting mass.
     Returns ``id, rank, prev, out_degree``.
@@ -185,23 +193,28 @@ def damped_pagerank(
                 raise ValueError("no vertex has starting mass to teleport to")
             base = base.withColumn("rank", F.col("rank") / F.lit(total))
             home = [F.col("rank").alias("home")]
-        return base.join(fanouts(table), "id").select("id", "rank", F.col("rank").alias("prev"), "fanout", *home)
+        if salted:
+            base = base.join(fanouts(table), "id")
+        return base.select("id", "rank", F.col("rank").alias("prev"), *fanout, *home)
 
     conserved: dict[str, float] = {}
+    fanout = ["fanout"] if salted else []
 
     def step(state: DataFrame, k: int) -> DataFrame:
         if repair_sinks:
             if "mass" not in conserved:
-                conserved["mass"] = _mass(state)
+                # Rounds that solve loops at once only end with the starting mass.
+                conserved["mass"] = _mass(state if tolerance is None or k == 1 else initial())
             mass = conserved["mass"]
         else:
             mass = _mass(state)
         home = ["home"] if personal else []
         teleport = F.lit(epsilon * mass) * F.col("home") if personal else F.lit(epsilon * mass / n if n else 0.0)
-        flow = _flow(state, table, carried=("fanout", *home), salted=salted)
-        return flow.select(
-            "id", (teleport + F.col("flow")).alias("rank"), "prev", F.col("fanout").cast("int").alias("fanout"), *home
-        )
+        flow = _flow(state, table, carried=(*fanout, *home), salted=salted)
+        rank = teleport + F.col("flow")
+        if tolerance is not None:
+            rank = (teleport + F.col("from_others")) / (F.lit(1.0) - F.col("kept"))
+        return flow.select("id", rank.alias("rank"), "prev", *(F.col(c).cast("int").alias(c) for c in fanout), *home)
 
     def converged(state: DataFrame, k: int) -> bool:
         worst = state.agg(
