@@ -7,6 +7,8 @@ aggregations on the edge table; none collects vertices to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,17 @@ def index_vertices(edges: DataFrame) -> DataFrame:
     return indexed.select("id", (F.col("pos") - 1).alias("vid"))
 
 
+def numbered(keep: Callable[[DataFrame], DataFrame], edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(id, vid)`` of every vertex, and all edge rows as ``src, dst`` between these numbers.
+
+    Numbers follow the order of the ids. Both tables are saved with ``keep``.
+    """
+    names = keep(index_vertices(edges))
+    for end in ("src", "dst"):
+        edges = edges.join(names.select(F.col("id").alias(end), F.col("vid").alias(f"_{end}")), end)
+    return names, keep(edges.select(F.col("_src").alias("src"), F.col("_dst").alias("dst")))
+
+
 def out_degrees(edges: DataFrame) -> DataFrame:
     """Edge rows per source; vertices without an outgoing edge are absent."""
     return edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))

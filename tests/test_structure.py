@@ -104,3 +104,11 @@ def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(100, 160)] + [(1, k) for k in range(2, 40)] + [(70, 70), (None, 5)]
     got = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {k: 100 for k in range(100, 161)} | {k: 1 for k in range(1, 40)}
+
+
+def test_cores_are_found_with_numbers_instead_of_ids(spark, monkeypatch):
+    kinds, stored = [], structure.bucketed_table
+    monkeypatch.setattr(structure, "bucketed_table", lambda s, pairs, *rest: kinds.append(pairs.dtypes) or stored(s, pairs, *rest))
+    table = spark.createDataFrame([("/b", "/a"), ("/c", "/b"), ("/a", "/c"), ("/d", "/a")], "src string, dst string")
+    assert {r["id"]: r["core"] for r in structure.core_numbers(table).collect()} == {"/a": 2, "/b": 2, "/c": 2, "/d": 1}
+    assert kinds == [[("a", "bigint"), ("b", "bigint")]]
