@@ -35,8 +35,9 @@ def _shrunk(keep: Keep, arcs: DataFrame, turn: int) -> tuple[DataFrame, DataFram
     coin toss lets that one stay. Returns the links left, the pages
     taken out, and for each folded page ``v`` into ``u`` the pages ``w`` on its other side.
     """
-    ends = arcs.select(F.col("src").alias("v"), F.col("dst").alias("after"), F.lit(None).cast("string").alias("before")).unionByName(
-        arcs.select(F.col("dst").alias("v"), F.lit(None).cast("string").alias("after"), F.col("src").alias("before"))
+    kind = dict(arcs.dtypes)["src"]
+    ends = arcs.select(F.col("src").alias("v"), F.col("dst").alias("after"), F.lit(None).cast(kind).alias("before")).unionByName(
+        arcs.select(F.col("dst").alias("v"), F.lit(None).cast(kind).alias("after"), F.col("src").alias("before"))
     )
     degrees = ends.groupBy("v").agg(
         F.count("before").alias("ins"), F.count("after").alias("outs"), F.min("before").alias("before"), F.min("after").alias("after")
@@ -109,7 +110,7 @@ def _named_groups(keep: Keep, arcs: DataFrame) -> DataFrame:
             groups.append((len(folded), group))
             left = keep(left.join(end(group, "src"), "src", "left_anti").join(end(group, "dst"), "dst", "left_anti"))
             size = left.count()
-    known = arcs.sparkSession.createDataFrame([], "id string, name string")
+    known = arcs.sparkSession.createDataFrame([], "id {0}, name {0}".format(dict(arcs.dtypes)["src"]))
     for number in range(len(folded), 0, -1):
         for group in [group for at, group in groups if at == number]:
             known = known.unionByName(group)
@@ -127,16 +128,20 @@ def strong_components(links: DataFrame) -> DataFrame:
     ``component`` is the smallest id of the group, and ``closed`` says that no link
     leaves it. The graph is first folded together, which takes few rounds even for
     very long chains. In what is left, every page learns the smallest page that
-    reaches it; the pages that reach that one back are its group.
+    reaches it; the pages that reach that one back are its group. All this is done
+    with numbers in the order of the ids, which are much shorter than URLs.
     """
     with scratch(links.sparkSession) as keep:
+        names, links = numbered(keep, links)
         arcs = keep(_arcs(links))
         named = keep(vertices(links).join(_named_groups(keep, arcs), "id", "left").select("id", F.coalesce("name", "id").alias("name")))
         ends = (named.select(F.col("id").alias(end), F.col("name").alias(name)) for end, name in (("src", "a"), ("dst", "b")))
         leaving = arcs.join(next(ends), "src").join(next(ends), "dst").where("a <> b").select(F.col("a").alias("name"), F.lit(False).alias("closed"))
         sizes = keep(named.groupBy("name").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("component")))
         described = sizes.join(leaving.distinct(), "name", "left").withColumn("closed", F.coalesce("closed", F.lit(True)))
-        return saved(join_hot(named, described, sizes, "name").select("id", "component", "size", "closed"))
+        described = described.join(names.select(F.col("vid").alias("component"), F.col("id").alias("first")), "component")
+        found = join_hot(named, described, sizes, "name").select(F.col("id").alias("vid"), F.col("first").alias("component"), "size", "closed")
+        return saved(found.join(names, "vid").select("id", "component", "size", "closed"))
 
 
 def clicks_from(links: DataFrame, home: str = "/") -> DataFrame:

@@ -112,3 +112,12 @@ def test_cores_are_found_with_numbers_instead_of_ids(spark, monkeypatch):
     table = spark.createDataFrame([("/b", "/a"), ("/c", "/b"), ("/a", "/c"), ("/d", "/a")], "src string, dst string")
     assert {r["id"]: r["core"] for r in structure.core_numbers(table).collect()} == {"/a": 2, "/b": 2, "/c": 2, "/d": 1}
     assert kinds == [[("a", "bigint"), ("b", "bigint")]]
+
+
+def test_groups_are_found_with_numbers_instead_of_ids(spark, monkeypatch):
+    kinds, named = [], structure._named_groups
+    monkeypatch.setattr(structure, "_named_groups", lambda keep, arcs: kinds.append(arcs.dtypes) or named(keep, arcs))
+    table = spark.createDataFrame([("/b", "/a"), ("/a", "/b"), ("/b", "/c")], "src string, dst string")
+    found = {r["id"]: (r["component"], r["size"], r["closed"]) for r in structure.strong_components(table).collect()}
+    assert found == {"/a": ("/a", 2, False), "/b": ("/a", 2, False), "/c": ("/c", 1, True)}
+    assert kinds == [[("src", "bigint"), ("dst", "bigint")]]
