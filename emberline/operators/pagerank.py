@@ -10,6 +10,8 @@ the scalar ``epsilon * M / n``.
 
 The edge table is written once, bucketed and sorted by ``src``, so each round
 shuffles only the vertex-sized rank table and the partial sums, never the edges.
+Vertices go by their numbers until the last round is done, as those take far less
+room in a shuffle than ids such as URLs.
 Rank tables are written every ten rounds (see :mod:`emberline.operators.iteration`),
 which bounds lineage and lets a stopped job resume.
 """
@@ -20,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators import iteration
-from emberline.operators.graph import add_sink_loops, out_degrees, vertices
+from emberline.operators.graph import add_sink_loops, numbered, out_degrees, vertices
+from emberline.operators.scratch import saved, scratch
 
 
 # A source with more distinct targets than this is split over several salted
@@ -34,12 +37,13 @@ CHECK_TOLERANCE = 1e-9
 def weighted_edges(
     edges: DataFrame, damping: float, repair_sinks: bool, split_rows: int = SPLIT_ROWS
 ) -> DataFrame:
-    """``src, salt, dst, w, mult, carry`` with ``w = damping · mult / out(src)``.
+    """``src, salt, dst, w, mult, carry, lone`` with ``w = damping · mult / out(src)``.
 
     One row per distinct ``(src, dst)`` pair plus one carry row per vertex.
     The rows of a source with ``m`` distinct targets are spread over
     ``ceil(m / split_rows)`` salts by a hash of the target; the carry row has
-    salt 0, and the source's rank is sent to each of its salts.
+    salt 0, and the source's rank is sent to each of its salts. ``lone`` marks the
+    carry rows of vertices that no edge leads to.
     """
     bag = add_sink_loops(edges) if repair_sinks else edges.select("src", "dst")
     degrees = bag.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
@@ -50,22 +54,25 @@ def weighted_edges(
         (F.lit(damping) * F.col("mult") / F.col("_out")).alias("w"),
         "mult",
         F.lit(0).alias("carry"),
+        F.lit(False).alias("lone"),
     )
-    carry = vertices(edges).select(
+    entered = bag.select(F.col("dst").alias("id")).distinct().withColumn("entered", F.lit(True))
+    carry = vertices(edges).join(entered, "id", "left").select(
         F.col("id").alias("src"),
         F.col("id").alias("dst"),
         F.lit(0.0).alias("w"),
         F.lit(0).cast("long").alias("mult"),
         F.lit(1).alias("carry"),
+        F.col("entered").isNull().alias("lone"),
     )
     table = flows.unionByName(carry).groupBy("src", "dst").agg(
-        F.sum("w").alias("w"), F.sum("mult").alias("mult"), F.sum("carry").alias("carry")
+        F.sum("w").alias("w"), F.sum("mult").alias("mult"), F.sum("carry").alias("carry"), F.max("lone").alias("lone")
     )
     fanout = table.groupBy("src").agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(split_rows))).cast("int").alias("_fan")
     )
     salt = F.when(F.col("carry") > 0, F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col("_fan"))).cast("int")
-    return table.join(fanout, "src").select("src", salt.alias("salt"), "dst", "w", "mult", "carry")
+    return table.join(fanout, "src").select("src", salt.alias("salt"), "dst", "w", "mult", "carry", "lone")
 
 
 def fanouts(table: DataFrame) -> DataFrame:
@@ -98,16 +105,21 @@ def _flow(
     active_only: bool = False,
     carried: tuple[str, ...] = (),
     salted: bool = True,
+    flow_only: bool = False,
 ) -> DataFrame:
     """Per vertex: incoming flow, message count, previous rank and ``carried`` columns.
 
     ``from_others`` is the flow without that of the vertex's own loop, and ``kept``
     the share that the loop returns. Columns that a round does not use are not shuffled.
+    With ``flow_only`` no other column than ``flow`` is right, and the carry rows of
+    vertices that edges lead to are left out.
 
     The state is read once per round: its own columns reach the next round
     through the carry rows rather than through a second join, so a chain of
     unsaved rounds stays a linear plan.
     """
+    if flow_only:
+        table = table.where((F.col("w") > 0) | F.col("lone"))
     extra = [*(["active"] if active_only else []), *carried]
     if salted:
         senders = state.select(
@@ -173,12 +185,41 @@ def damped_pagerank(
     of its rank, or when the final ranks do not add up to the starting mass.
     Returns ``id, rank, prev, out_degree``.
     """
+    with scratch(spark) as keep:
+        names, edges = numbered(keep, edges)
+        if start is not None:
+            start = start.join(names, "id").select(F.col("vid").alias("id"), "rank")
+        final = _damped_rounds(
+            spark, edges, state_dir, start, epsilon, iterations, repair_sinks, tolerance, save_every, split_rows, personal
+        )
+        return saved(_named(final, names, edges).select("id", "rank", "prev", "out_degree"))
+
+
+def _named(final: DataFrame, names: DataFrame, edges: DataFrame) -> DataFrame:
+    """The final state with the ids and out-degrees of its numbered vertices."""
+    ranked = final.drop("out_degree").join(out_degrees(edges), "id", "left").withColumnRenamed("id", "vid")
+    return ranked.join(names, "vid").withColumn("out_degree", F.coalesce("out_degree", F.lit(0)).cast("long"))
+
+
+def _damped_rounds(
+    spark: SparkSession,
+    edges: DataFrame,
+    state_dir: str,
+    start: DataFrame | None,
+    epsilon: float,
+    iterations: int,
+    repair_sinks: bool,
+    tolerance: float | None,
+    save_every: int,
+    split_rows: int,
+    personal: bool,
+) -> DataFrame:
+    """The last state of :func:`damped_pagerank`, for edges between numbered vertices."""
     table, table_path, salted = _edge_table_at(spark, edges, 1.0 - epsilon, repair_sinks, state_dir, split_rows)
     if repair_sinks:
         _check_row_sums(table, 1.0 - epsilon)
     verts = vertices(edges)
     n = verts.count()
-    degrees = out_degrees(edges)
 
     def initial() -> DataFrame:
         if start is None:
@@ -210,7 +251,10 @@ def damped_pagerank(
             mass = _mass(state)
         home = ["home"] if personal else []
         teleport = F.lit(epsilon * mass) * F.col("home") if personal else F.lit(epsilon * mass / n if n else 0.0)
-        flow = _flow(state, table, carried=(*fanout, *home), salted=salted)
+        # Previous ranks and carried columns are only read from saved rounds, or by salted and personal ones.
+        unsaved = repair_sinks and k % save_every != 0 and k != iterations
+        flow_only = unsaved and tolerance is None and not salted and not personal
+        flow = _flow(state, table, carried=(*fanout, *home), salted=salted, flow_only=flow_only)
         rank = teleport + F.col("flow")
         if tolerance is not None:
             rank = (teleport + F.col("from_others")) / (F.lit(1.0) - F.col("kept"))
@@ -240,9 +284,7 @@ def damped_pagerank(
         raise RuntimeError(f"ranks still change by more than {tolerance} a round after {rounds} rounds")
     if "mass" in conserved and abs(_mass(final) - conserved["mass"]) > CHECK_TOLERANCE * max(1.0, conserved["mass"]):
         raise RuntimeError(f"ranks add up to {_mass(final)} instead of {conserved['mass']}")
-    return final.join(degrees, "id", "left").select(
-        "id", "rank", "prev", F.coalesce("out_degree", F.lit(0)).cast("long").alias("out_degree")
-    )
+    return final
 
 
 def pagerank(
@@ -321,6 +363,16 @@ def pagerank_undamped(
     active vertex has an outgoing edge (checked on saved rounds; a round after
     that point changes nothing). Returns ``id, rank, out_degree``.
     """
+    with scratch(spark) as keep:
+        names, edges = numbered(keep, edges)
+        final = _undamped_rounds(spark, edges, state_dir, max_iterations, save_every, split_rows)
+        return saved(_named(final, names, edges).select("id", "rank", "out_degree"))
+
+
+def _undamped_rounds(
+    spark: SparkSession, edges: DataFrame, state_dir: str, max_iterations: int, save_every: int, split_rows: int
+) -> DataFrame:
+    """The last state of :func:`pagerank_undamped`, for edges between numbered vertices."""
     table, table_path, salted = _edge_table_at(spark, edges, 1.0, False, state_dir, split_rows)
     verts = vertices(edges)
     n = verts.count()
@@ -357,4 +409,4 @@ def pagerank_undamped(
         spark, state_dir, initial=initial, step=step, rounds=max_iterations, save_every=save_every, stop=silent
     )
     iteration.drop_bucketed_table(spark, table, table_path)
-    return final.select("id", "rank", "out_degree")
+    return final
