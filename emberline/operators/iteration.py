@@ -125,12 +125,15 @@ def iterate(
     save_every: int = 1,
     stop: Callable[[DataFrame, int], bool] | None = None,
     keep: int = 2,
+    hold: bool = False,
 ) -> tuple[DataFrame, int]:
     """Run ``step`` until round ``rounds`` (or until ``stop`` says so), resuming if possible.
 
     ``step(state, k)`` maps the state after round ``k - 1`` to the state after
     round ``k``. The state is written every ``save_every`` rounds and after the
-    last one; ``stop(state, k)`` is checked on each written state. Only round
+    last one; ``stop(state, k)`` is checked on each written state. With ``hold`` the
+    executors keep the states in between until the next write, for a ``step`` that
+    first looks at the whole state, such as its total. Only round
     folders written by this call are removed, keeping the newest ``keep``.
     Returns the final state (read back from storage) and its round number.
     """
@@ -138,6 +141,7 @@ def iterate(
     found = completed_rounds(spark, state_dir)
     done = sorted(k for k in found if k <= rounds)
     written: list[str] = []
+    held: list[DataFrame] = []
     runs = {run_id} | {path.rpartition("-")[2] for path in found.values()}
     if done:
         k = done[-1]
@@ -159,10 +163,15 @@ def iterate(
             state.write.parquet(path)
             state = spark.read.parquet(path)
             written.append(path)
+            while held:
+                held.pop().unpersist()
             while len(written) > keep:
                 delete_path(spark, written.pop(0))
             if stop is not None and stop(state, k):
                 break
+        elif hold:
+            state = state.persist()
+            held.append(state)
     _finish(spark, state_dir, runs)
     return state, k
 

@@ -84,10 +84,11 @@ def _edge_table_at(
     spark: SparkSession, edges: DataFrame, damping: float, repair_sinks: bool, state_dir: str, split_rows: int = SPLIT_ROWS
 ):
     path = f"{state_dir.rstrip('/')}/edges-{iteration.new_run_id()}"
-    table = weighted_edges(edges, damping, repair_sinks, split_rows)
-    salted = has_salts(table)
-    keys = ["src", "salt"] if salted else ["src"]
-    return iteration.bucketed_table(spark, table, keys, path), path, salted
+    with scratch(spark) as keep:
+        table = keep(weighted_edges(edges, damping, repair_sinks, split_rows))
+        salted = has_salts(table)
+        keys = ["src", "salt"] if salted else ["src"]
+        return iteration.bucketed_table(spark, table, keys, path), path, salted
 
 
 def has_salts(table: DataFrame) -> bool:
@@ -171,7 +172,7 @@ def damped_pagerank(
 
     With ``repair_sinks`` every sink first gets a self-loop, so the mass ``M``
     is conserved; without it sinks keep only their teleport share and ``M``
-    shrinks each round (recomputed from the saved state). ``start`` gives
+    shrinks each round (summed up anew before each). ``start`` gives
     ``(id, rank)``; ids that are not vertices are dropped and missing vertices
     start at 0. Without ``start`` every vertex starts at ``1/n``. With
     ``personal`` the starting ranks are scaled to a total of 1 and teleport
@@ -183,7 +184,7 @@ def damped_pagerank(
     the same, and sinks do not take hundreds of rounds to fill up.
     With ``repair_sinks`` it is also an error when a vertex does not pass on all
     of its rank, or when the final ranks do not add up to the starting mass.
-    Returns ``id, rank, prev, out_degree``.
+    Returns ``id, rank, out_degree``.
     """
     with scratch(spark) as keep:
         names, edges = numbered(keep, edges)
@@ -192,7 +193,7 @@ def damped_pagerank(
         final = _damped_rounds(
             spark, edges, state_dir, start, epsilon, iterations, repair_sinks, tolerance, save_every, split_rows, personal
         )
-        return saved(_named(final, names, edges).select("id", "rank", "prev", "out_degree"))
+        return saved(_named(final, names, edges).select("id", "rank", "out_degree"))
 
 
 def _named(final: DataFrame, names: DataFrame, edges: DataFrame) -> DataFrame:
@@ -236,10 +237,11 @@ def _damped_rounds(
             home = [F.col("rank").alias("home")]
         if salted:
             base = base.join(fanouts(table), "id")
-        return base.select("id", "rank", F.col("rank").alias("prev"), *fanout, *home)
+        return base.withColumn("prev", F.col("rank")).select("id", "rank", *prev, *fanout, *home)
 
     conserved: dict[str, float] = {}
     fanout = ["fanout"] if salted else []
+    prev = ["prev"] if tolerance is not None else []
 
     def step(state: DataFrame, k: int) -> DataFrame:
         if repair_sinks:
@@ -251,14 +253,13 @@ def _damped_rounds(
             mass = _mass(state)
         home = ["home"] if personal else []
         teleport = F.lit(epsilon * mass) * F.col("home") if personal else F.lit(epsilon * mass / n if n else 0.0)
-        # Previous ranks and carried columns are only read from saved rounds, or by salted and personal ones.
-        unsaved = repair_sinks and k % save_every != 0 and k != iterations
-        flow_only = unsaved and tolerance is None and not salted and not personal
+        # Only the test for convergence needs the previous ranks.
+        flow_only = tolerance is None and not salted and not personal
         flow = _flow(state, table, carried=(*fanout, *home), salted=salted, flow_only=flow_only)
         rank = teleport + F.col("flow")
         if tolerance is not None:
             rank = (teleport + F.col("from_others")) / (F.lit(1.0) - F.col("kept"))
-        return flow.select("id", rank.alias("rank"), "prev", *(F.col(c).cast("int").alias(c) for c in fanout), *home)
+        return flow.select("id", rank.alias("rank"), *prev, *(F.col(c).cast("int").alias(c) for c in fanout), *home)
 
     def converged(state: DataFrame, k: int) -> bool:
         worst = state.agg(
@@ -272,10 +273,10 @@ def _damped_rounds(
         initial=initial,
         step=step,
         rounds=iterations,
-        # Without sink loops the mass changes every round and is read from the
-        # saved state, so every round is saved.
-        save_every=save_every if repair_sinks else 1,
+        save_every=save_every,
         stop=converged if tolerance is not None else None,
+        # Without sink loops the mass changes every round and is summed up before the next one.
+        hold=not repair_sinks,
     )
     # The final ranks are a saved file; the edge table made for this run is no
     # longer needed.
