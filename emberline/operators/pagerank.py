@@ -377,34 +377,40 @@ def _undamped_rounds(
     table, table_path, salted = _edge_table_at(spark, edges, 1.0, False, state_dir, split_rows)
     verts = vertices(edges)
     n = verts.count()
-    degrees = out_degrees(edges)
+    fanout = ["fanout"] if salted else []
 
     def initial() -> DataFrame:
-        return (
-            verts.join(degrees, "id", "left")
-            .join(fanouts(table), "id")
-            .select(
-                "id",
-                F.lit(1.0 / n if n else 0.0).alias("rank"),
-                F.lit(True).alias("active"),
-                F.coalesce("out_degree", F.lit(0)).cast("long").alias("out_degree"),
-                "fanout",
-            )
-        )
+        base = verts.join(fanouts(table), "id") if salted else verts
+        return base.select("id", F.lit(1.0 / n if n else 0.0).alias("rank"), F.lit(True).alias("active"), *fanout)
+
+    # A vertex that no message reaches is never reached again. After a round that left out
+    # no further vertex, the same ones are reached for good, and the others keep their ranks.
+    inactive: list[DataFrame] = []
 
     def step(state: DataFrame, k: int) -> DataFrame:
-        flow = _flow(state, table, active_only=True, carried=("out_degree", "fanout"), salted=salted)
+        saving = k % save_every == 0 or k == max_iterations
+        if (k - 1) % save_every == 0 and "left_out" in state.columns and not salted:
+            settled = state.where("left_out").isEmpty()
+            inactive[:] = [state.where("not active")] if settled else []
+            state = state.where("active") if settled else state
+        if inactive:
+            reached = _flow(state, table, salted=False, flow_only=True).select(
+                "id", F.col("flow").alias("rank"), F.lit(True).alias("active"), F.lit(False).alias("left_out")
+            )
+            return reached.unionByName(inactive[0]) if saving else reached
+        flow = _flow(state.withColumn("was", F.col("active").cast("int")), table, active_only=True, carried=("was", *fanout), salted=salted)
         received = F.col("messages") > 0
         return flow.select(
             "id",
             F.when(received, F.col("flow")).otherwise(F.col("prev")).alias("rank"),
             received.alias("active"),
-            F.col("out_degree").cast("long").alias("out_degree"),
-            F.col("fanout").cast("int").alias("fanout"),
+            *([(~received & (F.col("was") > 0)).alias("left_out")] if saving else []),
+            *(F.col(c).cast("int").alias(c) for c in fanout),
         )
 
     def silent(state: DataFrame, k: int) -> bool:
-        return state.where(F.col("active") & (F.col("out_degree") > 0)).limit(1).count() == 0
+        senders = table.where("mult > 0").select(F.col("src").alias("id"))
+        return state.where("active").join(senders, "id", "left_semi").isEmpty()
 
     final, _ = iteration.iterate(
         spark, state_dir, initial=initial, step=step, rounds=max_iterations, save_every=save_every, stop=silent
