@@ -69,7 +69,9 @@ def start_ingest(
     once = lines.select("source", "line_no", "value").dropDuplicates(["source", "line_no"])
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        parsed = parsed_log(batch).persist()
+        # The executors hold the batch until both tables are written; only the quarantine needs whole lines.
+        whole = F.when(F.col("status_code").isNull(), F.col("value"))
+        parsed = parsed_log(batch).select("source", "line_no", "hour", "url", "status_code", whole.alias("value")).persist()
         write_epoch(
             parsed.where(F.col("status_code").isNotNull()).select("source", "line_no", "hour", "url", "status_code"),
             requests_table,

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from emberline.operators.timeseries import finite_difference
-from emberline.streaming.logs import failure_alerts_table, start_failure_alerts
+from emberline.streaming.logs import failure_alerts_table, ingested_tables, start_failure_alerts, start_ingest
 from emberline.streaming.series import revised_slopes
 from emberline.streaming.tables import latest_per_key, read_epochs, write_epoch
 from emberline.streaming.upsert import hourly_counts_table, upsert_hourly_counts
@@ -88,3 +88,19 @@ def test_alerts_are_final_and_wait_for_late_lines(spark, scratch):
         lines = spark.readStream.schema("value string, source string, line_no long").parquet(f"{scratch}/in")
         start_failure_alerts(lines, f"{scratch}/alerts", f"{scratch}/state", available_now=True).awaitTermination()
         assert sorted(map(tuple, failure_alerts_table(spark, f"{scratch}/alerts").collect())) == [(hour, *row) for row in want]
+
+
+def test_ingestion_only_holds_the_lines_to_quarantine(spark, scratch, monkeypatch):
+    # Made-up log lines, one of them broken.
+    line = 'h - - [01/Aug/2025:03:00:00 -0400] "GET /a HTTP/1.0" 200 1'
+    rows = [(line, "f", 1), ("junk", "f", 2), (line, "f", 3)]
+    spark.createDataFrame(rows, "value string, source string, line_no long").write.parquet(f"{scratch}/in")
+    held, kind = [], type(spark.range(1))
+    persist = kind.persist
+    monkeypatch.setattr(kind, "persist", lambda df, *a: held.append(df.columns) or held.extend(r.value for r in df.collect()) or persist(df, *a))
+    lines = spark.readStream.schema("value string, source string, line_no long").parquet(f"{scratch}/in")
+    start_ingest(lines, f"{scratch}/r", f"{scratch}/q", f"{scratch}/state", available_now=True).awaitTermination()
+    requests, quarantine = ingested_tables(spark, f"{scratch}/r", f"{scratch}/q")
+    assert sorted(map(tuple, requests.collect())) == [("f", 1, 3, "a", 200), ("f", 3, 3, "a", 200)]
+    assert list(map(tuple, quarantine.collect())) == [("f", 2, "junk")]
+    assert sorted(filter(None, held[1:])) == ["junk"]
