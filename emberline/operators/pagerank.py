@@ -112,6 +112,8 @@ def _flow(
 
     ``from_others`` is the flow without that of the vertex's own loop, and ``kept``
     the share that the loop returns. Columns that a round does not use are not shuffled.
+    The ranks of a partition are looked up in a hash table, so the far larger edge
+    table is never sorted.
     With ``flow_only`` no other column than ``flow`` is right, and the carry rows of
     vertices that edges lead to are left out.
 
@@ -126,12 +128,12 @@ def _flow(
         senders = state.select(
             F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("salt"), "rank", *extra
         )
-        joined = senders.join(table, ["src", "salt"])
+        joined = senders.hint("shuffle_hash").join(table, ["src", "salt"])
     else:
         # No hub was split: join on the source alone, which lines up with the
         # previous round's sum by target and so needs no shuffle of the ranks.
         senders = state.select(F.col("id").alias("src"), "rank", *extra)
-        joined = senders.join(table.drop("salt"), "src")
+        joined = senders.hint("shuffle_hash").join(table.drop("salt"), "src")
     gate = F.col("active") if active_only else F.lit(True)
     return joined.groupBy(F.col("dst").alias("id")).agg(
         F.sum(F.when(gate, F.col("rank") * F.col("w")).otherwise(F.lit(0.0))).alias("flow"),
