@@ -18,6 +18,8 @@ which bounds lineage and lets a stopped job resume.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,15 +37,19 @@ CHECK_TOLERANCE = 1e-9
 
 
 def weighted_edges(
-    edges: DataFrame, damping: float, repair_sinks: bool, split_rows: int = SPLIT_ROWS
+    edges: DataFrame, damping: float, repair_sinks: bool, split_rows: int = SPLIT_ROWS, solve_loops: bool = False
 ) -> DataFrame:
-    """``src, salt, dst, w, mult, carry, lone`` with ``w = damping · mult / out(src)``.
+    """``src, salt, dst, w, mult, carry, lone, kept`` with ``w = damping · mult / out(src)``.
 
     One row per distinct ``(src, dst)`` pair plus one carry row per vertex.
     The rows of a source with ``m`` distinct targets are spread over
     ``ceil(m / split_rows)`` salts by a hash of the target; the carry row has
     salt 0, and the source's rank is sent to each of its salts. ``lone`` marks the
     carry rows of vertices that no edge leads to.
+
+    With ``solve_loops`` a loop has the weight 0, ``kept`` is the share that a source
+    returns to itself, and its other weights are divided by ``1 - kept``: they say where
+    rank goes once it leaves. Loops then count as no edge for ``lone``.
     """
     bag = add_sink_loops(edges) if repair_sinks else edges.select("src", "dst")
     degrees = bag.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
@@ -56,7 +62,7 @@ def weighted_edges(
         F.lit(0).alias("carry"),
         F.lit(False).alias("lone"),
     )
-    entered = bag.select(F.col("dst").alias("id")).distinct().withColumn("entered", F.lit(True))
+    entered = (bag.where("src <> dst") if solve_loops else bag).select(F.col("dst").alias("id")).distinct().withColumn("entered", F.lit(True))
     carry = vertices(edges).join(entered, "id", "left").select(
         F.col("id").alias("src"),
         F.col("id").alias("dst"),
@@ -68,11 +74,16 @@ def weighted_edges(
     table = flows.unionByName(carry).groupBy("src", "dst").agg(
         F.sum("w").alias("w"), F.sum("mult").alias("mult"), F.sum("carry").alias("carry"), F.max("lone").alias("lone")
     )
+    loop = (F.col("src") == F.col("dst")) if solve_loops else F.lit(False)
     fanout = table.groupBy("src").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(split_rows))).cast("int").alias("_fan")
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(split_rows))).cast("int").alias("_fan"),
+        F.sum(F.when(loop, F.col("w")).otherwise(F.lit(0.0))).alias("kept"),
     )
+    onward = F.when(loop, F.lit(0.0)).otherwise(F.col("w") / (F.lit(1.0) - F.col("kept")))
     salt = F.when(F.col("carry") > 0, F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col("_fan"))).cast("int")
-    return table.join(fanout, "src").select("src", salt.alias("salt"), "dst", "w", "mult", "carry", "lone")
+    return table.join(fanout, "src").select(
+        "src", salt.alias("salt"), "dst", onward.alias("w"), "mult", "carry", "lone", "kept"
+    )
 
 
 def fanouts(table: DataFrame) -> DataFrame:
@@ -81,11 +92,17 @@ def fanouts(table: DataFrame) -> DataFrame:
 
 
 def _edge_table_at(
-    spark: SparkSession, edges: DataFrame, damping: float, repair_sinks: bool, state_dir: str, split_rows: int = SPLIT_ROWS
+    spark: SparkSession,
+    edges: DataFrame,
+    damping: float,
+    repair_sinks: bool,
+    state_dir: str,
+    split_rows: int = SPLIT_ROWS,
+    solve_loops: bool = False,
 ):
     path = f"{state_dir.rstrip('/')}/edges-{iteration.new_run_id()}"
     with scratch(spark) as keep:
-        table = keep(weighted_edges(edges, damping, repair_sinks, split_rows))
+        table = keep(weighted_edges(edges, damping, repair_sinks, split_rows, solve_loops))
         salted = has_salts(table)
         keys = ["src", "salt"] if salted else ["src"]
         return iteration.bucketed_table(spark, table, keys, path), path, salted
@@ -110,10 +127,8 @@ def _flow(
 ) -> DataFrame:
     """Per vertex: incoming flow, message count, previous rank and ``carried`` columns.
 
-    ``from_others`` is the flow without that of the vertex's own loop, and ``kept``
-    the share that the loop returns. Columns that a round does not use are not shuffled.
-    The ranks of a partition are looked up in a hash table, so the far larger edge
-    table is never sorted.
+    Columns that a round does not use are not shuffled. The ranks of a partition are
+    looked up in a hash table, so the far larger edge table is never sorted.
     With ``flow_only`` no other column than ``flow`` is right, and the carry rows of
     vertices that edges lead to are left out.
 
@@ -139,8 +154,6 @@ def _flow(
         F.sum(F.when(gate, F.col("rank") * F.col("w")).otherwise(F.lit(0.0))).alias("flow"),
         F.sum(F.when(gate, F.col("mult")).otherwise(F.lit(0))).alias("messages"),
         F.sum(F.col("rank") * F.col("carry")).alias("prev"),
-        F.sum(F.when(F.col("carry") == 0, F.col("rank") * F.col("w")).otherwise(F.lit(0.0))).alias("from_others"),
-        F.sum(F.col("w") * F.col("carry")).alias("kept"),
         *[F.sum(F.col(c) * F.col("carry")).alias(c) for c in carried],
     )
 
@@ -183,7 +196,8 @@ def damped_pagerank(
     fraction in a round, and running out of ``iterations`` first is an error.
     Only the limit counts then, so each round solves a vertex's loop to itself at
     once, ``r'(v) = (ε·M/n + flow from others) / (1 - share kept)``. Its limit is
-    the same, and sinks do not take hundreds of rounds to fill up.
+    the same, and sinks do not take hundreds of rounds to fill up. The rounds move
+    ``r(v)·(1 - share kept)``, for which a loop is no edge at all.
     With ``repair_sinks`` it is also an error when a vertex does not pass on all
     of its rank, or when the final ranks do not add up to the starting mass.
     Returns ``id, rank, out_degree``.
@@ -193,7 +207,7 @@ def damped_pagerank(
         if start is not None:
             start = start.join(names, "id").select(F.col("vid").alias("id"), "rank")
         final = _damped_rounds(
-            spark, edges, state_dir, start, epsilon, iterations, repair_sinks, tolerance, save_every, split_rows, personal
+            spark, keep, edges, state_dir, start, epsilon, iterations, repair_sinks, tolerance, save_every, split_rows, personal
         )
         return saved(_named(final, names, edges).select("id", "rank", "out_degree"))
 
@@ -206,6 +220,7 @@ def _named(final: DataFrame, names: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _damped_rounds(
     spark: SparkSession,
+    keep: Callable[[DataFrame], DataFrame],
     edges: DataFrame,
     state_dir: str,
     start: DataFrame | None,
@@ -218,9 +233,12 @@ def _damped_rounds(
     personal: bool,
 ) -> DataFrame:
     """The last state of :func:`damped_pagerank`, for edges between numbered vertices."""
-    table, table_path, salted = _edge_table_at(spark, edges, 1.0 - epsilon, repair_sinks, state_dir, split_rows)
+    solve_loops = tolerance is not None
+    table, table_path, salted = _edge_table_at(spark, edges, 1.0 - epsilon, repair_sinks, state_dir, split_rows, solve_loops)
     if repair_sinks:
-        _check_row_sums(table, 1.0 - epsilon)
+        # With loops solved, what a vertex keeps stands in its carry row only.
+        passed = F.col("w") * (F.lit(1.0) - F.col("kept")) + F.col("kept") * F.col("carry")
+        _check_row_sums(table.select("src", passed.alias("w")), 1.0 - epsilon)
     verts = vertices(edges)
     n = verts.count()
 
@@ -255,13 +273,11 @@ def _damped_rounds(
             mass = _mass(state)
         home = ["home"] if personal else []
         teleport = F.lit(epsilon * mass) * F.col("home") if personal else F.lit(epsilon * mass / n if n else 0.0)
-        # Only the test for convergence needs the previous ranks.
-        flow_only = tolerance is None and not salted and not personal
+        # Only the test for convergence needs the previous ranks, and it looks at saved rounds.
+        tested = prev if k % save_every == 0 or k == iterations else []
+        flow_only = not tested and not salted and not personal
         flow = _flow(state, table, carried=(*fanout, *home), salted=salted, flow_only=flow_only)
-        rank = teleport + F.col("flow")
-        if tolerance is not None:
-            rank = (teleport + F.col("from_others")) / (F.lit(1.0) - F.col("kept"))
-        return flow.select("id", rank.alias("rank"), *prev, *(F.col(c).cast("int").alias(c) for c in fanout), *home)
+        return flow.select("id", (teleport + F.col("flow")).alias("rank"), *tested, *(F.col(c).cast("int").alias(c) for c in fanout), *home)
 
     def converged(state: DataFrame, k: int) -> bool:
         worst = state.agg(
@@ -280,10 +296,14 @@ def _damped_rounds(
         # Without sink loops the mass changes every round and is summed up before the next one.
         hold=not repair_sinks,
     )
+    settled = tolerance is None or converged(final, rounds)
+    if solve_loops and settled:
+        shares = table.where("carry > 0").select(F.col("src").alias("id"), "kept")
+        final = keep(final.join(shares, "id").select("id", (F.col("rank") / (F.lit(1.0) - F.col("kept"))).alias("rank")))
     # The final ranks are a saved file; the edge table made for this run is no
     # longer needed.
     iteration.drop_bucketed_table(spark, table, table_path)
-    if tolerance is not None and not converged(final, rounds):
+    if not settled:
         raise RuntimeError(f"ranks still change by more than {tolerance} a round after {rounds} rounds")
     if "mass" in conserved and abs(_mass(final) - conserved["mass"]) > CHECK_TOLERANCE * max(1.0, conserved["mass"]):
         raise RuntimeError(f"ranks add up to {_mass(final)} instead of {conserved['mass']}")
