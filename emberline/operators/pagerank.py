@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,9 @@ SPLIT_ROWS = 1_000_000
 # How far sums of probabilities and ranks may be off through rounding.
 CHECK_TOLERANCE = 1e-9
 
+# Ranks of earlier rounds, the latest first, from which the limit is estimated.
+EARLIER = ["prev", "prev2", "prev3", "prev4"]
+
 
 def weighted_edges(
     edges: DataFrame, damping: float, repair_sinks: bool, split_rows: int = SPLIT_ROWS, solve_loops: bool = False
@@ -162,6 +166,25 @@ def _mass(state: DataFrame) -> float:
     return float(state.agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0])
 
 
+def _nearer_the_limit(state: DataFrame, earlier: list[str]) -> DataFrame:
+    """``state`` with the mean of its last rounds that changes least in a round, instead of its ranks.
+
+    The weights of the mean add up to 1 and may be negative. Changes are measured in
+    proportion to the ranks. The limit of the rounds that follow stays the same.
+    """
+    rounds = ["rank", *earlier]
+    changes = [F.col(a) - F.col(b) for a, b in zip(rounds, earlier)]
+    products = [F.sum(a * b / F.abs("rank")) for a in changes for b in changes]
+    found = state.where("rank <> 0").agg(*products).first()
+    gram = np.array([x or 0.0 for x in found]).reshape(len(changes), -1)
+    if not np.trace(gram) > 0:
+        return state
+    # The small addition keeps the weights moderate when the changes are nearly alike.
+    weights = np.linalg.solve(gram / np.trace(gram) + 1e-12 * np.eye(len(gram)), np.ones(len(gram)))
+    mean = sum((F.lit(float(w)) * F.col(c) for w, c in zip(weights / weights.sum(), rounds)), F.lit(0.0))
+    return state.withColumn("rank", mean)
+
+
 def _check_row_sums(table: DataFrame, damping: float) -> None:
     """Raise an error unless the weights of every source add up to ``damping``."""
     sums = table.groupBy("src").agg(F.sum("w").alias("total"))
@@ -197,7 +220,8 @@ def damped_pagerank(
     Only the limit counts then, so each round solves a vertex's loop to itself at
     once, ``r'(v) = (ε·M/n + flow from others) / (1 - share kept)``. Its limit is
     the same, and sinks do not take hundreds of rounds to fill up. The rounds move
-    ``r(v)·(1 - share kept)``, for which a loop is no edge at all.
+    ``r(v)·(1 - share kept)``, for which a loop is no edge at all. After each saved
+    round they go on from an estimate of the limit, which spares many rounds.
     With ``repair_sinks`` it is also an error when a vertex does not pass on all
     of its rank, or when the final ranks do not add up to the starting mass.
     Returns ``id, rank, out_degree``.
@@ -273,11 +297,18 @@ def _damped_rounds(
             mass = _mass(state)
         home = ["home"] if personal else []
         teleport = F.lit(epsilon * mass) * F.col("home") if personal else F.lit(epsilon * mass / n if n else 0.0)
-        # Only the test for convergence needs the previous ranks, and it looks at saved rounds.
-        tested = prev if k % save_every == 0 or k == iterations else []
-        flow_only = not tested and not salted and not personal
-        flow = _flow(state, table, carried=(*fanout, *home), salted=salted, flow_only=flow_only)
-        return flow.select("id", (teleport + F.col("flow")).alias("rank"), *tested, *(F.col(c).cast("int").alias(c) for c in fanout), *home)
+        # Earlier ranks are only needed in saved rounds, for the test for convergence and the next estimate.
+        known = [c for c in EARLIER if c in state.columns]
+        if (k - 1) % save_every == 0:
+            state, known = _nearer_the_limit(state, known) if len(known) > 2 else state, []
+        until_saved = 0 if k == iterations else -k % save_every
+        needed = max(0, len(EARLIER) - until_saved) if tolerance is not None else 0
+        carried = [f"{c}_" for c in known[: max(0, needed - 1)]]
+        state = state.withColumnsRenamed({c: f"{c}_" for c in known})
+        flow_only = not needed and not salted and not personal
+        flow = _flow(state, table, carried=(*fanout, *home, *carried), salted=salted, flow_only=flow_only)
+        shifted = [F.col(c).alias(name) for c, name in zip(["prev", *carried], EARLIER)] if needed else []
+        return flow.select("id", (teleport + F.col("flow")).alias("rank"), *shifted, *(F.col(c).cast("int").alias(c) for c in fanout), *home)
 
     def converged(state: DataFrame, k: int) -> bool:
         worst = state.agg(
